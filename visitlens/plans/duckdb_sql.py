@@ -431,4 +431,4 @@ SELECT from_url, to_url, count(*)::BIGINT AS transitions FROM (
 ) WHERE from_url IS NOT NULL GROUP BY 1, 2
 """
 
-PROFILE_JSON_SCAN = None
+

@@ -1,9 +1,17 @@
 """PageRank over the site's navigation graph.
 
-Power iteration with DataFrame joins: the edge table is hash-partitioned by
-source page and kept in memory, so each step shuffles only the rank vector.
-Pages without out-links spread their rank evenly over all pages. Lineage is
-cut with a reliable checkpoint every few steps so the plan stays small.
+With uniform teleport and uniform spreading of rank from pages without
+out-links, the rank vector is proportional to the solution x of
+x = 1 + d * M x, where M holds the normalised out-link weights. Iterating
+that fixed point needs no global sum per step; only at the end is x scaled
+to sum to 1.
+
+Each step is a single join and aggregation: the link table carries, besides
+the links scaled by d, one zero-weight self link per page, so every page
+reappears after each step together with its previous value. The link table
+is partitioned by source page and kept in memory, and each step's values are
+written to the shared folder, which cuts the lineage and lets a lost
+executor resume from the last step.
 """
 
 from __future__ import annotations
@@ -11,71 +19,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.session import shared_dir
+from visitlens.session import work_path
 
-CHECKPOINT_EVERY = 10
+# Steps between convergence checks; each check is one small job.
+CHECK_EVERY = 4
 
 
 def page_rank(
     transitions: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 300,
+    max_iterations: int = 400,
 ) -> DataFrame:
     """(url, rank) of every page in the graph; ranks sum to 1.
 
-    Stops when no rank changes by more than `tolerance` relative to itself.
+    Iterates until no page's value changes by more than `tolerance`
+    relative to itself between two steps.
     """
     spark = transitions.sparkSession
-    shared_dir(spark)
     edges = transitions.filter(F.col("from_url") != F.col("to_url")).select(
         F.col("from_url").alias("src"), F.col("to_url").alias("dst"), F.col("transitions").cast("double").alias("w")
     )
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-        .repartition("src")
-        .persist()
-    )
-    nodes = (
-        edges.select(F.col("src").alias("url"))
-        .union(edges.select(F.col("dst").alias("url")))
-        .distinct()
-        .join(out_weight.select(F.col("src").alias("url"), F.lit(False).alias("dangling")), "url", "left")
-        .select("url", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-        .persist()
+    links = edges.join(out_weight, "src").select(
+        "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("p"), F.lit(False).alias("is_self")
     )
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("url", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("url", "dangling", F.lit(1.0 / n).alias("rank")).persist()
-    dangling_mass = ranks.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    base = (1.0 - damping) / n
+    nodes = edges.select(F.col("src").alias("url")).union(edges.select(F.col("dst").alias("url"))).distinct()
+    selves = nodes.select(F.col("url").alias("src"), F.col("url").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("is_self"))
+    links_plus = links.unionByName(selves).repartition("src").persist()
+
+    root = work_path(spark, "page_rank", fresh=True)
+    x = nodes.select("url", F.lit(1.0).alias("x"), F.lit(0.0).alias("prev"))
     for step in range(1, max_iterations + 1):
-        contrib = (
-            ranks.select(F.col("url").alias("src"), "rank")
-            .join(links, "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        )
-        new_rank = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling_mass / n))
-        updated = nodes.join(contrib.withColumnRenamed("dst", "url"), "url", "left").select(
-            "url", "dangling", new_rank.alias("rank")
-        )
-        updated = updated.checkpoint(eager=True) if step % CHECKPOINT_EVERY == 0 else updated.persist()
-        stats = (
-            updated.join(ranks.select("url", F.col("rank").alias("old")), "url")
+        x = (
+            x.select(F.col("url").alias("src"), "x")
+            .join(links_plus, "src")
+            .groupBy(F.col("dst").alias("url"))
             .agg(
-                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
-                F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling_mass"),
+                (F.lit(1.0) + F.sum(F.col("x") * F.col("p"))).alias("x"),
+                F.max(F.when(F.col("is_self"), F.col("x"))).alias("prev"),
             )
-            .first()
         )
-        ranks.unpersist()
-        ranks = updated
-        dangling_mass = stats["dangling_mass"] or 0.0
-        if stats["change"] is not None and stats["change"] < tolerance:
-            break
-    links.unpersist()
-    return ranks.select("url", "rank")
+        path = f"{root}/step={step:05d}"
+        x.write.mode("overwrite").parquet(path)
+        x = spark.read.parquet(path)
+        if step % CHECK_EVERY == 0:
+            change = x.agg(F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x"))).first()[0]
+            if change is None or change < tolerance:
+                break
+    links_plus.unpersist()
+    total = x.agg(F.sum("x")).first()[0] or 1.0
+    return x.select("url", (F.col("x") / F.lit(total)).alias("rank"))

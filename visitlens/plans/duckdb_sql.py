@@ -432,3 +432,7 @@ SELECT from_url, to_url, count(*)::BIGINT AS transitions FROM (
 """
 
 
+
+INCREMENTAL_VISITS = _BASE + """
+SELECT log_file, line_no, url, source_type, source_id, traffic, ip, city, time, minute FROM visits_src
+"""

@@ -24,6 +24,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(folder: str, name: str) -> str:
+    """A pattern matching exactly one table, file or folder.
+
+    The streaming file source takes a folder or a pattern, never a single
+    file; a one-character class turns the table's path into a pattern that
+    matches only itself.
+    """
+    path = table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 

@@ -19,7 +19,9 @@ LOG_TIME_SHAPE = rf"^[0-9]{{2}}/({MONTHS})/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9
 LOG_TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
 LOCAL_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def bracket_text(time_text: Column | str) -> Column:
@@ -42,13 +44,18 @@ def local_wall_time(epoch_ms: Column | str, zone: str) -> Column:
     """Zoneless timestamp of the instant `epoch_ms` seen at `zone`, whole seconds."""
     ms = col_of(epoch_ms)
     secs = F.floor(ms / F.lit(1000))
-    utc_wall = F.timestamp_add("SECOND", secs, _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("SECOND", secs, _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 
 def local_time_text(epoch_ms: Column | str, zone: str) -> Column:
-    """`yyyy-MM-dd HH:mm:ss` text of the instant at `zone`."""
-    return F.date_format(local_wall_time(epoch_ms, zone), LOCAL_TIME_PATTERN)
+    """`yyyy-MM-dd HH:mm:ss` text of the instant at `zone`.
+
+    The zoneless value is cast to text rather than formatted: formatting
+    goes through the session zone, which shifts wall times that fall in a
+    daylight-saving gap of that zone.
+    """
+    return local_wall_time(epoch_ms, zone).cast("string")
 
 
 def minute_of_day(local_time: Column | str) -> Column:

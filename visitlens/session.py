@@ -70,3 +70,4 @@ def ensure_adaptive(spark: SparkSession) -> None:
     for key in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, "true")
+

@@ -45,10 +45,16 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return os.path.join(*pieces) if not pieces[0].startswith(("hdfs:", "s3", "gs:", "abfs")) else "/".join(pieces)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a reused intermediate in the shared folder, cutting its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialises a reused intermediate as a table in the shared folder.
+
+    Reading the written table back cuts the lineage in one pass: later
+    steps, and any task retried after a lost executor, start from the table
+    instead of recomputing the plan above it.
+    """
+    path = work_path(df.sparkSession, "stages", name, fresh=True)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
@@ -65,6 +71,19 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> t
     return df, False
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan with fewer splits than cores over all of them.
+
+    A large input arrives in many splits and is left alone; a small one
+    (say a single file with one row group) would otherwise be parsed by one
+    task, so its rows are dealt round-robin across the default parallelism.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def ensure_adaptive(spark: SparkSession) -> None:
     """Turn on adaptive execution and skew-join splitting when left unset."""
     for key in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):

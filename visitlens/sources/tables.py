@@ -81,8 +81,10 @@ class Inputs:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Inputs":
+        from visitlens.session import spread_small_scan
+
         return cls(
-            access_log=read_table(spark, folder, ACCESS_LOG),
+            access_log=spread_small_scan(read_table(spark, folder, ACCESS_LOG)),
             course_lines=read_table(spark, folder, COURSE_LINES),
             lesson_lines=read_table(spark, folder, LESSON_LINES),
             ip_ranges=read_table(spark, folder, IP_RANGES),

@@ -58,3 +58,15 @@ def test_versioned_table_keeps_last_good_version(spark, tmp_path):
     with pytest.raises(Exception):
         store.commit({"data": failing})
     assert [r.v for r in store.read().collect()] == [1]
+
+
+def test_rejects_come_from_the_same_pass(spark, data_root, tmp_path):
+    from visitlens.operators.fields import log_fields
+
+    run = Analysis.from_folder(spark, str(data_root / "odd"))
+    out = str(tmp_path / "rejects")
+    run_reports(run, _target(), rejects_to=out)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/log").collect())
+    expected = sorted(tuple(r) for r in log_fields(run.access_log).rejects.collect())
+    assert got == expected and len(got) > 0
+    assert spark.read.parquet(f"{out}/courses").count() == run.courses.rejects.count()

@@ -30,9 +30,14 @@ MISSING_PREFIX = "missing_prefix"
 BAD_CMS_ID = "bad_cms_id"
 
 
-def _typed(fields: DataFrame, site: Site) -> DataFrame:
-    """Content visits with every conversion done, blank or not."""
-    kept = fields.filter((F.col("traffic") != F.lit("0")) & is_content_url("url", site.content_markers))
+def _typed(fields: DataFrame, site: Site, keep_short: bool = False) -> DataFrame:
+    """Content visits with every conversion done, blank or not.
+
+    With `keep_short`, short lines pass through too (their conversions are
+    null), so one pass can also collect the rejects.
+    """
+    content = (F.col("traffic") != F.lit("0")) & is_content_url("url", site.content_markers)
+    kept = fields.filter(F.col("short") | content if keep_short else content)
     path = site_path("url", site.domain)
     source_type, source_id, ok = resource_parts(path)
     local_time = local_time_text(log_epoch_millis("time"), site.zone)
@@ -48,19 +53,28 @@ def _typed(fields: DataFrame, site: Site) -> DataFrame:
     )
 
 
-def visits_with_source(access_log: DataFrame, segments: DataFrame, site: Site = SITE) -> DataFrame:
+def visits_with_source(
+    access_log: DataFrame, segments: DataFrame, site: Site = SITE, keep_short: bool = False
+) -> DataFrame:
     """Visits plus log_file, line_no and whether the row was blanked.
 
-    Blank rows are ('', '', 0, 0, '', '', '', 0).
+    Blank rows are ('', '', 0, 0, '', '', '', 0). With `keep_short`, short
+    lines come along with null visit columns, `short` true and their text in
+    `line`.
     """
-    tok = tokenized(access_log, site).filter(~F.col("short"))
-    typed = _typed(tok, site)
+    tok = tokenized(access_log, site)
+    if not keep_short:
+        tok = tok.filter(~F.col("short"))
+    typed = _typed(tok, site, keep_short)
     placed = attach_city(typed, segments)
     blank = F.col("bad_id") | F.col("bad_traffic")
+    is_short = F.col("short")
 
     def keep(value, default):
-        return F.when(blank, F.lit(default)).otherwise(value)
+        chosen = F.when(blank, F.lit(default)).otherwise(value)
+        return F.when(~is_short, chosen) if keep_short else chosen
 
+    extra = [is_short.alias("short"), F.when(is_short, F.col("line")).alias("line")] if keep_short else []
     return placed.select(
         "log_file",
         "line_no",
@@ -72,7 +86,8 @@ def visits_with_source(access_log: DataFrame, segments: DataFrame, site: Site =
         keep(F.col("city"), "").alias("city"),
         keep(F.col("local_time"), "").alias("time"),
         keep(minute_of_day("local_time"), 0).cast("long").alias("minute"),
-        blank.alias("blank"),
+        (blank & ~is_short if keep_short else blank).alias("blank"),
+        *extra,
     )
 
 

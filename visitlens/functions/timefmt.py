@@ -17,7 +17,6 @@ MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 # Strict shape of a bracketed log time: `dd/MMM/yyyy:HH:mm:ss +hhmm`.
 LOG_TIME_SHAPE = rf"^[0-9]{{2}}/({MONTHS})/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}$"
 LOG_TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
-LOCAL_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
 def _epoch_ntz() -> Column:

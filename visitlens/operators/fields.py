@@ -111,13 +111,3 @@ def clean_log(access_log: DataFrame, site: Site = SITE) -> Parsed:
         local_time_text(log_epoch_millis("time"), site.zone).alias("time"), "url", "traffic", "ip"
     )
     return Parsed(rows, parsed.rejects)
-
-
-def as_tab_separated(cleaned: DataFrame) -> DataFrame:
-    """One text line per cleaned row: time, url, traffic and ip joined by tabs."""
-    return cleaned.select(F.concat_ws("\t", "time", "url", "traffic", "ip").alias("value"))
-
-
-def day_keyed(df: DataFrame) -> DataFrame:
-    """Adds `day` (`yyyyMMdd`) from a `time` column in local wall-clock text."""
-    return df.withColumn("day", day_key("time"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.ipv4 import ipv4_number
-from visitlens.session import broadcast_if_small
+from visitlens.session import broadcast_if_small, checkpointed
 
 UNKNOWN_CITY = "unknown"
 # Bits below the bucket key: /16 buckets, so a range touches few buckets
@@ -117,8 +117,8 @@ def resolve_segments(ip_ranges: DataFrame, shift: int = BUCKET_SHIFT) -> DataFra
 
 
 def lookup_segments(ip_ranges: DataFrame, shift: int = BUCKET_SHIFT) -> DataFrame:
-    """Resolved segments, materialised once so lookups and size checks reuse them."""
-    return resolve_segments(ip_ranges, shift).persist()
+    """Resolved segments, written once to the shared folder so lookups and size checks reuse them."""
+    return checkpointed(resolve_segments(ip_ranges, shift), "segments")
 
 
 def attach_city(

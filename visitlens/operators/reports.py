@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from visitlens.session import broadcast_if_small
 from visitlens.settings import SITE, Site
 
-MENU_KEYS = ("course_url", "course_name", "label", "lesson_name")
-
-
 def count_rows() -> Column:
     return F.count(F.lit(1))
 

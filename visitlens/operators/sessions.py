@@ -2,14 +2,16 @@
 
 A session is a run of one address's visits with no gap over thirty minutes.
 Ordering every visit of an address in one task would put a busy shared
-gateway's traffic in a single partition, so the work is split by second:
+gateway's traffic in a single partition, so the work is split by time:
 visits are first counted per (address, second, URL), which collapses hot
-addresses map-side. Session breaks are then found over the per-second
-summaries (at most one row per second an address was active), and every
-second maps to exactly one session, since rows within one second are never
-thirty minutes apart. Page moves inside a second follow from URL order;
-moves across seconds link the last URL of one active second to the first
-URL of the next.
+addresses map-side, and those counts are summarised per active second and
+per active minute. A gap of more than thirty minutes can only fall between
+two active minutes, so session breaks are found by ordering an address's
+active minutes (at most 1,440 a day, however busy the address), and every
+second inherits the session of its minute. Page moves inside a second
+follow from URL order; moves between seconds link the last URL of one
+active second to the first URL of the next, found within a minute or
+between consecutive active minutes.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.timefmt import epoch_zero_text, wall_seconds
+from visitlens.session import checkpointed
 from visitlens.settings import SITE, Site
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -34,21 +37,49 @@ def _per_url_second(rows: DataFrame) -> DataFrame:
 
 
 def _per_second(per_url: DataFrame, gap: int) -> DataFrame:
-    """One row per active (ip, second) with its session's start second."""
+    """One row per active (ip, second): its session's start and the URL moved from.
+
+    `starts` marks the first second of a session; `prev_last_url` is the
+    last URL of the previous active second of the address, whether in the
+    same minute or in the previous active minute.
+    """
+    if gap < 60:
+        raise ValueError("session gap must be at least one minute")
     seconds = per_url.groupBy("ip", "secs").agg(
         F.sum("n").alias("n"), F.min("url").alias("first_url"), F.max("url").alias("last_url")
+    ).withColumn("minute", F.floor(F.col("secs") / 60))
+    minutes = seconds.groupBy("ip", "minute").agg(
+        F.min("secs").alias("first_sec"),
+        F.max("secs").alias("last_sec"),
+        F.max_by("last_url", "secs").alias("minute_last_url"),
+    )
+    by_minute = Window.partitionBy("ip").orderBy("minute")
+    prev_sec = F.lag("last_sec").over(by_minute)
+    opens = prev_sec.isNull() | ((F.col("first_sec") - prev_sec) > gap)
+    running = by_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    minutes = (
+        minutes.withColumn("opens", opens)
+        .withColumn("prev_minute_url", F.lag("minute_last_url").over(by_minute))
+        .withColumn("start_secs", F.max(F.when(F.col("opens"), F.col("first_sec"))).over(running))
+        .select("ip", "minute", "first_sec", "opens", "prev_minute_url", "start_secs")
+    )
+    in_minute = Window.partitionBy("ip", "minute").orderBy("secs")
+    seconds = seconds.withColumn("prev_second_url", F.lag("last_url").over(in_minute))
+    joined = seconds.join(minutes, ["ip", "minute"])
+    first_of_minute = F.col("secs") == F.col("first_sec")
+    return joined.select(
+        "ip",
+        "secs",
+        "first_url",
+        "start_secs",
+        (first_of_minute & F.col("opens")).alias("starts"),
+        F.when(first_of_minute, F.col("prev_minute_url")).otherwise(F.col("prev_second_url")).alias("prev_last_url"),
     )
-    w = Window.partitionBy("ip").orderBy("secs")
-    prev_secs = F.lag("secs").over(w)
-    starts = prev_secs.isNull() | ((F.col("secs") - prev_secs) > gap)
-    marked = seconds.withColumn("starts", starts).withColumn("prev_last_url", F.lag("last_url").over(w))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return marked.withColumn("start_secs", F.max(F.when(F.col("starts"), F.col("secs"))).over(running))
 
 
 def visitor_sessions(visits: DataFrame, site: Site = SITE, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per session: first and last time, visits and distinct URLs."""
-    per_url = _per_url_second(session_rows(visits, site)).persist()
+    per_url = checkpointed(_per_url_second(session_rows(visits, site)), "session_seconds")
     mapping = _per_second(per_url, gap).select("ip", "secs", "start_secs")
     joined = per_url.join(mapping, ["ip", "secs"])
     return joined.groupBy("ip", "start_secs").agg(
@@ -70,7 +101,7 @@ def session_summary_by_day(sessions: DataFrame) -> DataFrame:
 
 def page_transitions(visits: DataFrame, site: Site = SITE, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Moves between consecutive pages within sessions, counted per (from, to)."""
-    per_url = _per_url_second(session_rows(visits, site)).persist()
+    per_url = checkpointed(_per_url_second(session_rows(visits, site)), "session_seconds")
     repeats = per_url.filter(F.col("n") > 1).select(
         F.col("url").alias("from_url"), F.col("url").alias("to_url"), (F.col("n") - 1).alias("moves")
     )

@@ -9,7 +9,7 @@ from visitlens.functions.timefmt import day_text
 from visitlens.operators import audit, sessions, sketches
 from visitlens.operators.pagerank import page_rank as rank_pages
 from visitlens.plans.context import Analysis
-from visitlens.session import work_path
+from visitlens.session import checkpointed, work_path
 from visitlens.sources.profiles import profiles_from_lines
 from visitlens.sources.tables import PROFILE_LINES, read_table
 
@@ -33,7 +33,7 @@ def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_rank(spark: SparkSession, folder: str) -> DataFrame:
     run = Analysis.from_folder(spark, folder)
-    moves = sessions.page_transitions(run.visits(), run.site).persist()
+    moves = checkpointed(sessions.page_transitions(run.visits(), run.site), "page_moves")
     return rank_pages(moves)
 
 

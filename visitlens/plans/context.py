@@ -1,7 +1,8 @@
 """One analysis run over a folder of inputs, with its shared intermediates.
 
 The range segments and the course menu are small lookup tables that many
-plans use; they are built once per run and kept in memory. The log itself
+plans use; they are built once per run and written to the shared folder,
+so they hold no executor memory and survive a lost executor. The log itself
 is never cached: each plan reads only the columns it needs and Spark
 prunes the rest at the scan.
 """
@@ -18,7 +19,7 @@ from visitlens.operators.enrich import enriched_visits, lesson_visits
 from visitlens.operators.fields import clean_log
 from visitlens.operators.geo import lookup_segments
 from visitlens.operators.visits import daily_visits, visits, visits_with_source
-from visitlens.session import ensure_adaptive
+from visitlens.session import checkpointed, ensure_adaptive
 from visitlens.settings import SITE, Site
 from visitlens.sources.tables import Inputs
 
@@ -54,7 +55,7 @@ class Analysis:
 
     @cached_property
     def menu(self) -> DataFrame:
-        return course_menu(self.courses.rows, self.lessons.rows).persist()
+        return checkpointed(course_menu(self.courses.rows, self.lessons.rows), "menu")
 
     def visits(self) -> DataFrame:
         return visits(self.access_log, self.segments, self.site)

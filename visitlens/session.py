@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,7 +41,7 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     pieces = [shared_dir(spark), "visitlens", *parts]
     if fresh:
         pieces.append(uuid.uuid4().hex[:12])
-    return os.path.join(*pieces) if not pieces[0].startswith(("hdfs:", "s3", "gs:", "abfs")) else "/".join(pieces)
+    return "/".join(pieces)
 
 
 def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:

@@ -151,3 +151,15 @@ def test_short_lines_are_rejects(inputs):
     assert cleaned.rows.count() == 16
     outcomes = {r.outcome: r.lines for r in line_outcome_counts(log).collect()}
     assert outcomes == {"short_line": 1, "zero_traffic": 1, "not_content": 1, "malformed": 3, "visit": 13}
+
+
+def test_strict_mode_fails_on_rejects(inputs):
+    from visitlens.operators.common import RejectedInput
+
+    log, courses, _, _ = inputs
+    with pytest.raises(RejectedInput):
+        log_fields(log, strict_mode=True)
+    with pytest.raises(RejectedInput):
+        cat.course_catalog(courses, strict_mode=True)
+    clean = log.filter(~F.col("line").startswith("truncated"))
+    assert log_fields(clean, strict_mode=True).rows.count() == 18

@@ -2,9 +2,9 @@
 
 Lines have no header and no quoting. Fields are split on commas with
 trailing empty fields dropped; a line with fewer than three fields is
-rejected. Spaces are removed from every field but the first, so a padded
-course URL keeps its space and will not match its lessons: the catalogs are
-taken as the crawler wrote them.
+rejected (or, in strict mode, fails the call). Spaces are removed from
+every field but the first, so a padded course URL keeps its space and will
+not match its lessons: the catalogs are taken as the crawler wrote them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.text import split_drop_trailing, strip_spaces
-from visitlens.operators.common import Parsed
+from visitlens.operators.common import Parsed, strict
 
 TOO_FEW_FIELDS = "too_few_fields"
 
@@ -23,7 +23,7 @@ def _three_fields(lines: DataFrame) -> DataFrame:
     return lines.select("*", fields.alias("_f")).withColumn("_ok", F.size("_f") >= 3)
 
 
-def course_catalog(course_lines: DataFrame, keep_crawl_time: bool = False) -> Parsed:
+def course_catalog(course_lines: DataFrame, keep_crawl_time: bool = False, strict_mode: bool = False) -> Parsed:
     """(url, name, label) of each course line; spaces removed from name and label."""
     f = _three_fields(course_lines)
     extra = ["crawled_at"] if keep_crawl_time else []
@@ -34,10 +34,10 @@ def course_catalog(course_lines: DataFrame, keep_crawl_time: bool = False) -> Pa
         *extra,
     )
     rejects = f.filter(~F.col("_ok")).select("line", F.lit(TOO_FEW_FIELDS).alias("reason"))
-    return Parsed(rows, rejects)
+    return strict(Parsed(rows, rejects), "course list") if strict_mode else Parsed(rows, rejects)
 
 
-def lesson_catalog(lesson_lines: DataFrame, keep_crawl_time: bool = False) -> Parsed:
+def lesson_catalog(lesson_lines: DataFrame, keep_crawl_time: bool = False, strict_mode: bool = False) -> Parsed:
     """(url, video_url, name) of each lesson line; url is the course URL."""
     f = _three_fields(lesson_lines)
     extra = ["crawled_at"] if keep_crawl_time else []
@@ -48,7 +48,7 @@ def lesson_catalog(lesson_lines: DataFrame, keep_crawl_time: bool = False) -> Pa
         *extra,
     )
     rejects = f.filter(~F.col("_ok")).select("line", F.lit(TOO_FEW_FIELDS).alias("reason"))
-    return Parsed(rows, rejects)
+    return strict(Parsed(rows, rejects), "lesson list") if strict_mode else Parsed(rows, rejects)
 
 
 def course_menu(courses: DataFrame, lessons: DataFrame) -> DataFrame:

@@ -12,3 +12,15 @@ class Parsed(NamedTuple):
 
     rows: DataFrame
     rejects: DataFrame
+
+
+class RejectedInput(ValueError):
+    """Raised in strict mode when an input row cannot be used."""
+
+
+def strict(parsed: Parsed, what: str) -> Parsed:
+    """Fails when any row was rejected, naming the first reason found."""
+    first = parsed.rejects.limit(1).collect()
+    if first:
+        raise RejectedInput(f"{what}: rejected input ({first[0]['reason']})")
+    return parsed

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from visitlens.functions.text import split_keep_empty
 from visitlens.functions.timefmt import day_key, local_time_text, log_epoch_millis, minute_of_day
 from visitlens.functions.urls import cms_parts, is_content_url, resource_parts, site_path
-from visitlens.operators.common import Parsed
+from visitlens.operators.common import Parsed, strict
 from visitlens.settings import SITE, Site
 
 SHORT_LINE = "short_line"
@@ -47,12 +47,16 @@ def tokenized(access_log: DataFrame, site: Site = SITE) -> DataFrame:
     )
 
 
-def log_fields(access_log: DataFrame, site: Site = SITE) -> Parsed:
-    """Address, time text, traffic text and page URL of every full line."""
+def log_fields(access_log: DataFrame, site: Site = SITE, strict_mode: bool = False) -> Parsed:
+    """Address, time text, traffic text and page URL of every full line.
+
+    Short lines come back as rejects; with `strict_mode` they fail the call.
+    """
     tok = tokenized(access_log, site)
     rows = tok.filter(~F.col("short")).select("log_file", "line_no", "ip", "time", "traffic", "url")
     rejects = tok.filter(F.col("short")).select("log_file", "line_no", "line", F.lit(SHORT_LINE).alias("reason"))
-    return Parsed(rows, rejects)
+    parsed = Parsed(rows, rejects)
+    return strict(parsed, "access log") if strict_mode else parsed
 
 
 def nonzero_traffic(fields: DataFrame) -> DataFrame:

@@ -82,3 +82,18 @@ def burst_senders(access_log: DataFrame, threshold: int = 30, site: Site = SITE)
         .agg(F.count(F.lit(1)).alias("lines"))
         .filter(F.col("lines") > threshold)
     )
+
+
+def status_by_day(access_log: DataFrame, site: Site = SITE) -> DataFrame:
+    """Full log lines per local day and HTTP status class (`2xx`, `4xx`, ... or `other`).
+
+    Lines with an unreadable time fall on their epoch-zero day, as in the
+    other day-keyed views.
+    """
+    fields = tokenized(access_log, site).filter(~F.col("short"))
+    status = F.col("status")
+    status_class = F.when(status.rlike(r"^[1-5][0-9][0-9]$"), F.concat(F.substring(status, 1, 1), F.lit("xx"))).otherwise(
+        F.lit("other")
+    )
+    day = F.substring(local_time_text(log_epoch_millis("time"), site.zone), 1, 10)
+    return fields.groupBy(day.alias("day"), status_class.alias("status_class")).agg(F.count(F.lit(1)).alias("lines"))

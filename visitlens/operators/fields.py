@@ -44,6 +44,7 @@ def tokenized(access_log: DataFrame, site: Site = SITE) -> DataFrame:
         F.concat(F.get("_tokens", t0), F.lit(" "), F.get("_tokens", t1)).alias("time"),
         F.get("_tokens", site.traffic_token).alias("traffic"),
         F.replace(F.get("_tokens", site.url_token), F.lit('"'), F.lit("")).alias("url"),
+        F.get("_tokens", site.status_token).alias("status"),
     )
 
 

@@ -57,6 +57,12 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.ingest_audit(run.access_log, run.site)
 
 
+def status_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily log lines per HTTP status class, a health view of the web nodes."""
+    run = Analysis.from_folder(spark, folder)
+    return audit.status_by_day(run.access_log, run.site)
+
+
 def _dated_visits(run: Analysis) -> DataFrame:
     return run.visits().filter(F.col("time") != "").withColumn("day", day_text("time"))
 

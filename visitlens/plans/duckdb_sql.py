@@ -22,7 +22,8 @@ fields AS (
          t[1] AS ip,
          t[4] || ' ' || t[5] AS time,
          t[10] AS traffic,
-         replace(t[12], '"', '') AS url
+         replace(t[12], '"', '') AS url,
+         t[9] AS status
   FROM tok
 ),
 full_fields AS (SELECT * FROM fields WHERE NOT short),
@@ -436,3 +437,10 @@ SELECT from_url, to_url, count(*)::BIGINT AS transitions FROM (
 INCREMENTAL_VISITS = _BASE + """
 SELECT log_file, line_no, url, source_type, source_id, traffic, ip, city, time, minute FROM visits_src
 """
+
+STATUS_BY_DAY = _BASE + """
+SELECT substr(local_time, 1, 10) AS day,
+       CASE WHEN regexp_full_match(status, '[1-5][0-9][0-9]') THEN substr(status, 1, 1) || 'xx' ELSE 'other' END AS status_class,
+       count(*)::BIGINT AS lines
+FROM localized GROUP BY 1, 2
+"""

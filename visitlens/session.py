@@ -56,14 +56,17 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+def broadcast_if_small(df: DataFrame, row_limit: int | None = None) -> tuple[DataFrame, bool]:
     """Broadcast a lookup side only after counting it.
 
     Returns the side (hinted when it fits) and whether it was hinted; a
     larger side is left to a shuffle join, which adaptive execution can split
-    when keys are skewed. Callers pass a materialised side, so the count does
-    not recompute its plan.
+    when keys are skewed. The limit is `row_limit`, else the session option
+    `visitlens.broadcast.maxRows`, else BROADCAST_ROW_LIMIT. Callers pass a
+    materialised side, so the count does not recompute its plan.
     """
+    if row_limit is None:
+        row_limit = int(df.sparkSession.conf.get("visitlens.broadcast.maxRows", None) or BROADCAST_ROW_LIMIT)
     rows = df.count()
     if rows <= row_limit:
         return F.broadcast(df), True

@@ -25,6 +25,7 @@ class Site:
     # Token positions in a line split on single spaces.
     ip_token: int = 0
     time_tokens: tuple[int, int] = (3, 4)
+    status_token: int = 8
     traffic_token: int = 9
     url_token: int = 11
     # Lines with fewer tokens than this are rejected as short.

@@ -70,3 +70,12 @@ def test_rejects_come_from_the_same_pass(spark, data_root, tmp_path):
     expected = sorted(tuple(r) for r in log_fields(run.access_log).rejects.collect())
     assert got == expected and len(got) > 0
     assert spark.read.parquet(f"{out}/courses").count() == run.courses.rejects.count()
+
+
+def test_parallel_delivery_writes_the_same_tables(spark, small_dir):
+    run = Analysis.from_folder(spark, small_dir)
+    serial, parallel = _target(), _target()
+    run_reports(run, serial, replace=True)
+    run_reports(run, parallel, replace=True, parallel=True)
+    for table in ("minute_city", "label_city", "label_minute"):
+        assert _bag(read_report(spark, serial, table)) == _bag(read_report(spark, parallel, table))

@@ -8,7 +8,6 @@ files) go under the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from visitlens.operators import fields as ops
 from visitlens.operators.dedup import dedup_lines

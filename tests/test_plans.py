@@ -39,3 +39,20 @@ def test_lookup_without_broadcast_gives_the_same_visits(spark, small_dir):
         spark.conf.unset("visitlens.broadcast.maxRows")
     assert "NestedLoopJoin" not in plan
     assert shuffled == broadcast
+
+
+def test_no_query_plans_a_nested_loop_or_python(spark, small_dir):
+    from test_against_sql import CASES
+
+    from visitlens.plans import behaviour, learning
+
+    extra = {
+        "approx_unique_visitors_per_day": behaviour.approx_unique_visitors_per_day,
+        "traffic_quantiles_by_type": behaviour.traffic_quantiles_by_type,
+        "visit_forecast": learning.visit_forecast,
+    }
+    plans = {name: plan for name, (plan, _) in CASES.items()} | extra
+    for name, plan in plans.items():
+        text = _plan(plan(spark, small_dir))
+        for marker in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+            assert marker not in text, (name, marker)

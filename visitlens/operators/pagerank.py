@@ -9,9 +9,9 @@ to sum to 1.
 Each step is a single join and aggregation: the link table carries, besides
 the links scaled by d, one zero-weight self link per page, so every page
 reappears after each step together with its previous value. The link table
-is partitioned by source page and kept in memory, and each step's values are
-written to the shared folder, which cuts the lineage and lets a lost
-executor resume from the last step.
+is partitioned by source page and kept in memory, and every second step's
+values are written to the shared folder, which cuts the lineage and lets a
+lost executor resume from the last written step.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from visitlens.session import work_path
 
 # Steps between convergence checks; each check is one small job.
 CHECK_EVERY = 4
+# Steps chained lazily between written tables; deeper chains cost more to plan
+# than they save in jobs.
+WRITE_EVERY = 2
 
 
 def page_rank(
@@ -60,6 +63,8 @@ def page_rank(
                 F.max(F.when(F.col("is_self"), F.col("x"))).alias("prev"),
             )
         )
+        if step % WRITE_EVERY and step != max_iterations:
+            continue
         path = f"{root}/step={step:05d}"
         x.write.mode("overwrite").parquet(path)
         x = spark.read.parquet(path)

@@ -79,3 +79,16 @@ def test_parallel_delivery_writes_the_same_tables(spark, small_dir):
     run_reports(run, parallel, replace=True, parallel=True)
     for table in ("minute_city", "label_city", "label_minute"):
         assert _bag(read_report(spark, serial, table)) == _bag(read_report(spark, parallel, table))
+
+
+def test_tab_separated_round_trip(spark, tmp_path):
+    from visitlens.sinks.files import read_tab_separated, write_tab_separated
+
+    # Made-up cleaned rows with a tab, a quote and an empty field.
+    rows = [("2026-03-02 00:00:01", "http://www.example.com/video/1", "00", "10.0.0.1"),
+            ("2026-03-02 00:00:02", "http://www.example.com/code/2\tx", "-", ""),
+            ("1970-01-01 08:00:00", 'http://m.example.com/learn/3?q="a"', "12", "::1")]
+    schema = "time string, url string, traffic string, ip string"
+    write_tab_separated(spark.createDataFrame(rows, schema), str(tmp_path / "tsv"))
+    back = read_tab_separated(spark, str(tmp_path / "tsv"), schema)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)

@@ -17,7 +17,7 @@ from visitlens.operators.enrich import enriched_visits, lesson_visits
 from visitlens.operators.fields import clean_log
 from visitlens.operators.visits import visits_with_source
 from visitlens.settings import SITE, Site
-from visitlens.sinks.files import TSV_OPTIONS
+from visitlens.sinks.files import TSV_OPTIONS, read_tab_separated
 from visitlens.sinks.versioned import VersionedTable
 
 CLEAN_SCHEMA = "time string, url string, traffic string, ip string"
@@ -63,7 +63,7 @@ def stream_clean_log(stream: DataFrame, out: str, checkpoint: str, site: Site =
 
 
 def read_clean_log(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.options(**TSV_OPTIONS).schema(CLEAN_SCHEMA).csv(out)
+    return read_tab_separated(spark, out, CLEAN_SCHEMA)
 
 
 def stream_dedup_log(stream: DataFrame, out: str, checkpoint: str):

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import struct
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -31,17 +32,25 @@ MAGIC = b"TOKBITS1"
 HEAD, TAIL = struct.Struct("<8sII"), struct.Struct("<QQ")
 BLOCK = 1 << 16
 # Words whose ids a task keeps at once.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 500_000
+MARK_AFTER_MARK = re.compile(r"[,.](?:(?<=[^\w\s][,.])|(?<=_[,.]))")
+LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([^\w\s]+)")
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids as `bits` bits each, the lowest bit first."""
+    if bits % 8 == 0:
+        return np.ascontiguousarray(ids, dtype="<u4").view(np.uint8).reshape(-1, 4)[:, : bits // 8].tobytes()
     spread = np.unpackbits(np.ascontiguousarray(ids, dtype="<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
     return np.packbits(spread[:, :bits], bitorder="little").tobytes()
 
 
 def unpack(data: bytes, count: int, bits: int) -> np.ndarray:
     """The first `count` ids of packed data, as 32-bit integers."""
+    if bits % 8 == 0:
+        whole = np.zeros((count, 4), dtype=np.uint8)
+        whole[:, : bits // 8] = np.frombuffer(data, np.uint8, count * bits // 8).reshape(count, -1)
+        return whole.view("<u4").reshape(-1)
     spread = np.zeros((count, 32), dtype=np.uint8)
     spread[:, :bits] = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits, bitorder="little").reshape(count, bits)
     return np.packbits(spread, axis=1, bitorder="little").view("<u4").reshape(-1)
@@ -109,7 +118,7 @@ class TokenReader:
         """(document id, its ids) in file order, a few blocks at a time."""
         start = i = 0
         while i < len(self.docs):
-            j = max(i + 1, int(np.searchsorted(self.ends, start + 16 * self.block, "right")))
+            j = max(i + 1, int(np.searchsorted(self.ends, start + 4 * self.block, "right")))
             ids, base = self.ids(start, int(self.ends[j - 1])), start
             for k in range(i, j):
                 yield int(self.docs[k]), ids[start - base : int(self.ends[k]) - base]
@@ -117,32 +126,73 @@ class TokenReader:
             i = j
 
 
-@cache
-def text_encoder(path: str) -> Callable[[str], np.ndarray]:
-    """Encodes texts with the tokenizer in `path`, without special tokens around them.
+class KnownWords(dict):
+    """Ids by word, found when first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = found = self.find(word)
+        return found
+
+
+class TextEncoder:
+    """Encodes texts with a tokenizer file, without special tokens around them.
 
     Only for tokenizers that drop white space and never join what it
     separates: a word then has the same ids wherever it stands, and the
-    tokenizer sees each word once instead of each occurrence.
+    tokenizer sees each word once instead of each occurrence. If the tokenizer
+    also ignores case and parts letters from marks, so does the list of
+    known words, and words of letters go straight to the tokenizer's model.
     """
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    known: dict[str, bytes] = {}
-
-    def encode(text: str) -> np.ndarray:
-        # White space to str.split, yet not to the tokenizer.
-        parts = re.split(r"[^\S\x1c-\x1f]+", text) if re.search(r"[\x1c-\x1f]", text) else text.split()
-        new = [w for w in dict.fromkeys(parts) if w not in known]
-        if new:
-            if len(known) + len(new) > KEPT_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(parts))
-            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, parts)), "<u4")
-
-    return encode
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.spelled = self.tokenizer.model, {}
+        self.known = KnownWords(self.word)
+        self.added = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.plain = all(self._letters(w.lower()) == self._whole(w) for w in ("word", "Words", "\u00e9t\u00e9", "\u00c4RGER", "\u5b57", ",", "."))
+        self.plain = self.plain and self._whole("Word,") == self._whole("word") + self._whole(",")
+
+    def __call__(self, text: str) -> np.ndarray:
+        if self.plain and (text.isascii() or (unicodedata.is_normalized("NFC", text) and "\u03a3" not in text and "\u0130" not in text)):
+            folded = text.lower()
+            text = text if any(token in folded for token in self.added) else folded
+            if not MARK_AFTER_MARK.search(text):
+                text = text.replace(",", " ,").replace(".", " .")
+        # Some characters are white space to str.split, yet not to tokenizers.
+        parts = re.split(r"[^\S\x1c-\x1f]+", text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+        if len(self.known) > KEPT_WORDS:
+            self.known.clear()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4")
+
+    def word(self, word: str) -> bytes:
+        """The ids of a word that is not known yet."""
+        if self.plain and word.lower() == word and unicodedata.is_normalized("NFC", word):
+            if word.isalpha():
+                return self._letters(word)
+            if found := LETTERS_THEN_MARKS.fullmatch(word):
+                return self.known[found[1]] + self.known[found[2]]
+        return self._whole(word)
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _letters(self, word: str) -> bytes:
+        """The ids of lower-case letters in composed form."""
+        if not word.isascii():
+            for c in word:
+                if c not in self.spelled:
+                    self.spelled[c] = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c))
+            word = "".join(map(self.spelled.__getitem__, word))
+        found = [t.id for t in self.model.tokenize(word)]
+        return struct.pack(f"<{len(found)}I", *found)
+
+
+text_encoder = cache(TextEncoder)
 
 
 def vocabulary_bits(path: str) -> int:

@@ -192,7 +192,10 @@ class TextEncoder:
         return struct.pack(f"<{len(found)}I", *found)
 
 
-text_encoder = cache(TextEncoder)
+@cache
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder that all tasks of a worker process share."""
+    return TextEncoder(path)
 
 
 def vocabulary_bits(path: str) -> int:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from visitlens.llm.arrays import ALPHANUMERIC, word_hashes
 from visitlens.session import checkpointed
 
-BLOCK = 64
+BLOCK = 2_048
 EVIDENCE = "array<struct<example:long,cosine:double,toxic:int>>"
 
 
@@ -172,8 +172,10 @@ def toxicity_scores(
         given = labels.where(usable).select(F.col(id_column).alias("id"), F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1) & F.col("id").isNotNull())
     chosen = given.orderBy(F.xxhash64("id"), "toxic").limit(settings.examples)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    # At most `examples` rows of an id and a label.
-    examples = checkpointed(texts.join(F.broadcast(chosen), "id"), "toxicity-examples")
+    # Copies of a text with the same label are one example: else every word of
+    # a text that is copied often would seem to tell the labels apart.
+    labelled = texts.join(F.broadcast(chosen), "id").groupBy("text", "toxic").agg(F.min("id").alias("id"))
+    examples = checkpointed(labelled.select("id", "toxic", "text"), "toxicity-examples")
     terms = telling_terms(examples, settings)
     key = docs.schema[id_column].dataType.simpleString()
     as_counts = lambda batches: _term_counts(batches, terms)

@@ -1,42 +1 @@
-"""Column expressions: text splitting, log times, page URLs and IPv4 numbers."""
-
-from visitlens.functions.ipv4 import ipv4_number
-from visitlens.functions.text import (
-    after_first,
-    is_long_text,
-    split_drop_trailing,
-    split_keep_empty,
-    strip_spaces,
-    to_long_strict,
-)
-from visitlens.functions.timefmt import (
-    day_key,
-    day_text,
-    epoch_zero_text,
-    local_time_text,
-    log_epoch_millis,
-    minute_of_day,
-    wall_seconds,
-)
-from visitlens.functions.urls import cms_parts, is_content_url, resource_parts, site_path
-
-__all__ = [
-    "after_first",
-    "cms_parts",
-    "day_key",
-    "day_text",
-    "epoch_zero_text",
-    "ipv4_number",
-    "is_content_url",
-    "is_long_text",
-    "local_time_text",
-    "log_epoch_millis",
-    "minute_of_day",
-    "resource_parts",
-    "site_path",
-    "split_drop_trailing",
-    "split_keep_empty",
-    "strip_spaces",
-    "to_long_strict",
-    "wall_seconds",
-]
+"""Column expressions that the operators share."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.text import col_of
 
-_DOTTED_QUAD = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+_DOTTED_QUAD = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 
 
 def ipv4_number(ip: Column | str) -> Column:

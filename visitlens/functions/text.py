@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed decimal integer with no spaces; casts alone also accept padded text.
-_SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+_SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def col_of(c: Column | str) -> Column:

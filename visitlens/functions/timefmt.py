@@ -15,7 +15,7 @@ from visitlens.functions.text import col_of
 # English month abbreviations as they appear in access-log times.
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 # Strict shape of a bracketed log time: `dd/MMM/yyyy:HH:mm:ss +hhmm`.
-LOG_TIME_SHAPE = rf"^[0-9]{{2}}/({MONTHS})/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}$"
+LOG_TIME_SHAPE = rf"^[0-9]{{2}}/({MONTHS})/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}\z"
 LOG_TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
 
 

@@ -47,6 +47,15 @@ def valid_ranges(ip_ranges: DataFrame) -> DataFrame:
     )
 
 
+def lookup_ranges(ip_ranges: DataFrame) -> DataFrame:
+    """Ranges cut to the IPv4 space; those wholly outside it hold no address."""
+    return valid_ranges(
+        ip_ranges.select(
+            F.greatest("ip_start", F.lit(0)).alias("ip_start"), F.least("ip_end", F.lit(4294967295)).alias("ip_end"), "city"
+        )
+    )
+
+
 def range_blocks(ranges: DataFrame) -> DataFrame:
     """Each range's maximal aligned blocks as (lvl, prefix) plus its columns."""
     return ranges.select("*", F.explode(F.expr(_BLOCKS_SQL)).alias("_b")).select(
@@ -81,7 +90,7 @@ def resolve_segments(ip_ranges: DataFrame, shift: int = BUCKET_SHIFT) -> DataFra
     touched bucket start; the city of a segment is the winner at its first
     address among the ranges holding it, so overlaps are settled once here.
     """
-    ranges = valid_ranges(ip_ranges)
+    ranges = lookup_ranges(ip_ranges)
     edges = (
         ranges.select(F.col("ip_start").alias("point"))
         .unionByName(ranges.select((F.col("ip_end") + 1).alias("point")))

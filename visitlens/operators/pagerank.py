@@ -72,6 +72,8 @@ def page_rank(
             change = x.agg(F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x"))).first()[0]
             if change is None or change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"ranks still changed after {max_iterations} steps")
     links_plus.unpersist()
     total = x.agg(F.sum("x")).first()[0] or 1.0
     return x.select("url", (F.col("x") / F.lit(total)).alias("rank"))

@@ -73,19 +73,6 @@ def broadcast_if_small(df: DataFrame, row_limit: int | None = None) -> tuple[Dat
     return df, False
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spreads a scan with fewer splits than cores over all of them.
-
-    A large input arrives in many splits and is left alone; a small one
-    (say a single file with one row group) would otherwise be parsed by one
-    task, so its rows are dealt round-robin across the default parallelism.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def ensure_adaptive(spark: SparkSession) -> None:
     """Turn on adaptive execution and skew-join splitting when left unset."""
     for key in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):

@@ -43,7 +43,7 @@ def normalise_profiles(raw: DataFrame) -> DataFrame:
             cols.append(F.lit(None).cast(dtype).alias(name))
         elif name == "age":
             text = F.col("age").cast("string")
-            cols.append(F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long")).alias("age"))
+            cols.append(F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long")).alias("age"))
         else:
             cols.append(F.col(name).try_cast(dtype).alias(name) if name == "tags" else F.col(name).cast(dtype).alias(name))
     corrupt = F.col(CORRUPT) if CORRUPT in present else F.lit(None).cast("string")

@@ -9,6 +9,11 @@ and inside these the pairs are verified: a wider bit sketch, whose Hamming
 distance never exceeds the number of shingles in which two sets differ,
 leaves few of them for an exact comparison.
 
+Before all this, most sets leave: one that is similar to another shares nearly
+all of its shingles, so a set with too many that no other set has can't have
+a partner. That also keeps passages which many documents quote from tying
+unrelated documents into one large cluster.
+
 Copies with equal sets act as one. A cluster of many near copies is cut into
 tiles of bounded size, and each pair of tiles is a task of its own.
 """
@@ -22,7 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm.arrays import SPACED, mixed, word_hashes
@@ -35,8 +40,11 @@ BAND = 1.5
 SKETCH_BITS = 1024
 # Shingles and sets that one tile of a cluster may hold.
 TILE_SHINGLES, TILE_SETS = 1_000_000, 2_000
-# Block values that one task compares.
+# Shingles or block values that one task compares.
 VALUES_PER_TASK = 2_000_000
+# Shingles looked up for partners, as a multiple of those that a set with a
+# similar one may have alone.
+LOOKED_UP = 2.5
 
 
 @dataclass(frozen=True)
@@ -128,6 +136,62 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts), pa.array(names, mask=counts == 0)], ["id", "n_shingles", "set_id"])
 
 
+def _packed(values: np.ndarray, sets: np.ndarray, task: np.ndarray, tasks: int) -> list[tuple[int, bytes, bytes]]:
+    """(task, values, sets) with the entries of each task as bytes."""
+    order = np.argsort(task, kind="stable")
+    cuts = np.searchsorted(task[order], np.arange(tasks + 1))
+    values, sets = values[order], sets[order]
+    return [(t, values[a:b].tobytes(), sets[a:b].tobytes()) for t, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+
+
+def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
+
+
+def _looked_up(batches: Iterator[pa.RecordBatch], likeness: Likeness, tasks: int) -> Iterator[pa.RecordBatch]:
+    """A part of each set's shingles, chosen by their hash and dealt by it.
+
+    Two sets for each shingle and batch are enough to show that it is shared.
+    """
+    share = min(1.0, LOOKED_UP * (100 - likeness.percent) / 100)
+    for batch in batches:
+        found: dict[int, np.ndarray] = {}
+        for _, shingles in shingle_sets(batch.column(0), likeness.shingle):
+            name = set_id(shingles)
+            if name not in found:
+                found[name] = shingles[(shingles & np.uint64(0xFFFF)) < share * 0x10000]
+        if not found:
+            continue
+        sets = np.repeat(np.fromiter(found, np.int64, len(found)), [len(v) for v in found.values()])
+        shingles = np.concatenate(list(found.values()))
+        order = np.argsort(shingles, kind="stable")
+        shingles, sets = shingles[order], sets[order]
+        few = np.ones(len(shingles), bool)
+        few[2:] = shingles[2:] != shingles[:-2]
+        shingles, sets = shingles[few], sets[few]
+        task = ((shingles >> np.uint64(16)) % np.uint64(tasks)).astype(np.int64)
+        rows = _packed((shingles >> np.uint64(32)).astype(np.uint32), sets, task, tasks)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["task", "values", "sets"])
+
+
+def _alone(table: pa.Table) -> pa.Table:
+    """How many of its shingles each set shares with no other.
+
+    Shingles are told apart by half of their hash; mistaking two for one only
+    lets a set through that the verification then refuses.
+    """
+    values, sets = _unpacked(table, "values", np.uint32), _unpacked(table, "sets", np.int64)
+    order = np.lexsort((sets, values))
+    values, sets = values[order], sets[order]
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (sets[1:] != sets[:-1])
+    values, sets = values[new], sets[new]
+    edge = np.ones(len(values) + 1, bool)
+    edge[1:-1] = values[1:] != values[:-1]
+    names, counts = np.unique(sets[edge[:-1] & edge[1:]], return_counts=True)
+    return pa.table({"set_id": names, "alone": counts.astype(np.int64)})
+
+
 def _meetings(values: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct values, the first set with each, and the other pairs (first, set)."""
     order = np.argsort(values, kind="stable")
@@ -138,45 +202,43 @@ def _meetings(values: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return values[new], sets[new], np.unique(pairs, axis=0)
 
 
+def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a column of lists, and where each list starts and ends."""
+    return column.values.to_numpy().view(np.uint64), column.offsets.to_numpy()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], likeness: Likeness, tasks: int) -> Iterator[pa.RecordBatch]:
     """The block values of each batch, dealt by value; sets that meet within the
     batch are joined at once, so that a value leaves it only once."""
     bands = likeness.bands()
     for batch in batches:
-        found: dict[int, np.ndarray] = {}
-        for _, shingles in shingle_sets(batch.column(0), likeness.shingle):
-            name = set_id(shingles)
-            if name not in found:
-                found[name] = block_values(shingles, likeness, bands)
+        flat, cuts = _lists(batch.column("shingles"))
+        found = [block_values(flat[a:b], likeness, bands) for a, b in zip(cuts, cuts[1:])]
         if not found:
             continue
-        sets = np.repeat(np.fromiter(found, np.int64, len(found)), [len(v) for v in found.values()])
-        values, sets, pairs = _meetings(np.concatenate(list(found.values())), sets)
+        sets = np.repeat(batch.column("set_id").to_numpy(), [len(v) for v in found])
+        values, sets, pairs = _meetings(np.concatenate(found), sets)
         task = (values % np.uint64(tasks)).astype(np.int64)
-        order = np.argsort(task, kind="stable")
-        cuts = np.searchsorted(task[order], np.arange(tasks + 1))
-        values, sets = values[order], sets[order]
-        rows = [(t, values[a:b].tobytes(), sets[a:b].tobytes(), pairs[t::tasks].tobytes()) for t, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        rows = [(*row, pairs[row[0] :: tasks].tobytes()) for row in _packed(values, sets, task, tasks)]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], ["task", "values", "sets", "pairs"])
 
 
 def _joined(table: pa.Table) -> pa.Table:
     """Pairs of sets that share a block value, in a chain that connects them all."""
-    read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
-    _, _, pairs = _meetings(read("values", np.uint64), read("sets", np.int64))
-    pairs = np.unique(np.concatenate([pairs, read("pairs", np.int64).reshape(-1, 2)]), axis=0)
+    _, _, pairs = _meetings(_unpacked(table, "values", np.uint64), _unpacked(table, "sets", np.int64))
+    pairs = np.unique(np.concatenate([pairs, _unpacked(table, "pairs", np.int64).reshape(-1, 2)]), axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def _texts_to_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Adds `shingles`; leaves out rows whose text isn't the set they stand for."""
+    """(set_id, shingles) of each text; leaves out those that aren't the set they stand for."""
     for batch in batches:
-        names = batch.column("set_id").to_numpy(zero_copy_only=False)
-        found = [(i, x) for i, x in shingle_sets(batch.column("text"), size) if set_id(x) == names[i]]
-        kept = batch.drop_columns(["text"]).take(pa.array([i for i, _ in found], pa.int64()))
+        names = batch.column("set_id").to_numpy()
+        found = [(names[i], x) for i, x in shingle_sets(batch.column("text"), size) if set_id(x) == names[i]]
         cuts = np.cumsum([0, *(len(x) for _, x in found)])
         flat = np.concatenate([x for _, x in found] or [np.zeros(0, np.uint64)]).view(np.int64)
-        yield kept.append_column("shingles", pa.LargeListArray.from_arrays(pa.array(cuts, pa.int64()), pa.array(flat)).cast(pa.list_(pa.int64())))
+        lists = pa.LargeListArray.from_arrays(pa.array(cuts, pa.int64()), pa.array(flat)).cast(pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in found], pa.int64()), lists], ["set_id", "shingles"])
 
 
 def similar_pairs(sets: list[np.ndarray], tiles: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -234,6 +296,11 @@ def _verified(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _tasks(values: DataFrame, spark: SparkSession) -> int:
+    """Tasks for as many values as the only row of `values` says."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), (values.first()[0] or 0) // VALUES_PER_TASK)
+
+
 def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: the id, n_shingles and component_id.
 
@@ -247,31 +314,35 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), id_column
     key = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sets = checkpointed(texts.mapInArrow(lambda batches: _sets(batches, size), f"id {key}, n_shingles long, set_id long"), "shingle-sets")
-    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shingles // VALUES_PER_TASK)
-    met = (
+    tasks = _tasks(sets.agg(F.sum("n_shingles")), spark)
+    alone = (
         texts.select("text")
-        .mapInArrow(lambda batches: _blocks(batches, likeness, tasks), "task int, values binary, sets binary, pairs binary")
+        .mapInArrow(lambda batches: _looked_up(batches, likeness, tasks), "task int, values binary, sets binary")
         .groupBy("task")
-        .applyInArrow(_joined, "a long, b long")
+        .applyInArrow(_alone, "set_id long, alone long")
+        .groupBy("set_id")
+        .agg(F.sum("alone").alias("alone"))
     )
-    clusters = components(met)
-    members = (
-        sets.join(clusters, F.col("set_id") == F.col("node"))
-        .groupBy("set_id", "root")
-        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
+    distinct = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
+    sociable = distinct.join(alone, "set_id", "left").where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n"))
+    side, _ = broadcast_if_small(checkpointed(sociable.select("id", "set_id"), "sets-with-shared-shingles"))
+    candidates = checkpointed(
+        texts.join(side, "id").select("text", "set_id").mapInArrow(lambda batches: _texts_to_sets(batches, size), "set_id long, shingles array<long>"), "candidate-sets"
     )
+    block_tasks = _tasks(candidates.agg(F.sum(F.size("shingles"))), spark)
+    met = (
+        candidates.mapInArrow(lambda batches: _blocks(batches, likeness, block_tasks), "task int, values binary, sets binary, pairs binary")
+        .groupBy("task")
+        .applyInArrow(_joined, "a long, b long")
+    )
+    members = candidates.select("set_id", F.size("shingles").alias("n")).join(components(met).withColumnRenamed("node", "set_id"), "set_id")
     cluster_sizes = members.groupBy("root").agg(F.ceil(F.greatest(F.sum("n") / TILE_SHINGLES, F.count("*") / TILE_SETS)).cast("int").alias("tiles"))
     wanted = checkpointed(
-        members.join(cluster_sizes, "root").select("id", "set_id", "root", "n", "tiles", F.pmod(F.xxhash64("set_id"), "tiles").cast("int").alias("tile")), "cluster-members"
+        members.join(cluster_sizes, "root").select("set_id", "root", "n", "tiles", F.pmod(F.xxhash64("set_id"), "tiles").cast("int").alias("tile")).distinct(), "cluster-members"
     )
     packs = (wanted.agg(F.sum("n")).first()[0] or 0) // TILE_SHINGLES + 1
-    side, _ = broadcast_if_small(wanted)
-    found = (
-        texts.join(side, "id")
-        .select("text", "set_id", "root", "tiles", "tile")
-        .mapInArrow(lambda batches: _texts_to_sets(batches, size), "set_id long, root long, tiles int, tile int, shingles array<long>")
-    )
+    side, _ = broadcast_if_small(wanted.drop("n"))
+    found = candidates.join(side, "set_id")
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     pair = F.xxhash64("root", F.least("tile", "other"), F.greatest("tile", "other"))
     links = (

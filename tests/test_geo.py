@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from visitlens.functions.ipv4 import ipv4_number
-from visitlens.operators.geo import attach_city, lookup_segments, range_overlaps
+from visitlens.operators.geo import attach_city, ip_region, lookup_segments, range_overlaps
 
 
 def _ip_text(n: int) -> str:
@@ -62,3 +62,13 @@ def test_overlap_pairs_match_brute_force(spark):
             if a[0] <= b[1] and b[0] <= a[1]:
                 expected.append((*a, *b, min(a[1], b[1]) - max(a[0], b[0]) + 1))
     assert got == sorted(expected)
+
+
+def test_ranges_past_the_address_space(spark):
+    rows = [(-5, 10, "low"), (4294967290, 4294967300, "high"), (4294967299, 1 << 40, "beyond"), (-9, -5, "below")]
+    ranges = spark.createDataFrame(rows, "ip_start long, ip_end long, city string")
+    pairs = {(r.a_city, r.b_city, r.shared) for r in range_overlaps(ranges).collect()}
+    assert pairs == {("below", "low", 1), ("high", "beyond", 2)}
+    addresses = spark.createDataFrame([("0.0.0.3",), ("255.255.255.255",), ("9.9.9.9",)], "ip string")
+    cities = {r.ip: r.city for r in ip_region(addresses, lookup_segments(ranges)).collect()}
+    assert cities == {"0.0.0.3": "low", "255.255.255.255": "high", "9.9.9.9": "unknown"}

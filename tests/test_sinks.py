@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from visitlens.plans.context import Analysis
 from visitlens.plans.reports import run_reports
-from visitlens.sinks.jdbc import JdbcTarget, append_report, read_report
+from visitlens.sinks.jdbc import JdbcTarget, append_report, read_report, replace_report
 from visitlens.sinks.versioned import VersionedTable
 
 
@@ -49,6 +49,33 @@ def test_failed_write_raises(spark):
         append_report(report, bad, "minute_city")
 
 
+def test_failed_replacement_keeps_the_old_rows(spark):
+    target = _target()
+    schema = "minute long, city string, times long"
+    replace_report(spark.createDataFrame([(1, "x", 2)], schema), target, "minute_city")
+    too_long = spark.createDataFrame([(1, "y", 3), (2, "z" * 2000, 4)], schema)
+    with pytest.raises(Exception):
+        replace_report(too_long, target, "minute_city")
+    assert _bag(read_report(spark, target, "minute_city")) == [(1, "x", 2)]
+    replace_report(spark.createDataFrame([(5, "y", 6)], schema), target, "minute_city")
+    assert _bag(read_report(spark, target, "minute_city")) == [(5, "y", 6)]
+
+
+def test_large_day_is_written_by_several_tasks(spark, tmp_path):
+    from visitlens.sinks.files import write_day_partitions
+
+    rows = spark.range(200_000).select(F.when(F.col("id") % 50 == 0, "20260301").otherwise("20260302").alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("url"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        write_day_partitions(rows.repartition(16), str(tmp_path / "days"))
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "days" / "day=20260302").glob("*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 200_000
+
+
 def test_versioned_table_keeps_last_good_version(spark, tmp_path):
     store = VersionedTable(spark, str(tmp_path / "store"))
     assert store.read() is None
@@ -84,10 +111,12 @@ def test_parallel_delivery_writes_the_same_tables(spark, small_dir):
 def test_tab_separated_round_trip(spark, tmp_path):
     from visitlens.sinks.files import read_tab_separated, write_tab_separated
 
-    # Made-up cleaned rows with a tab, a quote and an empty field.
+    # Made-up cleaned rows with tabs, quotes, backslashes, line breaks, nulls and empty fields.
     rows = [("2026-03-02 00:00:01", "http://www.example.com/video/1", "00", "10.0.0.1"),
             ("2026-03-02 00:00:02", "http://www.example.com/code/2\tx", "-", ""),
-            ("1970-01-01 08:00:00", 'http://m.example.com/learn/3?q="a"', "12", "::1")]
+            ("1970-01-01 08:00:00", 'http://m.example.com/learn/3?q="a"', "12", "::1"),
+            ("\tedge\t", " a\rb\nc ", "\\N", "\\\\t\\"),
+            ("", "", "", "")]
     schema = "time string, url string, traffic string, ip string"
     write_tab_separated(spark.createDataFrame(rows, schema), str(tmp_path / "tsv"))
     back = read_tab_separated(spark, str(tmp_path / "tsv"), schema)

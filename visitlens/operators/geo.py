@@ -26,8 +26,12 @@ UNKNOWN_CITY = "unknown"
 # while a bucket holds few segments.
 BUCKET_SHIFT = 16
 
+# Levels of aligned blocks: all of IPv4 for lookups, and more where ranges are
+# compared as they were given.
+IPV4_LEVELS, ALL_LEVELS = 32, 61
+
 _BLOCKS_SQL = """
-flatten(transform(sequence(0, 32), l ->
+flatten(transform(sequence(0, {levels}), l ->
   transform(
     filter(
       array_distinct(array(
@@ -41,10 +45,8 @@ flatten(transform(sequence(0, 32), l ->
 
 
 def valid_ranges(ip_ranges: DataFrame) -> DataFrame:
-    """Ranges with both ends inside IPv4 and start not after end."""
-    return ip_ranges.select("ip_start", "ip_end", "city").filter(
-        (F.col("ip_start") >= 0) & (F.col("ip_end") <= 4294967295) & (F.col("ip_start") <= F.col("ip_end"))
-    )
+    """Ranges whose start is not after their end."""
+    return ip_ranges.select("ip_start", "ip_end", "city").filter(F.col("ip_start") <= F.col("ip_end"))
 
 
 def lookup_ranges(ip_ranges: DataFrame) -> DataFrame:
@@ -56,24 +58,24 @@ def lookup_ranges(ip_ranges: DataFrame) -> DataFrame:
     )
 
 
-def range_blocks(ranges: DataFrame) -> DataFrame:
+def range_blocks(ranges: DataFrame, levels: int = IPV4_LEVELS) -> DataFrame:
     """Each range's maximal aligned blocks as (lvl, prefix) plus its columns."""
-    return ranges.select("*", F.explode(F.expr(_BLOCKS_SQL)).alias("_b")).select(
+    return ranges.select("*", F.explode(F.expr(_BLOCKS_SQL.format(levels=levels))).alias("_b")).select(
         F.col("_b.lvl").alias("lvl"), F.col("_b.prefix").alias("prefix"), *[c for c in ranges.columns]
     )
 
 
-def address_prefixes(df: DataFrame, number: str) -> DataFrame:
+def address_prefixes(df: DataFrame, number: str, levels: int = IPV4_LEVELS) -> DataFrame:
     """One row per (row, level) with the address prefix at that level."""
-    return df.select("*", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("lvl")).withColumn(
+    return df.select("*", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("lvl")).withColumn(
         "prefix", F.expr(f"shiftright(`{number}`, lvl)")
     )
 
 
-def covering_ranges(points: DataFrame, number: str, ranges: DataFrame) -> DataFrame:
+def covering_ranges(points: DataFrame, number: str, ranges: DataFrame, levels: int = IPV4_LEVELS) -> DataFrame:
     """Every (point row, range) pair where the range holds the point's number."""
-    blocks, _ = broadcast_if_small(range_blocks(ranges))
-    keyed = address_prefixes(points, number)
+    blocks, _ = broadcast_if_small(range_blocks(ranges, levels))
+    keyed = address_prefixes(points, number, levels)
     return keyed.join(blocks, ["lvl", "prefix"], "inner").drop("lvl", "prefix")
 
 
@@ -170,7 +172,8 @@ def range_overlaps(ip_ranges: DataFrame) -> DataFrame:
     """Every unordered pair of range rows that share an address.
 
     Rows are told apart by position (identical rows form a pair). A pair is
-    found once, from the later range's start lying in the earlier range.
+    found once, from the later range's start lying in the earlier range. Ranges
+    that run past the IPv4 space are compared as given.
     """
     ident = Window.partitionBy("ip_start", "ip_end", "city").orderBy(F.lit(1))
     a = valid_ranges(ip_ranges).withColumn("occ", F.row_number().over(ident))
@@ -180,7 +183,7 @@ def range_overlaps(ip_ranges: DataFrame) -> DataFrame:
         F.col("city").alias("b_city"),
         F.col("occ").alias("b_occ"),
     )
-    pairs = covering_ranges(b, "b_start", a)
+    pairs = covering_ranges(b, "b_start", a, ALL_LEVELS)
     a_key = F.struct("ip_start", "ip_end", "city", "occ")
     b_key = F.struct("b_start", "b_end", "b_city", "b_occ")
     return pairs.filter(a_key < b_key).select(

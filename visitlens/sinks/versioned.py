@@ -30,7 +30,9 @@ class VersionedTable:
     def current_version(self) -> int | None:
         try:
             row = self.spark.read.parquet(self._commits).agg(F.max("version").alias("v")).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return None if row is None or row["v"] is None else int(row["v"])
 

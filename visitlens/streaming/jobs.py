@@ -17,7 +17,7 @@ from visitlens.operators.enrich import enriched_visits, lesson_visits
 from visitlens.operators.fields import clean_log
 from visitlens.operators.visits import visits_with_source
 from visitlens.settings import SITE, Site
-from visitlens.sinks.files import TSV_OPTIONS, read_tab_separated
+from visitlens.sinks.files import read_tab_separated, tab_separated_lines
 from visitlens.sinks.versioned import VersionedTable
 
 CLEAN_SCHEMA = "time string, url string, traffic string, ip string"
@@ -53,8 +53,8 @@ def stream_clean_log(stream: DataFrame, out: str, checkpoint: str, site: Site =
     """Writes cleaned lines as tab-separated files; the file sink commits batches once."""
     cleaned = clean_log(stream, site).rows
     writer = (
-        cleaned.writeStream.format("csv")
-        .options(**TSV_OPTIONS)
+        tab_separated_lines(cleaned)
+        .writeStream.format("text")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

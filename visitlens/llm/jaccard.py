@@ -174,8 +174,8 @@ def _looked_up(batches: Iterator[pa.RecordBatch], likeness: Likeness, tasks: int
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["task", "values", "sets"])
 
 
-def _alone(table: pa.Table) -> pa.Table:
-    """How many of its shingles each set shares with no other.
+def _alone(table: pa.Table, tasks: int) -> pa.Table:
+    """How many of its shingles each set shares with no other, dealt by set.
 
     Shingles are told apart by half of their hash; mistaking two for one only
     lets a set through that the verification then refuses.
@@ -189,7 +189,16 @@ def _alone(table: pa.Table) -> pa.Table:
     edge = np.ones(len(values) + 1, bool)
     edge[1:-1] = values[1:] != values[:-1]
     names, counts = np.unique(sets[edge[:-1] & edge[1:]], return_counts=True)
-    return pa.table({"set_id": names, "alone": counts.astype(np.int64)})
+    rows = _packed(counts.astype(np.int64), names, names % tasks, tasks)
+    return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["task", "values", "sets"])
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    """Each set once, with the sum of its counts."""
+    names, place = np.unique(_unpacked(table, "sets", np.int64), return_inverse=True)
+    total = np.zeros(len(names), np.int64)
+    np.add.at(total, place, _unpacked(table, "values", np.int64))
+    return pa.table({"set_id": names, "alone": total})
 
 
 def _meetings(values: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -319,9 +328,9 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), id_column
         texts.select("text")
         .mapInArrow(lambda batches: _looked_up(batches, likeness, tasks), "task int, values binary, sets binary")
         .groupBy("task")
-        .applyInArrow(_alone, "set_id long, alone long")
-        .groupBy("set_id")
-        .agg(F.sum("alone").alias("alone"))
+        .applyInArrow(lambda table: _alone(table, tasks), "task int, values binary, sets binary")
+        .groupBy("task")
+        .applyInArrow(_summed, "set_id long, alone long")
     )
     distinct = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
     sociable = distinct.join(alone, "set_id", "left").where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n"))

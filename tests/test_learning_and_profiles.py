@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from visitlens.operators import learning
@@ -44,7 +46,31 @@ def test_clusters_and_forecast(spark, small_dir):
     assert forecast.select("forecast_day").distinct().count() == 1
 
 
-def test_profile_lines(spark, tmp_path):
+def test_forecast_ignores_days_after_arrival(spark):
+    # Made-up visits: two true days and one line from a node whose clock is ten years ahead.
+    times = ["2026-03-02 10:00:00", "2026-03-03 10:00:00", "2026-03-03 10:00:30", "2036-03-03 10:00:00"]
+    visits = spark.createDataFrame([(t, 600, "Zenbi") for t in times], "time string, minute long, city string")
+    got = learning.next_day_forecast(visits, days=2, until=date(2026, 3, 4)).collect()
+    assert [tuple(r) for r in got] == [(date(2026, 3, 4), 600, "Zenbi", 1.5, 2)]
+    assert learning.next_day_forecast(visits.limit(0)).collect() == []
+
+
+def test_profile_lines_of_odd_shapes(spark):
+    # Made-up export lines: keys that differ by case, arrays, text after an object, mixed types.
+    good = {
+        '{"name":"Ada","Name":"Eve","age":"-5"}': ("Ada", None, None),
+        '{"Name":"Eve","age":-5,"tags":"x"}': (None, -5, None),
+        ' {"name":"Bo","tags":["b","a","b"],"age":7.0} ': ("Bo", None, ["b", "a", "b"]),
+        "{}": (None, None, None),
+    }
+    bad = ['[{"name":"a"},{"name":"b"}]', '{"name":"a"} x', '{"name":"a"}{"name":"b"}', '{"name":"a"},{"name":"b"}', '{"name":"a"}]', '{"name":"a"}}', '{"name":"a"},"b":1', "3", "null"]
+    df = spark.createDataFrame([(t,) for t in [*good, *bad, " ", None]], "line string")
+    got = profiles_from_lines(df).collect()
+    assert [(r.name, r.age, r.tags) for r in got if r.corrupt_record is None] == list(good.values())
+    assert [r.corrupt_record for r in got if r.corrupt_record is not None] == bad
+
+
+def test_profile_lines(spark):
     # Made-up export lines: quoted and bare ages, nulls, a float, an empty line and a cut-off object.
     lines = [
         '{"name":"Ada","age":30,"tags":["go","go"]}',
@@ -55,7 +81,7 @@ def test_profile_lines(spark, tmp_path):
         '{"name":"Ed","ag',
     ]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "line_no long, line string")
-    got = profiles_from_lines(spark, df, str(tmp_path / "stage")).collect()
+    got = profiles_from_lines(df).collect()
     assert len(got) == 5
     by_name = {r.name: r for r in got if r.name}
     assert by_name["Ada"].age == 30 and by_name["Ada"].tags == ["go", "go"]

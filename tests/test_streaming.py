@@ -12,6 +12,7 @@ from visitlens.operators.fields import clean_log
 from visitlens.operators.geo import lookup_segments
 from visitlens.operators.reports import label_city, minute_city
 from visitlens.operators.visits import visits_with_source
+from visitlens.plans import streams
 from visitlens.sinks.versioned import VersionedTable
 from visitlens.sources.tables import read_table
 from visitlens.streaming import jobs
@@ -95,3 +96,45 @@ def test_incremental_visits_restarts(spark, landing, small_dir, tmp_path):
     expected = visits_with_source(log, segments).drop("blank")
     got = spark.read.parquet(out).select(*expected.columns)
     assert same_bag(spark_rows(got), spark_rows(expected))
+
+
+def _arrivals(spark, folder):
+    """Made-up log lines in four files, the last with a line that comes an hour late."""
+    batches = [
+        [("12:00:00", "/video/1", "54"), ("12:02:00", "/video/2", "54"), ("12:03:00", "/video/x", "54"), ("12:03:00", "/video/1", "-")],
+        [("13:00:00", "/video/1", "54")],
+        [("13:01:00", "/video/1", "54")],
+        [("12:01:00", "/video/1", "54"), ("13:06:00", "/code/3", "54")],
+    ]
+    for batch in batches:
+        lines = [
+            f'10.0.0.1 - - [02/Mar/2026:{t} +0000] "POST /api HTTP/1.1" 200 {size} "-" "http://www.example.com{page}" - "agent"'
+            for t, page, size in batch
+        ]
+        rows = spark.createDataFrame([("a.log", i, line) for i, line in enumerate(lines)], "log_file string, line_no long, line string")
+        rows.coalesce(1).write.mode("append").parquet(folder)
+    ranges = spark.createDataFrame([(10 << 24, (10 << 24) + 255, "Zenbi")], "ip_start long, ip_end long, city string")
+    return jobs.log_stream(spark, folder, max_files_per_batch=1), lookup_segments(ranges)
+
+
+def test_windows_hold_valid_visits_and_open_windows(spark, tmp_path):
+    stream, segments = _arrivals(spark, str(tmp_path / "inbox"))
+    out = str(tmp_path / "out")
+    for _ in range(2):
+        jobs.stream_windowed_visits(stream, segments, out, str(tmp_path / "ck"))
+        got = jobs.read_windowed_visits(spark, out)
+        rows = got.select(F.date_format("window_start", "mm").alias("m"), F.hour("window_start").alias("h"), "city", "visits")
+        assert sorted(tuple(r) for r in rows.collect()) == [("00", 12, "Zenbi", 2), ("00", 13, "Zenbi", 2), ("05", 13, "Zenbi", 1)]
+
+
+def test_sessions_close_behind_the_watermark(spark, tmp_path):
+    stream, segments = _arrivals(spark, str(tmp_path / "inbox"))
+    out = str(tmp_path / "out")
+    jobs.stream_sessions(stream, segments, out, str(tmp_path / "ck"))
+    rows = spark.read.parquet(out).select("ip", F.hour("first_visit"), F.minute("last_visit"), "visits")
+    assert [tuple(r) for r in rows.collect()] == [("10.0.0.1", 12, 2, 2)]
+
+
+def test_second_call_resumes(spark, small_dir):
+    first = spark_rows(streams.incremental_visits(spark, small_dir))
+    assert same_bag(spark_rows(streams.incremental_visits(spark, small_dir)), first)

@@ -91,9 +91,14 @@ def visits_with_source(
     )
 
 
-def visits(access_log: DataFrame, segments: DataFrame, site: Site = SITE) -> DataFrame:
-    """The typed visit table, one row per content visit, blanks included."""
-    return visits_with_source(access_log, segments, site).select(*VISIT_COLUMNS)
+def visits(access_log: DataFrame, segments: DataFrame, site: Site = SITE, keep_malformed: bool = True) -> DataFrame:
+    """The typed visit table, one row per content visit, blanks included.
+
+    Without `keep_malformed`, visits that would be blanked are left out;
+    `reject_log_lines` lists them with the reason.
+    """
+    rows = visits_with_source(access_log, segments, site)
+    return (rows if keep_malformed else rows.filter(~F.col("blank"))).select(*VISIT_COLUMNS)
 
 
 def malformed_visits(access_log: DataFrame, site: Site = SITE) -> DataFrame:

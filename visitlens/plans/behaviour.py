@@ -9,7 +9,7 @@ from visitlens.functions.timefmt import day_text
 from visitlens.operators import audit, sessions, sketches
 from visitlens.operators.pagerank import page_rank as rank_pages
 from visitlens.plans.context import Analysis
-from visitlens.session import checkpointed, work_path
+from visitlens.session import checkpointed
 from visitlens.sources.profiles import profiles_from_lines
 from visitlens.sources.tables import PROFILE_LINES, read_table
 
@@ -87,5 +87,4 @@ def heavy_hitter_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_json_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Learner profiles read as JSON lines with an inferred schema."""
-    lines = read_table(spark, folder, PROFILE_LINES)
-    return profiles_from_lines(spark, lines, work_path(spark, "profiles", fresh=True))
+    return profiles_from_lines(read_table(spark, folder, PROFILE_LINES))

@@ -1,13 +1,15 @@
 """Streaming and incremental plans, run to completion over the available log.
 
-Each plan starts its stream with a fresh checkpoint in the shared folder,
-processes every available file once (`availableNow`), and returns what the
-sink holds afterwards. Running the same stream again with the same
-checkpoint and more files picks up only the new ones.
+Each plan processes every file that has arrived since its last run
+(`availableNow`) and returns what the sink holds afterwards. Output and
+checkpoint lie in the shared folder under the plan's name and the input
+folder's, so a later call on the same folder resumes there.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlens.plans.context import Analysis
@@ -17,8 +19,8 @@ from visitlens.sources.tables import ACCESS_LOG, table_glob
 from visitlens.streaming import jobs
 
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = work_path(spark, name, fresh=True)
+def _paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+    root = work_path(spark, name, hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16])
     return f"{root}/out", f"{root}/checkpoint"
 
 
@@ -27,20 +29,20 @@ def _stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_clean_log(spark: SparkSession, folder: str) -> DataFrame:
-    out, ck = _paths(spark, "streaming_clean_log")
+    out, ck = _paths(spark, "streaming_clean_log", folder)
     jobs.stream_clean_log(_stream(spark, folder), out, ck)
     return jobs.read_clean_log(spark, out)
 
 
 def streaming_dedup_log(spark: SparkSession, folder: str) -> DataFrame:
-    out, ck = _paths(spark, "streaming_dedup_log")
+    out, ck = _paths(spark, "streaming_dedup_log", folder)
     jobs.stream_dedup_log(_stream(spark, folder), out, ck)
     return spark.read.parquet(out).select("log_file", "line_no", "received_at", "line")
 
 
 def incremental_visits(spark: SparkSession, folder: str) -> DataFrame:
     run = Analysis.from_folder(spark, folder)
-    out, ck = _paths(spark, "incremental_visits")
+    out, ck = _paths(spark, "incremental_visits", folder)
     jobs.stream_visits(_stream(spark, folder), run.segments, out, ck, run.site)
     return spark.read.parquet(out).select(
         "log_file", "line_no", "url", "source_type", "source_id", "traffic", "ip", "city", "time", "minute"
@@ -49,7 +51,7 @@ def incremental_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_minute_city(spark: SparkSession, folder: str) -> DataFrame:
     run = Analysis.from_folder(spark, folder)
-    out, ck = _paths(spark, "streaming_minute_city")
+    out, ck = _paths(spark, "streaming_minute_city", folder)
     store = VersionedTable(spark, out)
     jobs.stream_minute_city(_stream(spark, folder), run.segments, store, ck, run.site)
     return store.read().select("minute", "city", "times")
@@ -57,7 +59,7 @@ def streaming_minute_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_label_city(spark: SparkSession, folder: str) -> DataFrame:
     run = Analysis.from_folder(spark, folder)
-    out, ck = _paths(spark, "streaming_label_city")
+    out, ck = _paths(spark, "streaming_label_city", folder)
     store = VersionedTable(spark, out)
     jobs.stream_label_city(_stream(spark, folder), run.segments, run.menu, store, ck, run.site)
     return store.read().select("label", "city", "times")
@@ -65,13 +67,13 @@ def streaming_label_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_windowed_visits(spark: SparkSession, folder: str) -> DataFrame:
     run = Analysis.from_folder(spark, folder)
-    out, ck = _paths(spark, "streaming_windowed_visits")
+    out, ck = _paths(spark, "streaming_windowed_visits", folder)
     jobs.stream_windowed_visits(_stream(spark, folder), run.segments, out, ck, site=run.site)
-    return spark.read.parquet(out)
+    return jobs.read_windowed_visits(spark, out)
 
 
 def streaming_sessions(spark: SparkSession, folder: str) -> DataFrame:
     run = Analysis.from_folder(spark, folder)
-    out, ck = _paths(spark, "streaming_sessions")
+    out, ck = _paths(spark, "streaming_sessions", folder)
     jobs.stream_sessions(_stream(spark, folder), run.segments, out, ck, site=run.site)
     return spark.read.parquet(out)

@@ -1,60 +1,54 @@
 """Learner profile exports: one JSON object per line.
 
-The record schema is inferred from the data by Spark's JSON reader; values
-are read as text first so that an age written as `30` or `"30"` both come
-out as the number 30, while anything else becomes null. A line that is not
-a complete JSON object is kept whole as a corrupt record instead of failing
-the scan.
+Each line is parsed into a variant, which infers the record's own fields and
+types: keys differ by case, and a field that is an array on one line and text
+on another harms neither. A line that is not one complete JSON object is kept
+whole as a corrupt record instead of failing the scan, as is an object that
+holds a key twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-CORRUPT = "corrupt_record"
-# Output columns and their types after normalising the inferred schema.
-PROFILE_FIELDS = {
-    "name": T.StringType(),
-    "age": T.LongType(),
-    "city": T.StringType(),
-    "tags": T.ArrayType(T.StringType()),
-    "signup": T.StringType(),
-}
 
 
 def read_profiles(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """JSON-lines files with an inferred schema, normalised to the profile columns."""
-    raw = (
-        spark.read.option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("primitivesAsString", "true")
-        .json(paths)
-    )
-    return normalise_profiles(raw)
+    """Profiles from JSON-lines files."""
+    return profiles_from_lines(spark.read.text(paths).withColumnRenamed("value", "line"))
 
 
-def normalise_profiles(raw: DataFrame) -> DataFrame:
-    present = set(raw.columns)
-    cols = []
-    for name, dtype in PROFILE_FIELDS.items():
-        if name not in present:
-            cols.append(F.lit(None).cast(dtype).alias(name))
-        elif name == "age":
-            text = F.col("age").cast("string")
-            cols.append(F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long")).alias("age"))
-        else:
-            cols.append(F.col(name).try_cast(dtype).alias(name) if name == "tags" else F.col(name).cast(dtype).alias(name))
-    corrupt = F.col(CORRUPT) if CORRUPT in present else F.lit(None).cast("string")
-    return raw.select(*cols, corrupt.alias(CORRUPT))
+def _complete_object(line: Column) -> Column:
+    """The line as a variant if it is one JSON object and nothing more, else null.
 
+    The parser stops after the first value. As the only item of an array and
+    as the only field of an object, a value can have no text after it.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"record":'), line, F.lit("}")))
+    record = F.try_variant_get(in_object, "$.record", "variant")
+    alone = in_array.isNotNull() & F.try_variant_get(in_array, "$[1]", "variant").isNull()
+    return F.when(alone & F.schema_of_variant(record).startswith("OBJECT"), record)
 
-def profiles_from_lines(spark: SparkSession, profile_lines: DataFrame, staging: str) -> DataFrame:
-    """Profiles from a table of export lines, staged as JSON-lines text first.
 
-    The staging folder lives in the shared folder, so every executor reads
-    the same files and the scan splits across the cluster like any other.
+def profiles_from_lines(profile_lines: DataFrame) -> DataFrame:
+    """Name, age, city, tags and signup of each line that is not blank.
+
+    `age` is a JSON integer or text made of digits; anything else gives null.
     """
-    profile_lines.select(F.col("line").alias("value")).write.mode("overwrite").text(staging)
-    return read_profiles(spark, staging)
+    lines = profile_lines.filter(F.col("line").rlike(r"[^ \t\r\n]"))
+    records = lines.select("line", _complete_object(F.col("line")).alias("record"))
+
+    def field(name: str, kind: str = "string") -> Column:
+        return F.try_variant_get("record", f"$.{name}", kind)
+
+    age_type = F.schema_of_variant(field("age", "variant"))
+    digits = (age_type == "STRING") & field("age").rlike(r"^[0-9]+\z")
+    return records.select(
+        field("name").alias("name"),
+        F.when((age_type == "BIGINT") | digits, field("age").try_cast("long")).alias("age"),
+        field("city").alias("city"),
+        field("tags", "array<string>").alias("tags"),
+        field("signup").alias("signup"),
+        F.when(F.col("record").isNull(), F.col("line")).alias("corrupt_record"),
+    )

@@ -13,8 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitlens.functions.text import is_long_text
+from visitlens.functions.timefmt import log_epoch_millis
+from visitlens.functions.urls import resource_parts, site_path
 from visitlens.operators.enrich import enriched_visits, lesson_visits
-from visitlens.operators.fields import clean_log
+from visitlens.operators.fields import clean_log, content_visits, tokenized
+from visitlens.operators.geo import attach_city
 from visitlens.operators.visits import visits_with_source
 from visitlens.settings import SITE, Site
 from visitlens.sinks.files import read_tab_separated, tab_separated_lines
@@ -22,6 +26,7 @@ from visitlens.sinks.versioned import VersionedTable
 
 CLEAN_SCHEMA = "time string, url string, traffic string, ip string"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -120,12 +125,11 @@ def stream_label_city(
 
 
 def _event_time(stream: DataFrame, segments: DataFrame, site: Site) -> DataFrame:
-    from visitlens.functions.timefmt import log_epoch_millis
-    from visitlens.operators.fields import content_visits, tokenized
-    from visitlens.operators.geo import attach_city
-
+    """Well-formed visits with a readable time, as `event_time`, and their city."""
     fields = content_visits(tokenized(stream, site).filter(~F.col("short")), site)
-    timed = fields.withColumn("epoch_ms", log_epoch_millis("time")).filter(F.col("epoch_ms") != 0)
+    _, _, has_id = resource_parts(site_path("url", site.domain))
+    valid = fields.filter(has_id & is_long_text("traffic"))
+    timed = valid.withColumn("epoch_ms", log_epoch_millis("time")).filter(F.col("epoch_ms") != 0)
     return attach_city(timed.withColumn("event_time", F.timestamp_millis("epoch_ms")), segments)
 
 
@@ -138,19 +142,26 @@ def stream_windowed_visits(
     lateness: str = "10 minutes",
     site: Site = SITE,
 ):
-    """Visits per city in event-time windows; lines behind the watermark are dropped."""
+    """Visits per city in event-time windows; lines behind the watermark are dropped.
+
+    Each batch appends the windows that it changed, open ones included;
+    `read_windowed_visits` takes the latest count of each.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(out)
+
     timed = _event_time(stream, segments, site).withWatermark("event_time", lateness)
     counts = timed.groupBy(F.window("event_time", window).alias("w"), "city").agg(F.count(F.lit(1)).alias("visits"))
     rows = counts.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "city", "visits"
     )
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _run(writer)
+    return _run(rows.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint))
+
+
+def read_windowed_visits(spark: SparkSession, out: str) -> DataFrame:
+    """The latest count of each window and city: counts only grow, so it is the greatest."""
+    return spark.read.parquet(out).groupBy("window_start", "window_end", "city").agg(F.max("visits").alias("visits"))
 
 
 def stream_sessions(
@@ -162,7 +173,13 @@ def stream_sessions(
     lateness: str = "10 minutes",
     site: Site = SITE,
 ):
-    """Visitor sessions as session windows per address, closed by the watermark."""
+    """Visitor sessions as session windows per address, closed by the watermark.
+
+    Sessions that are still open stay in the checkpoint until later lines
+    close them. Each task merges its own lines into sessions before the
+    shuffle, so a busy address sends sessions rather than lines.
+    """
+    stream.sparkSession.conf.set(_MERGE_SESSIONS_EARLY, "true")
     timed = _event_time(stream, segments, site).withWatermark("event_time", lateness)
     sessions = timed.groupBy(F.session_window("event_time", gap).alias("s"), "ip").agg(
         F.count(F.lit(1)).alias("visits"), F.min("event_time").alias("first_visit"), F.max("event_time").alias("last_visit")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.session import broadcast_if_small
+from visitlens.session import broadcast_if_small, checkpointed
 from visitlens.settings import SITE, Site
 
 def count_rows() -> Column:
@@ -114,6 +114,7 @@ def label_daily_trend(visits: DataFrame, menu: DataFrame, site: Site = SITE) ->
     daily = catalog_counts(counts, menu, ["label"], ["day_text"]).select(
         F.to_date("day_text", "yyyy-MM-dd").alias("day"), "label", "times"
     )
+    daily = checkpointed(daily, "label_days")
     prev = daily.select(F.date_add("day", 1).alias("day"), "label", F.col("times").alias("prev_times"))
     joined = daily.join(prev, ["day", "label"], "left")
     prev_times = F.coalesce(F.col("prev_times"), F.lit(0)).cast("long")

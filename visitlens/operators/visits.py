@@ -112,16 +112,9 @@ def malformed_visits(access_log: DataFrame, site: Site = SITE) -> DataFrame:
 
 def reject_log_lines(access_log: DataFrame, site: Site = SITE) -> DataFrame:
     """Short lines and lines whose visit would be blanked, with a reason."""
-    tok = tokenized(access_log, site)
-    short = tok.filter(F.col("short")).select("log_file", "line_no", "line", F.lit(SHORT_LINE).alias("reason"))
-    typed = _typed(tok.filter(~F.col("short")), site)
-    bad = typed.filter(F.col("bad_id") | F.col("bad_traffic")).select(
-        "log_file",
-        "line_no",
-        "line",
-        F.when(F.col("bad_id"), F.lit(BAD_ID)).otherwise(F.lit(BAD_TRAFFIC)).alias("reason"),
-    )
-    return short.unionByName(bad)
+    typed = _typed(tokenized(access_log, site), site, keep_short=True)
+    reason = F.when(F.col("short"), SHORT_LINE).when(F.col("bad_id"), BAD_ID).when(F.col("bad_traffic"), BAD_TRAFFIC)
+    return typed.select("log_file", "line_no", "line", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def line_outcomes(access_log: DataFrame, site: Site = SITE) -> DataFrame:

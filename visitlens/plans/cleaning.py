@@ -13,7 +13,7 @@ from visitlens.operators import fields as ops
 from visitlens.operators.dedup import dedup_lines
 from visitlens.plans.context import Analysis
 from visitlens.session import work_path
-from visitlens.sinks.files import write_table, write_tab_separated
+from visitlens.sinks.files import read_tab_separated, write_tab_separated, write_table
 from visitlens.sources.tables import ACCESS_LOG, read_table
 
 
@@ -82,7 +82,7 @@ def clean_access_log(spark: SparkSession, folder: str) -> DataFrame:
     out = work_path(spark, "clean_access_log", fresh=True)
     write_tab_separated(cleaned.rows, f"{out}/cleaned")
     write_table(cleaned.rejects, f"{out}/rejects")
-    return cleaned.rows
+    return read_tab_separated(spark, f"{out}/cleaned", "time string, url string, traffic string, ip string")
 
 
 def dedup_access_log(spark: SparkSession, folder: str) -> DataFrame:

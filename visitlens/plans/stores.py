@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from visitlens.operators.visits import visits_with_source
 from visitlens.plans.context import Analysis
-from visitlens.session import work_path
+from visitlens.session import lasting_path
 from visitlens.sinks.versioned import VersionedTable
 
 REPORT = "report"
@@ -24,16 +24,15 @@ def merge_minute_city_batches(run: Analysis, store: VersionedTable, log_part: Da
     """Merges the not-yet-applied log files of `log_part` into the stored report.
 
     Returns the committed version, or None when every file was applied
-    before. Counting happens per (file, minute, city), so applied files are
-    dropped after a map-side partial count rather than line by line.
+    before. The lines of applied files are dropped before they are parsed.
     """
     spark = run.spark
     applied = store.read(APPLIED)
     current = store.read(REPORT)
+    if applied is not None:
+        log_part = log_part.join(applied.select("log_file"), "log_file", "left_anti")
     visits = visits_with_source(log_part, run.segments, run.site)
     per_file = visits.groupBy("log_file", "minute", "city").agg(F.count(F.lit(1)).alias("times"))
-    if applied is not None:
-        per_file = per_file.join(applied.select("log_file"), "log_file", "left_anti")
     per_file = per_file.persist()
     new_files = per_file.select("log_file").distinct()
     if new_files.limit(1).count() == 0:
@@ -49,8 +48,8 @@ def merge_minute_city_batches(run: Analysis, store: VersionedTable, log_part: Da
 
 
 def minute_city_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merges every log file into a fresh stored report; re-running a file adds nothing."""
+    """Merges every new log file into the input's stored report; re-running a file adds nothing."""
     run = Analysis.from_folder(spark, folder)
-    store = VersionedTable(spark, work_path(spark, "minute_city_upsert", fresh=True))
+    store = VersionedTable(spark, lasting_path(spark, "minute_city_upsert", folder))
     merge_minute_city_batches(run, store, run.access_log)
     return store.read(REPORT).select("minute", "city", "times")

@@ -8,19 +8,17 @@ folder's, so a later call on the same folder resumes there.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlens.plans.context import Analysis
-from visitlens.session import work_path
+from visitlens.session import lasting_path
 from visitlens.sinks.versioned import VersionedTable
 from visitlens.sources.tables import ACCESS_LOG, table_glob
 from visitlens.streaming import jobs
 
 
 def _paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
-    root = work_path(spark, name, hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16])
+    root = lasting_path(spark, name, folder)
     return f"{root}/out", f"{root}/checkpoint"
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -44,6 +45,11 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return "/".join(pieces)
 
 
+def lasting_path(spark: SparkSession, name: str, folder: str) -> str:
+    """The path under the shared folder where `name` keeps its state for an input folder."""
+    return work_path(spark, name, hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16])
+
+
 def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialises a reused intermediate as a table in the shared folder.
 

@@ -42,24 +42,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_text_log(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw log files as (log_file, line_no, received_at, line).
 
-    `line_no` is the line's 1-based position in its file. It is computed
-    with a window per file, which is only needed for text input; the
-    collected table already carries it.
+    `line_no` is null: numbering lines would send each file through one task,
+    while a rejected line is found in its file by its text.
     """
-    from pyspark.sql import Window
-
-    raw = spark.read.option("wholetext", "false").text(paths)
-    with_pos = raw.select(
+    return spark.read.text(paths).select(
         F.input_file_name().alias("log_file"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
-    )
-    w = Window.partitionBy("log_file").orderBy("_pos")
-    return with_pos.select(
-        "log_file",
-        F.row_number().over(w).cast("long").alias("line_no"),
+        F.lit(None).cast("long").alias("line_no"),
         F.lit(None).cast("timestamp").alias("received_at"),
-        "line",
+        F.col("value").alias("line"),
     )
 
 

@@ -151,6 +151,13 @@ def test_usual_word_order_scores_higher(spark):
     lines = ["red fox runs home now", "big dog sleeps here today"]
     texts = [(i, " ".join(random.Random(i).choices(lines, k=60))) for i in range(60)]
     mixed = [(100 + i, " ".join(random.Random(i).sample(t.split(), 300))) for i, t in texts[:10]]
-    settings = ModelSettings(words=50, shared=8, classes=32, share=1, rounds=4, batch=256)
-    scores = {r.doc_id: r.score for r in pseudo_likelihood(table(spark, texts + mixed + [(999, None)]), settings).collect()}
+    scores = {r.doc_id: r.score for r in pseudo_likelihood(table(spark, texts + mixed + [(999, None)]), ModelSettings(share=1)).collect()}
     assert min(scores[i] for i in range(10)) > max(scores[100 + i] for i in range(10)) and scores[999] is None
+
+
+def test_words_seen_once_are_less_usual_than_repeated_ones(spark):
+    # Made-up words: 12,000 that stand in one text only, and 1,500 that come back.
+    once = [(i, " ".join(f"x{i}y{k}" for k in range(200))) for i in range(60)]
+    repeated = [(100 + i, " ".join(f"v{(i * 200 + k) % 1500}" for k in random.Random(i).sample(range(200), 200))) for i in range(60)]
+    scores = {r.doc_id: r.score for r in pseudo_likelihood(table(spark, once + repeated)).collect()}
+    assert max(scores[i] for i, _ in once) < min(scores[i] for i, _ in repeated)

@@ -9,6 +9,7 @@ copies' weights are averaged, round by round.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,100 +31,155 @@ PIECE = 1 << 15
 class Settings:
     """Size and training of the network."""
 
-    # Words with an id of their own, the most frequent first. All others
-    # share `shared` ids by hash.
-    words: int = 4_096
-    shared: int = 256
-    # The network predicts one of these classes; the most frequent words have
-    # a class each. Within a class words are as likely as in the corpus.
-    classes: int = 64
+    # Words with weights of their own, the most frequent first: this many
+    # times the square root of the corpus's length in words.
+    breadth: float = 4.0
+    # Words counted less often share their total evenly; all others have the
+    # probability that their own count gives.
+    least_count: int = 5
+    # An even number.
     width: int = 16
-    # One document in `share` is trained on, `rounds` times.
+    # One document in `share` is trained on, `passes` times. The copies are averaged
+    # `rounds` times in each pass, after as many parts of the documents.
     share: int = 32
-    rounds: int = 3
+    passes: int = 1
+    rounds: int = 4
     batch: int = 1_024
-    rate: float = 0.5
+    rate: float = 0.1
 
 
 class Vocabulary:
-    """Ids of words by hash. Id 0 is the space outside a text."""
-
-    def __init__(self, top: list[tuple[int, int]], shared_counts: np.ndarray, settings: Settings):
-        """`top` holds (hash, count) of the frequent words, most frequent first."""
-        hashes = np.array([h for h, _ in top], np.int64).view(np.uint64)
-        self.order = np.argsort(hashes)
-        self.hashes, self.shared = hashes[self.order], settings.shared
-        counts = np.concatenate([[0], shared_counts, [n for _, n in top]]).astype(float) + 1
-        own = settings.classes // 2
-        rank = np.concatenate([np.full(1 + settings.shared, own), np.arange(len(top))])
-        self.class_of = np.where(rank < own, rank, own + np.arange(len(rank)) % (settings.classes - own))
-        totals = np.bincount(self.class_of, counts, settings.classes)
-        self.within = np.log(counts / totals[self.class_of])
-        self.class_bias = np.log((totals + 1) / (totals + 1).sum()).astype(np.float32)
+    """Classes of words by hash.
 
-    def __len__(self) -> int:
-        return len(self.class_of)
+    Class 0 is the space outside a text and class 1 all words that are not
+    listed. The next 64 hold listed words by the magnitude of their count;
+    then each frequent word has a class of its own. Classes are the leaves of
+    a Huffman tree, whose forks the network decides.
+    """
 
-    def ids(self, hashes: np.ndarray) -> np.ndarray:
-        out = 1 + (hashes & np.uint64(self.shared - 1)).astype(np.int64)
-        if len(self.hashes):
-            place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            known = self.hashes[place] == hashes
-            out[known] = 1 + self.shared + self.order[place[known]]
-        return out
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, rare: tuple[int, int], settings: Settings):
+        """`hashes` and `counts` list words; `rare` has the number and total count of all others."""
+        total = int(counts.sum()) + rare[1]
+        order = np.lexsort((hashes, -counts))
+        own = order[: int(settings.breadth * total**0.5)]
+        classes = 2 + np.log2(np.maximum(counts, 1)).astype(np.int32)
+        classes[own] = 66 + np.arange(len(own))
+        self.totals = np.bincount(classes, counts, 66 + len(own))
+        self.totals[1] = rare[1]
+        self.rare_share = -np.log(max(rare[0], 1))
+        # Frequent words are looked up in a table of their own, which is small.
+        self.tables = []
+        for part in (own, order[len(own) :]):
+            part = part[np.argsort(hashes[part])]
+            self.tables.append((hashes[part], classes[part], np.log(counts[part] / self.totals[classes[part]]).astype(np.float32)))
+        self._grow_tree()
+
+    def __len__(self) -> int:
+        return len(self.totals)
+
+    def _grow_tree(self) -> None:
+        """The forks above each class, and which way leads to it (1 or -1)."""
+        heap = [(n, c) for c, n in enumerate(self.totals.tolist()) if n]
+        heapq.heapify(heap)
+        size = len(self)
+        parent, way, self.fork_totals, odds = np.full(2 * size, -1), np.zeros(2 * size, np.float32), [], []
+        while len(heap) > 1:
+            (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[[left, right]], way[left], way[right] = size + len(odds), 1, -1
+            odds.append(np.log(a / b))
+            heapq.heappush(heap, (a + b, size + len(odds) - 1))
+            self.fork_totals.append(a + b)
+        self.fork_totals, self.odds = np.array(self.fork_totals), np.array(odds, np.float32)
+        leaf, at, steps = np.arange(size), np.arange(size), []
+        while len(leaf := leaf[up := parent[at] >= 0]):
+            at = at[up]
+            steps.append((leaf, parent[at] - size, way[at]))
+            at = parent[at]
+        leaves, forks, ways = (np.concatenate(x) for x in zip(*steps)) if steps else np.zeros((3, 0), np.int64)
+        by_leaf = np.argsort(leaves, kind="stable")
+        self.forks, self.ways = forks[by_leaf].astype(np.int64), ways[by_leaf].astype(np.float32)
+        self.starts = np.searchsorted(leaves[by_leaf], np.arange(size + 1))
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's class and the logarithm of its share of the class."""
+        classes, shares = np.ones(len(hashes), np.int64), np.full(len(hashes), self.rare_share, np.float32)
+        left = np.arange(len(hashes))
+        for listed, their_classes, their_shares in self.tables:
+            if len(listed):
+                place = np.minimum(np.searchsorted(listed, hashes[left]), len(listed) - 1)
+                known = listed.take(place) == hashes[left]
+                classes[left[known]], shares[left[known]] = their_classes[place[known]], their_shares[place[known]]
+                left = left[~known]
+        return classes, shares
 
 
 class Network:
-    """Context words add up to a hidden layer; a softmax predicts the class."""
+    """Context words add up to a hidden layer, which decides the forks on the way to a word."""
 
     def __init__(self, vocabulary: Vocabulary, settings: Settings, weights: np.ndarray | None = None):
-        shape = (len(OFFSETS), len(vocabulary), settings.width)
-        size = int(np.prod(shape))
+        words, forks, width = len(vocabulary), len(vocabulary.odds), settings.width
+        size = len(OFFSETS) * words * width
         if weights is None:
-            weights = np.zeros(size + settings.width * settings.classes + settings.classes, np.float32)
+            # Without any training, words are as likely as in the corpus.
+            weights = np.zeros(size + forks * (width + 1), np.float32)
             weights[:size] = np.random.default_rng(0).normal(0, 0.3, size)
-            weights[-settings.classes :] = vocabulary.class_bias
-        self.weights, self.vocabulary = weights, vocabulary
-        self.context = weights[:size].reshape(shape)
-        self.out = weights[size : -settings.classes].reshape(settings.width, settings.classes)
-        self.bias = weights[-settings.classes :]
-
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and log-probabilities of the classes."""
-        total = self.context[0][around[0]]
-        for table, ids in zip(self.context[1:], around[1:]):
-            total += table[ids]
+            weights[size + forks * width :] = vocabulary.odds
+        self.weights, self.vocabulary, self.width = weights, vocabulary, width
+        self.context = weights[:size].reshape(len(OFFSETS), words, width)
+        self.out = weights[size : size + forks * width].reshape(forks, width)
+        self.bias = weights[size + forks * width :]
+        # Steps add up over a batch; these keep those of frequent words and forks from leaping.
+        total = max(vocabulary.totals.sum(), 1)
+        self.word_rate, self.fork_rate = ((1 / np.sqrt(np.maximum(1, settings.batch * n / total))).astype(np.float32) for n in (vocabulary.totals, vocabulary.fork_totals))
+
+    def _forward(self, ids: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Hidden layer; for each fork on the way to each word: the word's place, the fork, the way and its score."""
+        total = self.context[0].take(around[0], axis=0)
+        for table, words in zip(self.context[1:], around[1:]):
+            total += table.take(words, axis=0)
         hidden = np.tanh(total)
-        scores = hidden @ self.out + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        starts = self.vocabulary.starts[ids]
+        steps = self.vocabulary.starts[ids + 1] - starts
+        place = np.repeat(np.arange(len(ids)), steps)
+        at = np.arange(len(place)) + np.repeat(starts - np.cumsum(steps) + steps, steps)
+        forks, ways = self.vocabulary.forks.take(at), self.vocabulary.ways.take(at)
+        scores = np.einsum("ij,ij->i", hidden.take(place, axis=0), self.out.take(forks, axis=0))
+        return hidden, place, forks, ways, ways * (scores + self.bias.take(forks))
+
+    def _add(self, table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+        # Two numbers at a time, as the parts of a complex one.
+        half = self.width // 2
+        np.add.at(table.reshape(-1).view(np.complex64), (rows[:, None] * half + np.arange(half)).ravel(), steps.view(np.complex64).ravel())
 
     def train(self, ids: np.ndarray, around: np.ndarray, rate: float) -> None:
-        """One step of gradient descent on a batch."""
-        hidden, logs = self.forward(around)
-        error = np.exp(logs)
-        error[np.arange(len(ids)), self.vocabulary.class_of[ids]] -= 1
-        below = (error @ self.out.T) * (1 - hidden * hidden) * np.float32(rate)
-        self.out -= rate / len(ids) * (hidden.T @ error)
-        self.bias -= rate / len(ids) * error.sum(axis=0)
+        """One step of gradient ascent on a batch."""
+        hidden, place, forks, ways, scores = self._forward(ids, around)
+        if not len(place):
+            return
+        error = ways / (1 + np.exp(np.minimum(scores, 80)))
+        ends = np.flatnonzero(np.diff(place, prepend=-1))
+        below = np.add.reduceat((error[:, None] * self.out.take(forks, axis=0)).view(np.complex64), ends).view(np.float32)
+        below *= (1 - hidden * hidden) * np.float32(rate)
+        error *= self.fork_rate.take(forks) * np.float32(rate)
+        self._add(self.out, forks, error[:, None] * hidden.take(place, axis=0))
+        np.add.at(self.bias, forks, error)
         for table, words in zip(self.context, around):
-            # A word's step is the mean over its places in the batch, so that
-            # frequent words don't leap.
-            np.subtract.at(table, words, below / np.sqrt(np.bincount(words, minlength=len(table))[words])[:, None].astype(np.float32) * np.float32(0.1))
+            self._add(table, words, below * self.word_rate[words][:, None])
 
     def log_probabilities(self, ids: np.ndarray, around: np.ndarray) -> np.ndarray:
-        logs = self.forward(around)[1]
-        return logs[np.arange(len(ids)), self.vocabulary.class_of[ids]] + self.vocabulary.within[ids]
+        """Of each word's class, given the words around it."""
+        _, place, _, _, scores = self._forward(ids, around)
+        return np.bincount(place, np.minimum(scores, 0) - np.log1p(np.exp(-np.abs(scores))), len(ids))
 
 
-def _contexts(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, bounds, ids, ids around each) of some texts at a time."""
+def _contexts(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, bounds, classes, shares of them, classes around each) of some texts at a time."""
     for first, hashes, bounds in word_hashes(texts, ALPHANUMERIC):
-        ids, reach = vocabulary.ids(hashes), max(OFFSETS)
+        (ids, shares), reach = vocabulary.look_up(hashes), max(OFFSETS)
         at = np.arange(len(ids)) + reach * np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
         padded = np.zeros(len(ids) + reach * (len(bounds) + 1), np.int64)
         padded[at] = ids
-        yield first, bounds, ids, np.stack([padded[at + o] for o in OFFSETS])
+        yield first, bounds, ids, shares, np.stack([padded[at + o] for o in OFFSETS])
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,15 +190,11 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def corpus_vocabulary(texts: DataFrame, settings: Settings) -> Vocabulary:
-    """Counts all words of a column `text` and names the most frequent ones."""
+    """Counts all words of a column `text` and lists those counted often enough."""
     counts = checkpointed(texts.mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    top = [tuple(r) for r in counts.orderBy(F.desc("n"), "word").limit(settings.words).collect()]
-    shared = np.zeros(settings.shared)
-    for place, n in counts.groupBy(F.col("word").bitwiseAND(settings.shared - 1)).agg(F.sum("n")).collect():
-        shared[place] = n
-    for word, n in top:
-        shared[word & (settings.shared - 1)] -= n
-    return Vocabulary(top, shared, settings)
+    listed = counts.where(F.col("n") >= settings.least_count).toArrow()
+    rare = counts.where(F.col("n") < settings.least_count).agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    return Vocabulary(listed["word"].to_numpy().view(np.uint64), listed["n"].to_numpy(), tuple(rare), settings)
 
 
 def _averaged(copies: DataFrame) -> np.ndarray:
@@ -160,16 +212,17 @@ def _averaged(copies: DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(r["weights"] for r in rows), np.float32).copy()
 
 
-def trained_weights(sample: DataFrame, vocabulary: Vocabulary, settings: Settings) -> np.ndarray:
-    """Weights after all rounds over a column `text`."""
-    weights = Network(vocabulary, settings).weights
-    for turn in range(settings.rounds):
-        start = sample.sparkSession.sparkContext.broadcast((vocabulary, weights))
+def trained_weights(texts: DataFrame, vocabulary: Vocabulary, settings: Settings) -> np.ndarray:
+    """Weights after all rounds over the columns id and text."""
+    weights, context = Network(vocabulary, settings).weights, texts.sparkSession.sparkContext
+    part = F.pmod(F.xxhash64("id", "text"), F.lit(settings.rounds))
+    for turn in range(settings.passes * settings.rounds):
+        start = context.broadcast((vocabulary, weights))
 
-        def train(batches: Iterator[pa.RecordBatch], start=start, rate=settings.rate / (1 + turn)) -> Iterator[pa.RecordBatch]:
+        def train(batches: Iterator[pa.RecordBatch], start=start, rate=settings.rate / (1 + turn) ** 0.5) -> Iterator[pa.RecordBatch]:
             words, network = 0, Network(start.value[0], settings, start.value[1].copy())
             for batch in batches:
-                for _, _, ids, around in _contexts(batch.column(0), start.value[0]):
+                for _, _, ids, _, around in _contexts(batch.column(0), start.value[0]):
                     for i in np.array_split(np.random.default_rng(len(ids)).permutation(len(ids)), len(ids) // settings.batch + 1):
                         if len(i):
                             network.train(ids[i], around[:, i], rate)
@@ -182,7 +235,9 @@ def trained_weights(sample: DataFrame, vocabulary: Vocabulary, settings: Setting
                     ["piece", "part", "words", "weights"],
                 )
 
-        after = _averaged(sample.mapInArrow(train, "piece int, part int, words long, weights binary"))
+        # One copy for each core, so that what is averaged does not grow with the number of files.
+        some = texts.where(part == turn % settings.rounds).select("text").coalesce(context.defaultParallelism)
+        after = _averaged(some.mapInArrow(train, "piece int, part int, words long, weights binary"))
         weights = after if len(after) else weights
     return weights
 
@@ -196,16 +251,16 @@ def pseudo_likelihood(docs: DataFrame, settings: Settings = Settings(), id_colum
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     vocabulary = corpus_vocabulary(texts.select("text"), settings)
-    sample = checkpointed(texts.where(F.pmod(F.xxhash64("id"), F.lit(settings.share)) == 0).select("text"), "language-sample")
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, trained_weights(sample, vocabulary, settings)))
+    model = docs.sparkSession.sparkContext.broadcast((vocabulary, trained_weights(texts.where(F.pmod(F.xxhash64("id"), F.lit(settings.share)) == 0), vocabulary, settings)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(model.value[0], settings, model.value[1])
         for batch in batches:
             sums, words = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for first, bounds, ids, around in _contexts(batch.column(1), model.value[0]):
+            for first, bounds, ids, shares, around in _contexts(batch.column(1), model.value[0]):
                 steps = range(0, len(ids), 8_192)
                 logs = np.concatenate([[0.0], *(network.log_probabilities(ids[i : i + 8_192], around[:, i : i + 8_192]) for i in steps)])
+                logs[1:] += shares
                 rows = slice(first, first + len(bounds) - 1)
                 sums[rows], words[rows] = np.diff(np.cumsum(logs)[bounds]), np.diff(bounds)
             mean = pa.array(sums / np.maximum(words, 1), mask=words == 0)

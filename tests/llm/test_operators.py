@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from visitlens.llm.decontamination import benchmark_hits
 from visitlens.llm.jaccard import Likeness, duplicate_groups
 from visitlens.llm.licenses import license_labels, rule_rows
-from visitlens.llm.masked_lm import Settings as ModelSettings
 from visitlens.llm.masked_lm import pseudo_likelihood
 from visitlens.llm.mixing import mix_sources
 from visitlens.llm.sharding import assign_shards
@@ -151,7 +150,7 @@ def test_usual_word_order_scores_higher(spark):
     lines = ["red fox runs home now", "big dog sleeps here today"]
     texts = [(i, " ".join(random.Random(i).choices(lines, k=60))) for i in range(60)]
     mixed = [(100 + i, " ".join(random.Random(i).sample(t.split(), 300))) for i, t in texts[:10]]
-    scores = {r.doc_id: r.score for r in pseudo_likelihood(table(spark, texts + mixed + [(999, None)]), ModelSettings(share=1)).collect()}
+    scores = {r.doc_id: r.score for r in pseudo_likelihood(table(spark, texts + mixed + [(999, None)])).collect()}
     assert min(scores[i] for i in range(10)) > max(scores[100 + i] for i in range(10)) and scores[999] is None
 
 

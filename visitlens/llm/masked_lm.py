@@ -2,9 +2,9 @@
 
 The model predicts every word from the two words on each side of it. Summed
 over a text, the logarithms of these conditional probabilities score how
-usual its wording is for the corpus. The network is trained in numpy: every
-task trains a copy on its part of a fixed share of the documents, and the
-copies' weights are averaged, round by round.
+usual its wording is for the corpus. The network is trained in numpy on all
+documents: every task trains a copy on its part of them, and the copies'
+weights are averaged, round by round.
 """
 
 from __future__ import annotations
@@ -39,9 +39,8 @@ class Settings:
     least_count: int = 5
     # An even number.
     width: int = 16
-    # One document in `share` is trained on, `passes` times. The copies are averaged
+    # All documents are trained on `passes` times. The copies are averaged
     # `rounds` times in each pass, after as many parts of the documents.
-    share: int = 32
     passes: int = 1
     rounds: int = 4
     batch: int = 1_024
@@ -251,7 +250,7 @@ def pseudo_likelihood(docs: DataFrame, settings: Settings = Settings(), id_colum
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     vocabulary = corpus_vocabulary(texts.select("text"), settings)
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, trained_weights(texts.where(F.pmod(F.xxhash64("id"), F.lit(settings.share)) == 0), vocabulary, settings)))
+    model = docs.sparkSession.sparkContext.broadcast((vocabulary, trained_weights(texts, vocabulary, settings)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(model.value[0], settings, model.value[1])

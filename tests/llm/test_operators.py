@@ -42,6 +42,27 @@ def test_license_labels_and_places(spark):
     assert rows[4, 6].labels == "gpl-3.0" and rows[4, 1].labels == "" and rows[2, 0].score == 0 and len(rows) == 5
 
 
+# Standard wordings of licences, by the label that they must get.
+NOTICES = {
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "bsd-2-clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
+    "bsd-3-clause": "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software",
+    "bsd-4-clause": "All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes",
+    "zlib": "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "apache-2.0": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+    "gpl-2.0-or-later": "the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "gpl-3.0-or-later": "the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+}
+
+
+def test_standard_notices_are_recognised_within_longer_texts(spark):
+    texts = [(i, f"{'before ' * 50}{text}{' after' * 50}") for i, text in enumerate(NOTICES.values())]
+    labels = {r.doc_id: r.labels.split(",") for r in license_labels(table(spark, texts)).collect()}
+    assert [label for i, label in enumerate(NOTICES) if label not in labels[i]] == []
+
+
 def test_license_rules_are_well_formed():
     assert all(row[4] in row[5] and row[5].count("@") == 1 for row in rule_rows())
 

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from visitlens.llm.license_rules import BASE_PHRASES, TIERS
 from visitlens.llm.text import words
 
-# Words of context kept on each side of a keyword. No rule reaches further.
-BEFORE, AFTER = 16, 18
 # How far a detection of each tier settles the licence of a text.
 TIER_SCORE = {1: 1.0, 2: 0.8, 3: 0.4}
 
@@ -36,6 +34,16 @@ def rule_rows() -> list[tuple[int, int, bool, str, str, str]]:
     ]
 
 
+def _reach(expression: str) -> int:
+    """The most spaces that an expression can match; a gap of n characters may hold every second one."""
+    gaps = re.findall(r"\.\{\d+,(\d+)\}", expression)
+    return expression.count(" ") + sum((int(n) + 1) // 2 for n in gaps)
+
+
+# Words of context kept before a keyword, and from it on. No rule reaches further.
+BEFORE, AFTER = (max(_reach(row[5].removesuffix("(?= )").strip().split("@")[side]) for row in rule_rows()) + side for side in (0, 1))
+
+
 def rule_table(spark: SparkSession) -> DataFrame:
     """The rules as a table; its size is that of the list in this package."""
     names = ("rule", "tier", "base", "label", "keyword", "pattern")

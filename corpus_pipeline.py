@@ -25,7 +25,8 @@ from visitlens.sources.tables import read_table
 # Documents with a toxicity score from here on go.
 TOXIC_SCORE = 0.5
 # Documents go if at least this share of their words is benchmark text, or
-# if they hold this many words of it.
+# if they hold this many words of an item in a row. Items that are shorter
+# count through the share alone, since long texts hold them by chance.
 LEAKED_SHARE, LEAKED_WORDS = 0.5, 10
 
 
@@ -49,8 +50,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops the documents that hold passages of benchmark items."""
-    hits = benchmark_hits(docs, read_table(spark, folder, "benchmark"))
-    leaked = (F.col("n_hit") >= LEAKED_WORDS) | (F.col("n_hit") >= LEAKED_SHARE * F.col("n_words"))
+    hits = benchmark_hits(docs, read_table(spark, folder, "benchmark"), window=LEAKED_WORDS)
+    leaked = F.col("has_passage") | (F.col("n_hit") >= LEAKED_SHARE * F.col("n_words"))
     return _without(docs, hits.where((F.col("n_hit") > 0) & leaked))
 
 

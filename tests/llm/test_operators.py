@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_text
 from visitlens.llm.decontamination import benchmark_hits
 from visitlens.llm.jaccard import Likeness, duplicate_groups
 from visitlens.llm.licenses import license_labels, rule_rows
@@ -102,6 +103,14 @@ def test_benchmark_windows_match_a_direct_search(spark):
     assert got[6] == (0, 0, [])
 
 
+def test_short_benchmark_items_do_not_condemn_long_texts(spark, tmp_path):
+    item = prose(1, 25)
+    spark.createDataFrame([(0, " ".join(item)), (1, "zork"), (2, "blue zebra")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = {1: prose(2, 200) + ["zork"] * 12, 2: prose(3, 200) + ["blue", "zebra", "w1"] * 6, 3: prose(4, 200) + item[5:15], 4: ["zork", "w1"], 5: prose(5, 200) + item[5:14]}
+    kept = drop_benchmark_text(spark, table(spark, [(i, " ".join(t)) for i, t in texts.items()]), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 5]
+
+
 def test_near_copies_match_all_pairs(spark):
     rng, texts = random.Random(0), {}
     for family in range(6):

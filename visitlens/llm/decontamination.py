@@ -114,6 +114,7 @@ def _matches(split: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
         "id",
         "n_words",
         F.when(whole, F.col("item_id")).alias("item_id"),
+        (whole & (F.col("length") == window)).alias("passage"),
         F.when(whole, F.col("at") - F.col("l")).alias("start"),
         F.when(whole, F.col("at") + F.col("r") + 1).alias("end"),
     )
@@ -128,8 +129,9 @@ def benchmark_hits(
 ) -> DataFrame:
     """One row per document: how many of its words lie in benchmark windows.
 
-    Columns: the id, n_words, n_hit, and item_ids, the sorted ids (as text)
-    of the items found. Items without words match nothing; items that repeat
+    Columns: the id, n_words, n_hit, has_passage (whether a window of full
+    length was found, not only short items), and item_ids, the sorted ids (as
+    text) of the items found. Items without words match nothing; items that repeat
     an id count once; those without an id count towards n_hit only. Null and
     empty texts have no words. Repeated documents each get a row.
     """
@@ -156,6 +158,7 @@ def benchmark_hits(
         .agg(
             F.max("n_words").cast("long").alias("n_words"),
             F.coalesce(F.sum("fresh"), F.lit(0)).cast("long").alias("n_hit"),
+            F.coalesce(F.max("passage"), F.lit(False)).alias("has_passage"),
             F.array_sort(F.collect_set("item_id")).alias("item_ids"),
         )
         .drop("row")

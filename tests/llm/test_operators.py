@@ -141,6 +141,14 @@ def test_toxic_words_are_learnt(spark):
     assert {r.score for r in toxicity_scores(table(spark, texts[:3]), labels.limit(0)).collect()} == {0.5}
 
 
+def test_few_toxic_examples_are_enough(spark):
+    # Made-up texts; "zork" stands for an insult that only three examples hold.
+    texts = [(i, " ".join(prose(i, 40) + ["zork"] * (i % 20 == 0))) for i in range(120)]
+    labels = spark.createDataFrame([(i, int(i % 20 == 0)) for i in range(60)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity_scores(table(spark, texts), labels).collect()}
+    assert min(scores[i] for i in (60, 80, 100)) > max(scores[i] for i in range(60, 120) if i % 20)
+
+
 def test_mixing_moves_shares_to_siblings_first(spark):
     texts = [(i, "a b c d") for i in range(100)]
     docs = table(spark, texts).withColumn("source", F.when(F.col("doc_id") < 5, "small").otherwise("large"))

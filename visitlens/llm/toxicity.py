@@ -1,10 +1,11 @@
 """Toxicity by nearest labelled examples.
 
-A bounded sample of labelled texts gives the examples and the terms that
-tell toxic from clean ones. Every text becomes a TF-IDF vector over those
-terms; its exact nearest examples by cosine vote, each with the weight of its
-cosine. The examples lie in an inverted index cut into blocks that know the
-largest weight of each term, so that most blocks are never scored.
+A bounded number of labelled texts serve as examples. Every text becomes a
+vector over all their words, weighted by TF-IDF and by how well a word tells
+toxic examples from clean ones; its exact nearest examples by cosine vote,
+each with the weight of its cosine. The examples lie in an inverted index.
+The heaviest words of a text are looked up first, which mostly leaves few
+examples whose whole cosine must be computed.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from visitlens.llm.arrays import ALPHANUMERIC, word_hashes
 from visitlens.session import checkpointed
 
-BLOCK = 2_048
 EVIDENCE = "array<struct<example:long,cosine:double,toxic:int>>"
 
 
@@ -29,131 +29,95 @@ class Settings:
     """Bounds and strengths of the classifier."""
 
     # Labelled texts that serve as examples, chosen by a hash of their id.
+    # Up to half of them are toxic, even if few of the labels are.
     examples: int = 20_000
-    # Terms kept, the most telling first; each in at least `least_texts`
-    # examples and with at least this chi-square between the labels.
-    terms: int = 2_000
-    least_texts: int = 5
-    least_chi2: float = 25.0
     neighbours: int = 25
-    # Votes of the share of toxic examples that are added to every text's.
+    # Votes of the share of toxic labels that are added to every text's.
     prior_votes: float = 1.0
 
 
-class BlockMaxIndex:
-    """Exact top-k cosine search over a fixed set of sparse vectors of length one."""
-
-    def __init__(self, rows: list[tuple[np.ndarray, np.ndarray]], terms: int):
-        # Vectors with the same heaviest terms lie together, so that few
-        # blocks hold large weights of any one term.
-        self.order = np.array(sorted(range(len(rows)), key=lambda i: rows[i][0][np.argsort(-rows[i][1], kind="stable")].tolist()), dtype=np.int64)
-        size = [len(rows[i][0]) for i in self.order]
-        row = np.repeat(np.arange(len(rows)), size)
-        term = np.concatenate([rows[i][0] for i in self.order] or [np.zeros(0, np.int64)])
-        weight = np.concatenate([rows[i][1] for i in self.order] or [np.zeros(0)])
-        by_term = np.lexsort((row, term))
-        self.rows, self.weights, term = row[by_term], weight[by_term], term[by_term]
-        self.blocks = len(rows) // BLOCK + 1
-        self.starts = np.searchsorted(term * self.blocks + self.rows // BLOCK, np.arange(terms * self.blocks + 1))
-        self.largest = np.zeros((terms, self.blocks))
-        np.maximum.at(self.largest, (term, self.rows // BLOCK), self.weights)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """(rows, cosines) of the k nearest with a cosine above 0, nearest first.
-
-        Of equal cosines the rows that come first in the index are taken.
-        """
-        bound = weights @ self.largest[terms]
-        rows, cosines, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= least + 1e-12:
-                break
-            score = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                at = term * self.blocks + block
-                found = slice(self.starts[at], self.starts[at + 1])
-                score[self.rows[found] - block * BLOCK] += weight * self.weights[found]
-            hit = np.flatnonzero(score > least)
-            rows, cosines = np.concatenate([rows, hit + block * BLOCK]), np.concatenate([cosines, score[hit]])
-            if len(rows) >= k:
-                best = np.lexsort((rows, -cosines))[:k]
-                rows, cosines = rows[best], cosines[best]
-                least = cosines[-1]
-        best = np.lexsort((rows, -cosines))[:k]
-        return self.order[rows[best]], cosines[best]
+def _slices(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The places of several slices, one after the other."""
+    size = ends - starts
+    return np.arange(size.sum()) + np.repeat(starts - np.cumsum(size) + size, size)
 
 
 class Voter:
-    """Scores term counts against the examples."""
-
-    def __init__(self, examples: list, idf: np.ndarray, settings: Settings):
-        """`examples` holds (id, toxic, terms, counts)."""
-        self.idf, self.settings = idf, settings
-        self.ids, self.toxic = np.array([e[0] for e in examples], np.int64), np.array([e[1] for e in examples], np.int64)
-        self.index = BlockMaxIndex([self.vector(e[2], e[3]) for e in examples], len(idf))
-        bare = np.array([len(e[2]) == 0 for e in examples], bool)
-        self.share = (self.toxic.sum() + 0.5) / (len(examples) + 1)
-        self.bare_share = (self.toxic[bare].sum() + self.share) / (bare.sum() + 1)
-        self.known: dict[bytes, tuple[float, list]] = {}
-
-    def vector(self, terms, counts) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.asarray(terms, np.int64)
-        weight = (1 + np.log(np.asarray(counts, float))) * self.idf[terms]
-        return terms, weight / (np.linalg.norm(weight) or 1.0)
-
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list]:
-        """The score and its evidence. A text without any term gets the share
-        of toxic ones among such examples."""
-        if not len(terms):
+    """Scores texts, given as word hashes, against the examples."""
+
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, sizes: np.ndarray, words: np.ndarray, counts: np.ndarray, labels: tuple[int, int], settings: Settings):
+        """Example i has sizes[i] of the distinct `words`; `labels` counts all clean and toxic labels."""
+        self.ids, self.toxic, self.settings, n = ids, toxic, settings, len(ids)
+        self.share = (labels[1] + 0.5) / (sum(labels) + 1)
+        # Each label votes with its share of all labels, not of the examples.
+        used = np.bincount(toxic, minlength=2)
+        self.votes = (np.array(labels) / np.maximum(used, 1) * n / max(sum(labels), 1))[toxic]
+        self.words, term = np.unique(words, return_inverse=True)
+        row = np.repeat(np.arange(n, dtype=np.int32), sizes)
+        df, a = np.bincount(term, minlength=len(self.words)), np.bincount(term, toxic[row], len(self.words))
+        chi2 = n * (a * used[0] - (df - a) * used[1]) ** 2 / np.maximum(df * (n - df) * float(used[0] * used[1]), 1)
+        self.strength = np.log((n + 1) / df) * chi2
+        weight = (1 + np.log(counts)) * self.strength[term]
+        weight /= np.maximum(np.sqrt(np.bincount(row, weight * weight, n)), 1e-300)[row]
+        # By example, and by word.
+        self.row_starts, self.row_terms, self.row_weights = np.concatenate([[0], np.cumsum(sizes)]), term.astype(np.int32), weight.astype(np.float32)
+        order = np.argsort(term, kind="stable")
+        self.starts, self.rows, self.weights = np.concatenate([[0], np.cumsum(df)]), row[order], self.row_weights[order]
+        # The weights of the text at hand by word; zero between texts.
+        self.query = np.zeros(len(self.words))
+        bare = np.bincount(row, weight, n) == 0
+        self.bare_share = (self.votes[bare] @ toxic[bare] + self.share) / (self.votes[bare].sum() + 1)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """(examples, cosines) of the k nearest with a cosine above 0, nearest first."""
+        order = np.argsort(-weights, kind="stable")
+        terms, weights = terms[order], weights[order]
+        # How much the words from each place on can add to a cosine.
+        rest = np.append(np.sqrt(np.cumsum(weights[::-1] ** 2)[::-1]), 0.0)
+        light, cosines, done = weights.astype(np.float32), np.zeros(len(self.ids), np.float32), 0
+        for most in (0.3, 0.1, 0.03, 0.0):
+            end = int(np.argmax(rest <= most))
+            for weight, a, b in zip(light[done:end], self.starts[terms[done:end]].tolist(), self.starts[terms[done:end] + 1].tolist()):
+                cosines[self.rows[a:b]] += weight * self.weights[a:b]
+            done = max(done, end)
+            least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+            rows = np.flatnonzero(cosines + np.float32(rest[done] + 1e-5) >= max(least, 1e-5))
+            if len(rows) <= 8 * k:
+                break
+        if len(rows) > 8 * k:  # all words are in, and many examples are equally near
+            rows = rows[np.lexsort((rows, -cosines[rows]))[:k]]
+        self.query[terms] = weights
+        at = _slices(self.row_starts[rows], self.row_starts[rows + 1])
+        sizes = self.row_starts[rows + 1] - self.row_starts[rows]
+        exact = np.bincount(np.repeat(np.arange(len(rows)), sizes), self.query[self.row_terms[at]] * self.row_weights[at], len(rows))
+        self.query[terms] = 0
+        best = np.lexsort((rows, -exact))[:k]
+        best = best[exact[best] > 0]
+        return rows[best], exact[best]
+
+    def score(self, hashes: np.ndarray) -> tuple[float, list]:
+        """The score and its evidence. A text without any telling word gets the
+        share of toxic ones among such examples."""
+        words, counts = np.unique(hashes, return_counts=True)
+        place = np.minimum(np.searchsorted(self.words, words), max(len(self.words) - 1, 0))
+        known = self.words[place] == words if len(self.words) else np.zeros(len(words), bool)
+        terms = place[known]
+        weights = (1 + np.log(counts[known])) * self.strength[terms]
+        if not weights.any():
             return float(self.bare_share), []
-        key = terms.tobytes() + counts.tobytes()
-        if key not in self.known:
-            if len(self.known) > 100_000:
-                self.known.clear()
-            rows, cosines = self.index.nearest(*self.vector(terms, counts), self.settings.neighbours)
-            prior = self.settings.prior_votes
-            score = (cosines @ self.toxic[rows] + prior * self.share) / (cosines.sum() + prior)
-            evidence = [{"example": int(self.ids[r]), "cosine": float(c), "toxic": int(self.toxic[r])} for r, c in zip(rows[:3], cosines)]
-            self.known[key] = float(np.clip(score, 0, 1)), evidence
-        return self.known[key]
-
-
-def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct word hashes of each text, instead of the text."""
-    for batch in batches:
-        lists = [np.unique(h[a:b]).view(np.int64) for _, h, cuts in word_hashes(batch.column("text"), ALPHANUMERIC) for a, b in zip(cuts, cuts[1:])]
-        yield batch.drop_columns(["text"]).append_column("words", pa.array(lists, pa.list_(pa.int64())))
+        rows, cosines = self.nearest(terms, weights / np.linalg.norm(weights), self.settings.neighbours)
+        votes, prior = cosines * self.votes[rows], self.settings.prior_votes
+        score = (votes @ self.toxic[rows] + prior * self.share) / (votes.sum() + prior)
+        evidence = [{"example": int(self.ids[r]), "cosine": float(c), "toxic": int(self.toxic[r])} for r, c in zip(rows[:3], cosines)]
+        return float(np.clip(score, 0, 1)), evidence
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Which of the sorted `terms` each text has, and how often."""
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct word hashes of each text and their counts, instead of the text."""
     for batch in batches:
-        found, counts = [], []
-        for _, hashes, cuts in word_hashes(batch.column("text"), ALPHANUMERIC):
-            place = np.searchsorted(terms, hashes)
-            hits = np.flatnonzero(terms[np.minimum(place, len(terms) - 1)] == hashes) if len(terms) else np.zeros(0, np.int64)
-            inside = np.searchsorted(hits, cuts)
-            for a, b in zip(inside, inside[1:]):
-                t, n = np.unique(place[hits[a:b]], return_counts=True)
-                found.append(t.astype(np.int32))
-                counts.append(n.astype(np.int32))
-        lists = pa.list_(pa.int32())
-        yield batch.drop_columns(["text"]).append_column("terms", pa.array(found, lists)).append_column("counts", pa.array(counts, lists))
-
-
-def telling_terms(examples: DataFrame, settings: Settings) -> np.ndarray:
-    """Sorted hashes of the words that tell toxic examples from clean ones.
-
-    `examples` has the columns toxic and text.
-    """
-    single = examples.select("toxic", "text").mapInArrow(_word_lists, "toxic int, words array<long>").select("toxic", F.explode("words").alias("word"))
-    seen = single.groupBy("word").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
-    toxic, total = examples.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    a, b, p, n = F.col("a").cast("double"), F.col("b").cast("double"), float(toxic), float(total - toxic)
-    chi2 = (p + n) * F.pow(a * (n - b) - b * (p - a), F.lit(2)) / ((a + b) * (p + n - a - b) * p * n)
-    best = seen.where(a + b >= settings.least_texts).select("word", F.when(F.col("a") + F.col("b") < p + n, chi2).alias("chi2")).where(F.col("chi2") >= settings.least_chi2)
-    rows = best.orderBy(F.desc("chi2"), "word").limit(settings.terms).collect() if toxic and total > toxic else []
-    return np.sort(np.array([r["word"] for r in rows], np.int64).view(np.uint64))
+        found = [np.unique(h[a:b], return_counts=True) for _, h, cuts in word_hashes(batch.column("text"), ALPHANUMERIC) for a, b in zip(cuts, cuts[1:])]
+        words, counts = pa.array([w.view(np.int64) for w, _ in found], pa.list_(pa.int64())), pa.array([n.astype(np.int32) for _, n in found], pa.list_(pa.int32()))
+        yield batch.drop_columns(["text"]).append_column("words", words).append_column("counts", counts)
 
 
 def toxicity_scores(
@@ -170,29 +134,26 @@ def toxicity_scores(
     given = labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1) & F.col("id").isNotNull())
     if usable is not None:
         given = labels.where(usable).select(F.col(id_column).alias("id"), F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1) & F.col("id").isNotNull())
-    chosen = given.orderBy(F.xxhash64("id"), "toxic").limit(settings.examples)
+    held = {r["toxic"]: r["count"] for r in given.groupBy("toxic").count().collect()}
+    labelled_as = (held.get(0, 0), held.get(1, 0))
+    n_toxic = min(labelled_as[1], max(settings.examples // 2, settings.examples - labelled_as[0]))
+    chosen = given.where("toxic = 1").orderBy(F.xxhash64("id")).limit(n_toxic).union(given.where("toxic = 0").orderBy(F.xxhash64("id")).limit(settings.examples - n_toxic))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     # Copies of a text with the same label are one example: else every word of
     # a text that is copied often would seem to tell the labels apart.
     labelled = texts.join(F.broadcast(chosen), "id").groupBy("text", "toxic").agg(F.min("id").alias("id"))
     examples = checkpointed(labelled.select("id", "toxic", "text"), "toxicity-examples")
-    terms = telling_terms(examples, settings)
     key = docs.schema[id_column].dataType.simpleString()
-    as_counts = lambda batches: _term_counts(batches, terms)
-    counted = checkpointed(texts.mapInArrow(as_counts, f"id {key}, terms array<int>, counts array<int>"), "toxicity-terms")
-    n = counted.count()
-    idf = np.ones(len(terms))
-    for term, df in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        idf[term] = np.log((n + 1) / df)
-    rows = examples.mapInArrow(as_counts, f"id {key}, toxic int, terms array<int>, counts array<int>").collect()
-    voter = docs.sparkSession.sparkContext.broadcast((sorted(map(tuple, rows)), idf, settings))
+    rows = examples.mapInArrow(_word_counts, f"id {key}, toxic int, words array<long>, counts array<int>").toArrow().sort_by([("id", "ascending"), ("toxic", "ascending")]).combine_chunks()
+    flat = lambda name: rows[name].combine_chunks().flatten().to_numpy()
+    sizes = np.array([len(x) for x in rows["words"]], np.int64)
+    judge = Voter(rows["id"].to_numpy(), rows["toxic"].to_numpy().astype(np.int64), sizes, flat("words").view(np.uint64), flat("counts"), labelled_as, settings)
+    voter = docs.sparkSession.sparkContext.broadcast(judge)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = Voter(*voter.value)
+        kind = pa.list_(pa.struct([("example", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
         for batch in batches:
-            pairs = zip(batch.column("terms"), batch.column("counts"))
-            scores, evidence = zip(*(judge.score(t.values.to_numpy(), c.values.to_numpy()) for t, c in pairs)) if batch.num_rows else ((), ())
-            kind = pa.list_(pa.struct([("example", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64()), pa.array(evidence, kind)], [id_column, "score", "evidence"])
+            found = [voter.value.score(h[a:b]) for _, h, cuts in word_hashes(batch.column("text"), ALPHANUMERIC) for a, b in zip(cuts, cuts[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], kind)], [id_column, "score", "evidence"])
 
-    return counted.mapInArrow(vote, f"{id_column} {key}, score double, evidence {EVIDENCE}")
+    return texts.mapInArrow(vote, f"{id_column} {key}, score double, evidence {EVIDENCE}")

@@ -29,12 +29,12 @@ def tokenized(access_log: DataFrame, site: Site = SITE) -> DataFrame:
     """Adds the token fields of each line and whether it is too short.
 
     The split is limited to the tokens read plus one tail, so long user
-    agents are not cut into pieces nobody reads. The token array passes
-    through a one-element explode: filters on the fields cannot be pushed
+    agents are not cut into pieces nobody reads. Spaces at the end of a line
+    add no tokens. The token array passes through a one-element explode: filters on the fields cannot be pushed
     below it, so the line is split once per row instead of once per
     predicate that reads a token.
     """
-    tokens = split_keep_empty("line", " ", site.split_limit)
+    tokens = split_keep_empty(F.rtrim("line"), " ", site.split_limit)
     t0, t1 = site.time_tokens
     with_tokens = access_log.select("*", F.explode(F.array(tokens)).alias("_tokens"))
     return with_tokens.select(

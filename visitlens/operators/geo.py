@@ -104,10 +104,15 @@ def resolve_segments(ip_ranges: DataFrame, shift: int = BUCKET_SHIFT) -> DataFra
         .filter(F.col("point") <= 4294967295)
         .distinct()
     )
+    # Of the ranges that hold a block, one wins all of it. So an address meets at
+    # most one range per level, however deeply ranges are nested.
+    blocks = range_blocks(ranges).groupBy("lvl", "prefix").agg(_winner().alias("w"))
+    side, _ = broadcast_if_small(checkpointed(blocks, "range_blocks"))
     winners = (
-        covering_ranges(edges, "point", ranges)
+        address_prefixes(edges, "point")
+        .join(side, ["lvl", "prefix"])
         .groupBy("point")
-        .agg(_winner().alias("w"))
+        .agg(F.min("w").alias("w"))
         .select("point", F.col("w.city").alias("city"))
     )
     bucket = F.shiftright("point", shift)

@@ -101,11 +101,16 @@ def label_share_by_city(label_city_counts: DataFrame) -> DataFrame:
 
 
 def label_city_rollup(visits: DataFrame, menu: DataFrame, site: Site = SITE) -> DataFrame:
-    """Label-city counts with per-label subtotals and a grand total."""
-    base = label_city(visits, menu, site)
-    rolled = base.rollup("label", "city").agg(F.sum("times").cast("long").alias("times"), F.grouping_id().alias("g"))
-    level = F.when(F.col("g") == 0, "label_city").when(F.col("g") == 1, "label").otherwise("all")
-    return rolled.select(level.alias("level"), "label", "city", "times")
+    """Label-city counts with per-label subtotals and a grand total, which is 0 without visits."""
+    base = checkpointed(label_city(visits, menu, site), "label_city")
+    text = F.lit(None).cast("string")
+    labels = base.groupBy("label").agg(F.sum("times").alias("times"))
+    total = base.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("times"))
+    return (
+        base.select(F.lit("label_city").alias("level"), "label", "city", "times")
+        .unionByName(labels.select(F.lit("label").alias("level"), "label", text.alias("city"), "times"))
+        .unionByName(total.select(F.lit("all").alias("level"), text.alias("label"), text.alias("city"), "times"))
+    )
 
 
 def label_daily_trend(visits: DataFrame, menu: DataFrame, site: Site = SITE) -> DataFrame:

@@ -95,7 +95,7 @@ def visits(access_log: DataFrame, segments: DataFrame, site: Site = SITE, keep_m
     """The typed visit table, one row per content visit, blanks included.
 
     Without `keep_malformed`, visits that would be blanked are left out;
-    `reject_log_lines` lists them with the reason.
+    `rejected_visits` lists them with the reason.
     """
     rows = visits_with_source(access_log, segments, site)
     return (rows if keep_malformed else rows.filter(~F.col("blank"))).select(*VISIT_COLUMNS)
@@ -110,6 +110,12 @@ def malformed_visits(access_log: DataFrame, site: Site = SITE) -> DataFrame:
     )
 
 
+def rejected_visits(access_log: DataFrame, site: Site = SITE) -> DataFrame:
+    """The malformed visits with a reason: a bad id comes before bad traffic."""
+    reason = F.when(F.col("bad_id"), BAD_ID).otherwise(BAD_TRAFFIC)
+    return malformed_visits(access_log, site).select("log_file", "line_no", "line", reason.alias("reason"))
+
+
 def reject_log_lines(access_log: DataFrame, site: Site = SITE) -> DataFrame:
     """Short lines and lines whose visit would be blanked, with a reason."""
     typed = _typed(tokenized(access_log, site), site, keep_short=True)

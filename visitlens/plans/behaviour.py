@@ -10,7 +10,7 @@ from visitlens.operators import audit, sessions, sketches
 from visitlens.operators.pagerank import page_rank as rank_pages
 from visitlens.plans.context import Analysis
 from visitlens.session import checkpointed
-from visitlens.sources.profiles import profiles_from_lines
+from visitlens.sources.profiles import REPEATED_KEYS, profiles_from_lines
 from visitlens.sources.tables import PROFILE_LINES, read_table
 
 
@@ -86,5 +86,11 @@ def heavy_hitter_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_json_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Learner profiles read as JSON lines with an inferred schema."""
+    """Learner profiles read as JSON lines with an inferred schema.
+
+    Of a key that an object holds twice the last value counts, unless the
+    session forbids such objects; they then come back as corrupt records.
+    """
+    if spark.conf.get(REPEATED_KEYS, None) is None:
+        spark.conf.set(REPEATED_KEYS, "true")
     return profiles_from_lines(read_table(spark, folder, PROFILE_LINES))

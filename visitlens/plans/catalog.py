@@ -10,7 +10,7 @@ from visitlens.operators import reports as ops
 from visitlens.operators.enrich import MENU_COLUMNS
 from visitlens.operators.geo import range_overlaps
 from visitlens.plans.context import Analysis
-from visitlens.session import work_path
+from visitlens.session import checkpointed, lasting_path, work_path
 from visitlens.sinks.files import write_table
 from visitlens.sinks.versioned import VersionedTable
 from visitlens.sources.tables import COURSE_LINES, IP_RANGES, LESSON_LINES, read_table
@@ -48,7 +48,7 @@ def preview_enriched(spark: SparkSession, folder: str) -> DataFrame:
     the returned rows are the same twenty, flat.
     """
     run = Analysis.from_folder(spark, folder)
-    sample = run.enriched().limit(20).persist()
+    sample = checkpointed(run.enriched().limit(20), "preview")
     visit_cols = [c for c in sample.columns if c not in MENU_COLUMNS]
     nested = sample.select(
         F.struct(*visit_cols).alias("origin_log"),
@@ -116,21 +116,22 @@ def ip_range_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of ranges sharing addresses; any pair marks the table unfit for lookups."""
     from visitlens.operators.geo import range_table_status
 
-    overlaps = range_overlaps(read_table(spark, folder, IP_RANGES)).persist()
+    overlaps = checkpointed(range_overlaps(read_table(spark, folder, IP_RANGES)), "range_overlaps")
     range_table_status(overlaps, work_path(spark, "ip_ranges_status", fresh=True))
     return overlaps
 
 
 def course_catalog_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Upserts every course crawl into a stored current course table and returns it."""
+    """Upserts every course crawl into the input's stored current course table and returns it."""
     parsed = cat.course_catalog(read_table(spark, folder, COURSE_LINES), keep_crawl_time=True).rows
-    store = VersionedTable(spark, work_path(spark, "current_courses", fresh=True))
+    store = VersionedTable(spark, lasting_path(spark, "current_courses", folder))
     store.upsert(parsed, lambda rows: cat.latest_courses(rows))
     return store.read().select("url", "name", "label", "crawled_at")
 
 
 def lesson_catalog_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Upserts every lesson crawl into the input's stored current lesson table and returns it."""
     parsed = cat.lesson_catalog(read_table(spark, folder, LESSON_LINES), keep_crawl_time=True).rows
-    store = VersionedTable(spark, work_path(spark, "current_lessons", fresh=True))
+    store = VersionedTable(spark, lasting_path(spark, "current_lessons", folder))
     store.upsert(parsed, lambda rows: cat.latest_lessons(rows))
     return store.read().select("video_url", "url", "name", "crawled_at")

@@ -27,8 +27,13 @@ def scan_access_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Address, time, traffic and page URL of each full line; short lines are rejected."""
-    return ops.log_fields(_log(spark, folder)).rows
+    """Address, time, traffic and page URL of each full line.
+
+    Short lines are written to the shared folder as rejects, with a reason.
+    """
+    parsed = ops.log_fields(_log(spark, folder))
+    write_table(parsed.rejects, work_path(spark, "log_fields", "rejects", fresh=True))
+    return parsed.rows
 
 
 def nonzero_traffic(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 # Shared steps: tokens, fields, times, resources, addresses and catalogs.
 _BASE = r"""
 WITH tok AS (
-  SELECT log_file, line_no, received_at, line, string_split(line, ' ') AS t
+  SELECT log_file, line_no, received_at, line, string_split(rtrim(line, ' '), ' ') AS t
   FROM access_log
 ),
 fields AS (
@@ -69,7 +69,7 @@ ip_numbers AS (
           AND list_max(o) <= 255
     THEN o[1] * 16777216 + o[2] * 65536 + o[3] * 256 + o[4] END AS ip_number
   FROM (SELECT ip, list_transform(string_split(ip, '.'), lambda x: try_cast(x AS BIGINT)) AS o
-        FROM (SELECT DISTINCT string_split(line, ' ')[1] AS ip FROM access_log))
+        FROM (SELECT DISTINCT string_split(rtrim(line, ' '), ' ')[1] AS ip FROM access_log))
 ),
 ip_city AS (
   SELECT n.ip, n.ip_number,
@@ -306,7 +306,7 @@ FROM (SELECT label, city, count(*)::BIGINT AS times FROM lesson_visits GROUP BY
 LABEL_CITY_ROLLUP = _BASE + """
 SELECT 'label_city' AS level, label, city, count(*)::BIGINT AS times FROM lesson_visits GROUP BY label, city
 UNION ALL SELECT 'label', label, NULL, count(*)::BIGINT FROM lesson_visits GROUP BY label
-UNION ALL SELECT 'all', NULL, NULL, count(*)::BIGINT FROM lesson_visits HAVING count(*) > 0
+UNION ALL SELECT 'all', NULL, NULL, count(*)::BIGINT FROM lesson_visits
 """
 
 LABEL_DAILY_TREND = _BASE + """
@@ -444,3 +444,100 @@ SELECT substr(local_time, 1, 10) AS day,
        count(*)::BIGINT AS lines
 FROM localized GROUP BY 1, 2
 """
+
+VALID_VISITS = _BASE + """
+SELECT url, source_type, source_id, traffic, ip, city, time, minute FROM visits_src WHERE NOT blank
+"""
+
+_HISTORY = _BASE + """,
+crawls AS (
+  SELECT url, crawled_at, name, label FROM (
+    SELECT *, row_number() OVER (PARTITION BY url, crawled_at ORDER BY label, name) AS r FROM courses
+  ) WHERE r = 1
+),
+changes AS (
+  SELECT * FROM (
+    SELECT *, lag(name) OVER w AS old_name, lag(label) OVER w AS old_label FROM crawls WINDOW w AS (PARTITION BY url ORDER BY crawled_at)
+  ) WHERE old_name IS DISTINCT FROM name OR old_label IS DISTINCT FROM label
+),
+history AS (
+  SELECT url, name, label, crawled_at AS valid_from, lead(crawled_at) OVER (PARTITION BY url ORDER BY crawled_at) AS valid_to FROM changes
+)
+"""
+
+COURSE_HISTORY = _HISTORY + "SELECT * FROM history"
+
+LABEL_VISITS_AS_OF = _HISTORY + """,
+moments AS (
+  SELECT url, time, (time::TIMESTAMP - INTERVAL 8 HOUR) AS at FROM visits
+  WHERE source_type IN ('video', 'code') AND time <> '1970-01-01 08:00:00'
+)
+SELECT substr(m.time, 1, 10)::DATE AS day, h.label, count(*)::BIGINT AS times
+FROM moments m
+JOIN (SELECT DISTINCT url AS course_url, video_url FROM lessons) l ON l.video_url = m.url
+JOIN history h ON h.url = l.course_url AND h.valid_from <= m.at AND (h.valid_to IS NULL OR m.at < h.valid_to)
+GROUP BY 1, 2
+"""
+
+RELATED_COURSES = _BASE + """,
+seen AS (SELECT DISTINCT course_url, ip FROM lesson_visits),
+sizes AS (SELECT course_url, count(*) AS n FROM seen GROUP BY course_url),
+pairs AS (
+  SELECT a.course_url, b.course_url AS related_url, count(*)::BIGINT AS shared
+  FROM seen a JOIN seen b ON a.ip = b.ip AND a.course_url <> b.course_url GROUP BY 1, 2
+),
+scored AS (
+  SELECT p.*, shared / (s.n + o.n - shared) AS score
+  FROM pairs p JOIN sizes s ON s.course_url = p.course_url JOIN sizes o ON o.course_url = p.related_url
+)
+SELECT course_url, rank, related_url, shared, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY course_url ORDER BY score DESC, related_url)::BIGINT AS rank FROM scored
+) WHERE rank <= 10
+"""
+
+_TIMED_VISITS = _BASE + """,
+timed_visits AS (SELECT * FROM visits WHERE time NOT IN ('', '1970-01-01 08:00:00'))
+"""
+
+COURSE_FUNNEL = _TIMED_VISITS + """,
+pages AS (SELECT url AS course_url, ip, time FROM timed_visits),
+taken AS (
+  SELECT DISTINCT l.url AS course_url, v.ip, v.time, v.source_type FROM timed_visits v JOIN lessons l ON l.video_url = v.url
+),
+watched AS (
+  SELECT DISTINCT p.course_url, p.ip, v.time FROM pages p
+  JOIN taken v ON v.course_url = p.course_url AND v.ip = p.ip AND v.source_type = 'video' AND v.time >= p.time
+),
+practised AS (
+  SELECT DISTINCT w.course_url, w.ip FROM watched w
+  JOIN taken v ON v.course_url = w.course_url AND v.ip = w.ip AND v.source_type = 'code' AND v.time >= w.time
+)
+SELECT c.url AS course_url, coalesce(o.n, 0)::BIGINT AS opened, coalesce(w.n, 0)::BIGINT AS watched, coalesce(p.n, 0)::BIGINT AS practised
+FROM (SELECT DISTINCT url FROM courses) c
+LEFT JOIN (SELECT course_url, count(DISTINCT ip) AS n FROM pages GROUP BY 1) o ON o.course_url = c.url
+LEFT JOIN (SELECT course_url, count(DISTINCT ip) AS n FROM watched GROUP BY 1) w ON w.course_url = c.url
+LEFT JOIN (SELECT course_url, count(DISTINCT ip) AS n FROM practised GROUP BY 1) p ON p.course_url = c.url
+"""
+
+VISITOR_RETENTION = _TIMED_VISITS + """,
+days AS (SELECT DISTINCT ip, substr(time, 1, 10)::DATE AS day FROM timed_visits),
+firsts AS (SELECT ip, min(day) AS first_day FROM days GROUP BY ip)
+SELECT f.first_day, (d.day - f.first_day)::BIGINT AS days_later, count(*)::BIGINT AS visitors,
+       count(*) / (SELECT count(*) FROM firsts x WHERE x.first_day = f.first_day) AS share
+FROM days d JOIN firsts f ON f.ip = d.ip GROUP BY 1, 2
+"""
+
+COURSE_COMPLETION = _BASE + """,
+listed AS (
+  SELECT DISTINCT l.url AS course_url, l.video_url FROM lessons l JOIN courses c ON c.url = l.url
+  WHERE starts_with(l.video_url, '/video/') OR starts_with(l.video_url, '/code/')
+),
+sizes AS (SELECT course_url, count(*)::BIGINT AS lessons FROM listed GROUP BY 1),
+learners AS (
+  SELECT l.course_url, v.ip, count(DISTINCT v.url) AS seen
+  FROM visits v JOIN listed l ON l.video_url = v.url WHERE v.source_type IN ('video', 'code') GROUP BY 1, 2
+)
+SELECT s.course_url, s.lessons, count(l.ip)::BIGINT AS learners, count(CASE WHEN l.seen = s.lessons THEN 1 END)::BIGINT AS finished,
+       avg(l.seen / s.lessons) AS avg_share
+FROM sizes s LEFT JOIN learners l ON l.course_url = s.course_url GROUP BY 1, 2
+"""

@@ -11,7 +11,7 @@ from visitlens.operators.fields import tokenized
 from visitlens.operators.geo import ip_region as resolve_addresses
 from visitlens.operators.reports import city_ranking, count_rows
 from visitlens.plans.context import Analysis
-from visitlens.session import work_path
+from visitlens.session import lasting_path, work_path
 from visitlens.sinks.files import write_day_partitions, write_table
 
 
@@ -46,18 +46,30 @@ def ip_region(spark: SparkSession, folder: str) -> DataFrame:
     return resolve_addresses(addresses, run.segments)
 
 
+def valid_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """The visits whose id and traffic could be read; the others are written as rejects, with a reason."""
+    run = Analysis.from_folder(spark, folder)
+    write_table(ops.rejected_visits(run.access_log, run.site), work_path(spark, "valid_visits", "rejects", fresh=True))
+    return ops.visits(run.access_log, run.segments, run.site, keep_malformed=False)
+
+
 def daily_visits(spark: SparkSession, folder: str) -> DataFrame:
-    return Analysis.from_folder(spark, folder).daily().rows
+    """Day-keyed visits of the cleaned log; rejected rows are written beside them, with a reason."""
+    daily = Analysis.from_folder(spark, folder).daily()
+    write_table(daily.rejects, work_path(spark, "daily_visits", "rejects", fresh=True))
+    return daily.rows
 
 
 def store_daily_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Stores day-keyed visits partitioned by day and returns the stored rows.
 
-    Rejected rows are stored beside them with their reason.
+    Each input folder has one store: loading it again replaces the days that
+    the input holds by then and keeps the others. Rejected rows are stored
+    beside them with their reason.
     """
     run = Analysis.from_folder(spark, folder)
     daily = run.daily()
-    out = work_path(spark, "daily_visits", fresh=True)
+    out = lasting_path(spark, "store_daily_visits", folder)
     write_day_partitions(daily.rows, f"{out}/visits")
     write_table(daily.rejects, f"{out}/rejects")
     return spark.read.schema(daily.rows.schema).parquet(f"{out}/visits").select(*ops.DAILY_COLUMNS)

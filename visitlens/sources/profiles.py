@@ -3,8 +3,9 @@
 Each line is parsed into a variant, which infers the record's own fields and
 types: keys differ by case, and a field that is an array on one line and text
 on another harms neither. A line that is not one complete JSON object is kept
-whole as a corrupt record instead of failing the scan, as is an object that
-holds a key twice.
+whole as a corrupt record instead of failing the scan. An object that holds a
+key twice is read if the session option REPEATED_KEYS is on, else it is
+corrupt too.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def read_profiles(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Profiles from JSON-lines files."""

@@ -2,26 +2,40 @@
 
 A bounded number of labelled texts serve as examples. Every text becomes a
 vector over all their words, weighted by TF-IDF and by how well a word tells
-toxic examples from clean ones; its exact nearest examples by cosine vote,
-each with the weight of its cosine. The examples lie in an inverted index.
-The heaviest words of a text are looked up first, which mostly leaves few
-examples whose whole cosine must be computed.
+toxic examples from clean ones. Its nearest examples by cosine vote, each with
+the weight of its cosine.
+
+The examples lie in an inverted index that Spark writes to the shared folder
+and every worker process reads from there. Examples with the same strongest
+word lie side by side in blocks. The greatest weight that a word has in a
+block bounds what it can add there, so that rare words are looked up only in
+blocks that can still hold one of the nearest examples. The few most frequent
+words, which are in most blocks anyway, are added up for many texts at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.llm.arrays import ALPHANUMERIC, word_hashes
-from visitlens.session import checkpointed
+from visitlens.session import checkpointed, work_path
 
 EVIDENCE = "array<struct<example:long,cosine:double,toxic:int>>"
+# Examples in a block of the index.
+BLOCK = 256
+# The most frequent words of the index, kept as whole rows of weights.
+FREQUENT = 256
+# Texts that are compared with the frequent words at once.
+TEXTS = 64
 
 
 @dataclass(frozen=True)
@@ -42,74 +56,98 @@ def _slices(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(starts - np.cumsum(size) + size, size)
 
 
-class Voter:
-    """Scores texts, given as word hashes, against the examples."""
-
-    def __init__(self, ids: np.ndarray, toxic: np.ndarray, sizes: np.ndarray, words: np.ndarray, counts: np.ndarray, labels: tuple[int, int], settings: Settings):
-        """Example i has sizes[i] of the distinct `words`; `labels` counts all clean and toxic labels."""
-        self.ids, self.toxic, self.settings, n = ids, toxic, settings, len(ids)
-        self.share = (labels[1] + 0.5) / (sum(labels) + 1)
-        # Each label votes with its share of all labels, not of the examples.
-        used = np.bincount(toxic, minlength=2)
-        self.votes = (np.array(labels) / np.maximum(used, 1) * n / max(sum(labels), 1))[toxic]
-        self.words, term = np.unique(words, return_inverse=True)
-        row = np.repeat(np.arange(n, dtype=np.int32), sizes)
-        df, a = np.bincount(term, minlength=len(self.words)), np.bincount(term, toxic[row], len(self.words))
-        chi2 = n * (a * used[0] - (df - a) * used[1]) ** 2 / np.maximum(df * (n - df) * float(used[0] * used[1]), 1)
-        self.strength = np.log((n + 1) / df) * chi2
-        weight = (1 + np.log(counts)) * self.strength[term]
-        weight /= np.maximum(np.sqrt(np.bincount(row, weight * weight, n)), 1e-300)[row]
-        # By example, and by word.
-        self.row_starts, self.row_terms, self.row_weights = np.concatenate([[0], np.cumsum(sizes)]), term.astype(np.int32), weight.astype(np.float32)
-        order = np.argsort(term, kind="stable")
-        self.starts, self.rows, self.weights = np.concatenate([[0], np.cumsum(df)]), row[order], self.row_weights[order]
-        # The weights of the text at hand by word; zero between texts.
-        self.query = np.zeros(len(self.words))
-        bare = np.bincount(row, weight, n) == 0
-        self.bare_share = (self.votes[bare] @ toxic[bare] + self.share) / (self.votes[bare].sum() + 1)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """(examples, cosines) of the k nearest with a cosine above 0, nearest first."""
-        order = np.argsort(-weights, kind="stable")
-        terms, weights = terms[order], weights[order]
-        # How much the words from each place on can add to a cosine.
-        rest = np.append(np.sqrt(np.cumsum(weights[::-1] ** 2)[::-1]), 0.0)
-        light, cosines, done = weights.astype(np.float32), np.zeros(len(self.ids), np.float32), 0
-        for most in (0.3, 0.1, 0.03, 0.0):
-            end = int(np.argmax(rest <= most))
-            for weight, a, b in zip(light[done:end], self.starts[terms[done:end]].tolist(), self.starts[terms[done:end] + 1].tolist()):
-                cosines[self.rows[a:b]] += weight * self.weights[a:b]
-            done = max(done, end)
-            least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
-            rows = np.flatnonzero(cosines + np.float32(rest[done] + 1e-5) >= max(least, 1e-5))
-            if len(rows) <= 8 * k:
-                break
-        if len(rows) > 8 * k:  # all words are in, and many examples are equally near
-            rows = rows[np.lexsort((rows, -cosines[rows]))[:k]]
-        self.query[terms] = weights
-        at = _slices(self.row_starts[rows], self.row_starts[rows + 1])
-        sizes = self.row_starts[rows + 1] - self.row_starts[rows]
-        exact = np.bincount(np.repeat(np.arange(len(rows)), sizes), self.query[self.row_terms[at]] * self.row_weights[at], len(rows))
-        self.query[terms] = 0
-        best = np.lexsort((rows, -exact))[:k]
-        best = best[exact[best] > 0]
-        return rows[best], exact[best]
-
-    def score(self, hashes: np.ndarray) -> tuple[float, list]:
-        """The score and its evidence. A text without any telling word gets the
-        share of toxic ones among such examples."""
-        words, counts = np.unique(hashes, return_counts=True)
-        place = np.minimum(np.searchsorted(self.words, words), max(len(self.words) - 1, 0))
-        known = self.words[place] == words if len(self.words) else np.zeros(len(words), bool)
-        terms = place[known]
+def _table(path: str) -> pa.Table:
+    """A table that Spark wrote, read by a worker process."""
+    system, name = fs.FileSystem.from_uri(path)
+    files = sorted(f.path for f in system.get_file_info(fs.FileSelector(name)) if f.path.endswith(".parquet"))
+    return pa.concat_tables([pq.read_table(f, filesystem=system) for f in files])
+
+
+class Index:
+    """The examples by word.
+
+    `examples` has place, id, toxic and votes; `postings` has word, place,
+    weight and strength (what a word counts in any text), by word and place.
+    """
+
+    def __init__(self, examples: pa.Table, postings: pa.Table):
+        examples = examples.sort_by("place")
+        self.ids, self.toxic, self.votes = (examples[c].to_numpy() for c in ("id", "toxic", "votes"))
+        self.blocks = -(-len(self.ids) // BLOCK)
+        word, place = postings["word"].to_numpy(), postings["place"].to_numpy()
+        self.places, self.weights = place, postings["weight"].to_numpy()
+        self.starts = np.flatnonzero(np.append(True, word[1:] != word[:-1])) if len(word) else np.zeros(0, int)
+        self.words, self.strength = word[self.starts], postings["strength"].to_numpy()[self.starts]
+        self.starts = np.append(self.starts, len(word))
+        # Where each word enters a block, and its greatest weight there.
+        block = self.places // BLOCK
+        opens = np.append(True, (word[1:] != word[:-1]) | (block[1:] != block[:-1])) if len(word) else np.zeros(0, bool)
+        self.runs = np.flatnonzero(opens)
+        self.run_blocks = block[self.runs]
+        self.run_most = np.maximum.reduceat(self.weights, self.runs) if len(word) else self.weights
+        self.word_runs = np.searchsorted(self.runs, self.starts)
+        self.runs = np.append(self.runs, len(word))
+        # Frequent words as rows over all examples, blocks filled up with zeros.
+        frequent = np.argsort(-np.diff(self.starts), kind="stable")[:FREQUENT]
+        self.slot = np.full(len(self.words), -1)
+        self.slot[frequent] = np.arange(len(frequent))
+        self.rows = np.zeros((len(frequent), self.blocks * BLOCK))
+        for i, (a, b) in enumerate(zip(self.starts[frequent], self.starts[frequent + 1])):
+            self.rows[i, self.places[a:b]] = self.weights[a:b]
+        self.bare = np.ones(len(self.ids), bool)
+        self.bare[self.places] = False
+
+    def vector(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The known words of a text, as places in `words`, and their weights; its length is 1 or 0."""
+        words, counts = np.unique(hashes.view(np.int64), return_counts=True)
+        at = np.searchsorted(self.words, words)
+        known = at < len(self.words)
+        known[known] = self.words[at[known]] == words[known]
+        terms = at[known]
         weights = (1 + np.log(counts[known])) * self.strength[terms]
-        if not weights.any():
-            return float(self.bare_share), []
-        rows, cosines = self.nearest(terms, weights / np.linalg.norm(weights), self.settings.neighbours)
-        votes, prior = cosines * self.votes[rows], self.settings.prior_votes
-        score = (votes @ self.toxic[rows] + prior * self.share) / (votes.sum() + prior)
-        evidence = [{"example": int(self.ids[r]), "cosine": float(c), "toxic": int(self.toxic[r])} for r, c in zip(rows[:3], cosines)]
-        return float(np.clip(score, 0, 1)), evidence
+        return terms, weights / (np.linalg.norm(weights) or 1.0)
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(places, cosines) of each text's k nearest examples with a cosine above 0, nearest first."""
+        known = np.zeros((len(texts), len(self.rows)))
+        for row, (terms, weights) in zip(known, texts):
+            slots = self.slot[terms]
+            row[slots[slots >= 0]] = weights[slots >= 0]
+        for cosines, (terms, weights) in zip(known @ self.rows, texts):
+            rare = self.slot[terms] < 0
+            first, last = self.word_runs[terms[rare]], self.word_runs[terms[rare] + 1]
+            runs, weight = _slices(first, last), np.repeat(weights[rare], last - first)
+            blocks = self.run_blocks[runs]
+            # Rare words only add, so the k-th cosine can't fall below this.
+            least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+            reach = cosines.reshape(-1, BLOCK).max(axis=1) + np.bincount(blocks, weight * self.run_most[runs], self.blocks)
+            open_ = (reach >= least * (1 - 1e-12))[blocks]
+            runs, weight = runs[open_], weight[open_]
+            at = _slices(self.runs[runs], self.runs[runs + 1])
+            cosines += np.bincount(self.places[at], self.weights[at] * np.repeat(weight, self.runs[runs + 1] - self.runs[runs]), len(cosines))
+            least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+            near = np.flatnonzero((cosines >= least) & (cosines > 0))
+            near = near[np.lexsort((near, -cosines[near]))[:k]]
+            yield near, cosines[near]
+
+    def scores(self, texts: list[np.ndarray], settings: Settings, share: float) -> Iterator[tuple[float, list]]:
+        """Score and evidence of each text, given as word hashes. A text without
+        any telling word gets the share of toxic ones among such examples."""
+        bare, prior = self.votes * self.bare, settings.prior_votes
+        bare_share = (bare @ self.toxic + share) / (bare.sum() + 1)
+        for start in range(0, len(texts), TEXTS):
+            vectors = [self.vector(text) for text in texts[start : start + TEXTS]]
+            for (_, weights), (near, cosines) in zip(vectors, self.nearest(vectors, settings.neighbours)):
+                votes = cosines * self.votes[near]
+                score = (votes @ self.toxic[near] + prior * share) / (votes.sum() + prior) if weights.any() else bare_share
+                found = zip(self.ids[near[:3]].tolist(), cosines.tolist(), self.toxic[near[:3]].tolist())
+                yield min(max(float(score), 0.0), 1.0), [dict(zip(("example", "cosine", "toxic"), x)) for x in found]
+
+
+@lru_cache(maxsize=1)
+def _index(path: str) -> Index:
+    """The index that all tasks of a worker process share."""
+    return Index(_table(f"{path}/examples"), _table(f"{path}/postings"))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,18 +180,45 @@ def toxicity_scores(
     # Copies of a text with the same label are one example: else every word of
     # a text that is copied often would seem to tell the labels apart.
     labelled = texts.join(F.broadcast(chosen), "id").groupBy("text", "toxic").agg(F.min("id").alias("id"))
-    examples = checkpointed(labelled.select("id", "toxic", "text"), "toxicity-examples")
     key = docs.schema[id_column].dataType.simpleString()
-    rows = examples.mapInArrow(_word_counts, f"id {key}, toxic int, words array<long>, counts array<int>").toArrow().sort_by([("id", "ascending"), ("toxic", "ascending")]).combine_chunks()
-    flat = lambda name: rows[name].combine_chunks().flatten().to_numpy()
-    sizes = np.array([len(x) for x in rows["words"]], np.int64)
-    judge = Voter(rows["id"].to_numpy(), rows["toxic"].to_numpy().astype(np.int64), sizes, flat("words").view(np.uint64), flat("counts"), labelled_as, settings)
-    voter = docs.sparkSession.sparkContext.broadcast(judge)
+    path = write_index(labelled.select("id", "toxic", "text"), labelled_as, key)
+    share = (labelled_as[1] + 0.5) / (sum(labelled_as) + 1)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("example", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
         for batch in batches:
-            found = [voter.value.score(h[a:b]) for _, h, cuts in word_hashes(batch.column("text"), ALPHANUMERIC) for a, b in zip(cuts, cuts[1:])]
+            found = [x for _, h, cuts in word_hashes(batch.column("text"), ALPHANUMERIC) for x in _index(path).scores([h[a:b] for a, b in zip(cuts, cuts[1:])], settings, share)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], kind)], [id_column, "score", "evidence"])
 
     return texts.mapInArrow(vote, f"{id_column} {key}, score double, evidence {EVIDENCE}")
+
+
+def write_index(examples: DataFrame, labels: tuple[int, int], key: str) -> str:
+    """Writes the index of some texts (id, toxic, text) and returns its folder.
+
+    `labels` counts all clean and toxic labels: each label votes with its share
+    of them, not of the examples.
+    """
+    path = work_path(examples.sparkSession, "toxicity-index", fresh=True)
+    path = path if "://" in path or path.startswith("file:") else f"file://{path}"
+    counted = checkpointed(examples.mapInArrow(_word_counts, f"id {key}, toxic int, words array<long>, counts array<int>"), "toxicity-examples")
+    used = {r["toxic"]: r["count"] for r in counted.groupBy("toxic").count().collect()}
+    clean, toxic = used.get(0, 0), used.get(1, 0)
+    n = clean + toxic
+    uses = counted.select("id", "toxic", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("id", "toxic", F.col("w.words").alias("word"), F.col("w.counts").alias("times"))
+    df, a = F.col("df"), F.col("a")
+    telling = n * F.pow(a * clean - (df - a) * toxic, F.lit(2)) / F.greatest(df * (n - df) * float(clean * toxic), F.lit(1.0))
+    words = uses.groupBy("word").agg(F.count(F.lit(1)).cast("double").alias("df"), F.sum("toxic").cast("double").alias("a"))
+    strong = words.select("word", (F.log((n + 1) / df) * telling).alias("strength")).where("strength > 0")
+    weighed = checkpointed(uses.join(strong, "word").withColumn("weight", (1 + F.log("times")) * F.col("strength")), "toxicity-words")
+    lengths = weighed.groupBy("id", "toxic").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"), F.max(F.struct("weight", "word")).alias("top"))
+    # No more rows than examples: the window orders a bounded table.
+    order = Window.orderBy("top.word", "id", "toxic")
+    placed = counted.select("id", "toxic").join(lengths, ["id", "toxic"], "left").withColumn("place", F.row_number().over(order) - 1)
+    votes = F.when(F.col("toxic") == 1, labels[1] / max(toxic, 1)).otherwise(labels[0] / max(clean, 1)) * (n / max(sum(labels), 1))
+    placed = checkpointed(placed.withColumn("votes", votes), "toxicity-places")
+    placed.select("place", "id", "toxic", "votes").write.parquet(f"{path}/examples")
+    found = weighed.join(F.broadcast(placed.select("id", "toxic", "norm", "place")), ["id", "toxic"])
+    # Files in the order of their names are in the order of words and places.
+    found.select("word", "place", (F.col("weight") / F.col("norm")).alias("weight"), "strength").orderBy("word", "place").write.parquet(f"{path}/postings")
+    return path

@@ -49,7 +49,7 @@ def test_evidence_is_the_nearest_examples(spark, monkeypatch, block, frequent):
     assert len(scored) == len(texts)
     for r in scored:
         cosines = sorted((sum(x * own[e].get(w, 0) for w, x in own[r.doc_id].items()) for e in labels), reverse=True)
-        assert [e.cosine for e in r.evidence] == pytest.approx([c for c in cosines[:3] if c > 0], abs=1e-9)
+        assert [e.cosine for e in r.evidence] == pytest.approx([c for c in cosines[:3] if c > 0], abs=1e-6)
         assert all(e.toxic == labels[e.example] for e in r.evidence)
 
 

@@ -56,37 +56,32 @@ def _slices(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(starts - np.cumsum(size) + size, size)
 
 
-def _table(path: str) -> pa.Table:
-    """A table that Spark wrote, read by a worker process."""
-    system, name = fs.FileSystem.from_uri(path)
-    files = sorted(f.path for f in system.get_file_info(fs.FileSelector(name)) if f.path.endswith(".parquet"))
-    return pa.concat_tables([pq.read_table(f, filesystem=system) for f in files])
+def _column(path: str, name: str) -> np.ndarray:
+    """A column of a table that Spark wrote, in the order of its files."""
+    system, folder = fs.FileSystem.from_uri(path)
+    files = sorted(f.path for f in system.get_file_info(fs.FileSelector(folder)) if f.path.endswith(".parquet"))
+    return np.concatenate([pq.read_table(f, columns=[name], filesystem=system)[name].to_numpy() for f in files])
 
 
 class Index:
-    """The examples by word.
+    """The examples by word, read from the folder that `write_index` made."""
 
-    `examples` has place, id, toxic and votes; `postings` has word, place,
-    weight and strength (what a word counts in any text), by word and place.
-    """
-
-    def __init__(self, examples: pa.Table, postings: pa.Table):
-        examples = examples.sort_by("place")
-        self.ids, self.toxic, self.votes = (examples[c].to_numpy() for c in ("id", "toxic", "votes"))
+    def __init__(self, path: str):
+        order = np.argsort(_column(f"{path}/examples", "place"))
+        self.ids, self.toxic, self.votes = (_column(f"{path}/examples", name)[order] for name in ("id", "toxic", "votes"))
         self.blocks = -(-len(self.ids) // BLOCK)
-        word, place = postings["word"].to_numpy(), postings["place"].to_numpy()
-        self.places, self.weights = place, postings["weight"].to_numpy()
-        self.starts = np.flatnonzero(np.append(True, word[1:] != word[:-1])) if len(word) else np.zeros(0, int)
-        self.words, self.strength = word[self.starts], postings["strength"].to_numpy()[self.starts]
-        self.starts = np.append(self.starts, len(word))
+        self.words, self.strength = (_column(f"{path}/words", name) for name in ("word", "strength"))
+        self.starts = np.concatenate([[0], np.cumsum(_column(f"{path}/words", "df"))]).astype(np.int64)
+        self.places, self.weights = (_column(f"{path}/postings", name) for name in ("place", "weight"))
         # Where each word enters a block, and its greatest weight there.
         block = self.places // BLOCK
-        opens = np.append(True, (word[1:] != word[:-1]) | (block[1:] != block[:-1])) if len(word) else np.zeros(0, bool)
+        opens = np.append(True, block[1:] != block[:-1])[: len(block)]
+        opens[self.starts[:-1]] = True
         self.runs = np.flatnonzero(opens)
         self.run_blocks = block[self.runs]
-        self.run_most = np.maximum.reduceat(self.weights, self.runs) if len(word) else self.weights
+        self.run_most = np.maximum.reduceat(self.weights, self.runs) if len(self.runs) else self.weights
         self.word_runs = np.searchsorted(self.runs, self.starts)
-        self.runs = np.append(self.runs, len(word))
+        self.runs = np.append(self.runs, len(block))
         # Frequent words as rows over all examples, blocks filled up with zeros.
         frequent = np.argsort(-np.diff(self.starts), kind="stable")[:FREQUENT]
         self.slot = np.full(len(self.words), -1)
@@ -147,7 +142,7 @@ class Index:
 @lru_cache(maxsize=1)
 def _index(path: str) -> Index:
     """The index that all tasks of a worker process share."""
-    return Index(_table(f"{path}/examples"), _table(f"{path}/postings"))
+    return Index(path)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,8 +204,8 @@ def write_index(examples: DataFrame, labels: tuple[int, int], key: str) -> str:
     df, a = F.col("df"), F.col("a")
     telling = n * F.pow(a * clean - (df - a) * toxic, F.lit(2)) / F.greatest(df * (n - df) * float(clean * toxic), F.lit(1.0))
     words = uses.groupBy("word").agg(F.count(F.lit(1)).cast("double").alias("df"), F.sum("toxic").cast("double").alias("a"))
-    strong = words.select("word", (F.log((n + 1) / df) * telling).alias("strength")).where("strength > 0")
-    weighed = checkpointed(uses.join(strong, "word").withColumn("weight", (1 + F.log("times")) * F.col("strength")), "toxicity-words")
+    strong = checkpointed(words.select("word", F.col("df").cast("long").alias("df"), (F.log((n + 1) / df) * telling).alias("strength")).where("strength > 0"), "toxicity-strengths")
+    weighed = checkpointed(uses.join(strong.drop("df"), "word").withColumn("weight", (1 + F.log("times")) * F.col("strength")), "toxicity-words")
     lengths = weighed.groupBy("id", "toxic").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"), F.max(F.struct("weight", "word")).alias("top"))
     # No more rows than examples: the window orders a bounded table.
     order = Window.orderBy("top.word", "id", "toxic")
@@ -219,6 +214,9 @@ def write_index(examples: DataFrame, labels: tuple[int, int], key: str) -> str:
     placed = checkpointed(placed.withColumn("votes", votes), "toxicity-places")
     placed.select("place", "id", "toxic", "votes").write.parquet(f"{path}/examples")
     found = weighed.join(F.broadcast(placed.select("id", "toxic", "norm", "place")), ["id", "toxic"])
-    # Files in the order of their names are in the order of words and places.
-    found.select("word", "place", (F.col("weight") / F.col("norm")).alias("weight"), "strength").orderBy("word", "place").write.parquet(f"{path}/postings")
+    # Files in the order of their names are in the order of words and places, so
+    # that the postings of a word are found by counting.
+    strong.orderBy("word").write.parquet(f"{path}/words")
+    weight = (F.col("weight") / F.col("norm")).cast("float").alias("weight")
+    found.orderBy("word", "place").select("place", weight).write.parquet(f"{path}/postings")
     return path

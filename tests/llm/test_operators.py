@@ -154,6 +154,9 @@ def test_mixing_moves_shares_to_siblings_first(spark):
     docs = table(spark, texts).withColumn("source", F.when(F.col("doc_id") < 5, "small").otherwise("large"))
     mixed = mix_sources(docs, {"lang": F.col("lang"), "source": F.col("source")}, {("en", "small"): 1.0, ("en", "large"): 1.0}, epochs=2).toPandas()
     assert (mixed.source == "small").sum() == 10 and 89 <= (mixed.source == "large").sum() <= 91
+    named = docs.withColumns({name: F.lit("own") for name in ("full", "cut", "epoch", "rest")})
+    again = mix_sources(named, {"lang": F.col("lang"), "source": F.col("source")}, {("en", "small"): 1.0, ("en", "large"): 1.0}, epochs=2).toPandas()
+    assert sorted(again.doc_id) == sorted(mixed.doc_id) and set(again.full + again.cut) == {"ownown"} and set(again.epoch) == {1, 2}
     assert mix_sources(docs.limit(0), {"source": F.col("source")}).count() == 0
 
 

@@ -78,10 +78,12 @@ def mix_sources(
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    epoch_column: str = "epoch",
 ) -> DataFrame:
-    """The documents that meet the target weights, with all their columns and `epoch`.
+    """The documents that meet the target weights, with all their columns and their epoch.
 
-    A document taken in several epochs is returned once for each. `levels`
+    A document taken in several epochs is returned once for each. The epoch
+    takes the place of a column of its name. `levels`
     names the tree's levels from the top, with the column that gives each;
     null is a name like any other. Where the cut falls follows from a hash of
     the id, so that only small columns are shuffled, never texts. Documents
@@ -109,7 +111,7 @@ def mix_sources(
     )
     inside = F.when(F.col("before") < F.col("rest"), F.col("rank"))
     cuts = ranked.groupBy(*names, "full").agg(F.max(inside).alias("cut"))
-    side, _ = broadcast_if_small(checkpointed(cuts.select(*(F.col(c).alias(f"b_{c}") for c in names), "full", "cut"), "mix-cuts"))
-    last = F.coalesce(order(F.col(id_column), F.col("full")) <= F.col("cut"), F.lit(False)).cast("int")
-    taken = tagged.join(side, same).withColumn("epoch_count", F.col("full") + last).where("epoch_count > 0")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "epoch_count")).alias("epoch"))
+    side, _ = broadcast_if_small(checkpointed(cuts.select(*(F.col(c).alias(f"b_{c}") for c in names), F.col("full").alias("b_full"), F.col("cut").alias("b_cut")), "mix-cuts"))
+    last = F.coalesce(order(F.col(id_column), F.col("b_full")) <= F.col("b_cut"), F.lit(False)).cast("int")
+    taken = tagged.join(side, same).withColumn("b_epochs", F.col("b_full") + last).where("b_epochs > 0")
+    return taken.select(*(c for c in docs.columns if c != epoch_column), F.explode(F.sequence(F.lit(1), "b_epochs")).alias(epoch_column))

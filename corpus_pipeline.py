@@ -58,7 +58,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Balances text kinds, languages and sources; small ones repeat, large ones shrink."""
     levels = {"kind": text_kind(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
-    return mix_sources(docs, levels).select(*docs.columns)
+    return mix_sources(docs, levels, epoch_column="mix_epoch").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,11 +76,11 @@ class Index:
         block = self.places // BLOCK
         opens = np.append(True, block[1:] != block[:-1])[: len(block)]
         opens[self.starts[:-1]] = True
-        self.runs = np.flatnonzero(opens)
+        self.runs = np.flatnonzero(opens).astype(np.int32)
         self.run_blocks = block[self.runs]
         self.run_most = np.maximum.reduceat(self.weights, self.runs) if len(self.runs) else self.weights
         self.word_runs = np.searchsorted(self.runs, self.starts)
-        self.runs = np.append(self.runs, len(block))
+        self.runs = np.append(self.runs, np.int32(len(block)))
         # Frequent words as rows over all examples, blocks filled up with zeros.
         frequent = np.argsort(-np.diff(self.starts), kind="stable")[:FREQUENT]
         self.slot = np.full(len(self.words), -1)
@@ -139,10 +138,16 @@ class Index:
                 yield min(max(float(score), 0.0), 1.0), [dict(zip(("example", "cosine", "toxic"), x)) for x in found]
 
 
-@lru_cache(maxsize=1)
+_loaded: dict[str, Index] = {}
+
+
 def _index(path: str) -> Index:
-    """The index that all tasks of a worker process share."""
-    return Index(path)
+    """The index that all tasks of a worker process share. An older one goes before it is read."""
+    if path not in _loaded:
+        _loaded.clear()
+        _loaded[path] = Index(path)
+        pa.default_memory_pool().release_unused()
+    return _loaded[path]
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

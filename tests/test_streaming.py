@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import same_bag, spark_rows
@@ -11,6 +12,7 @@ from visitlens.operators.dedup import dedup_lines
 from visitlens.operators.fields import clean_log
 from visitlens.operators.geo import lookup_segments
 from visitlens.operators.reports import label_city, minute_city
+from visitlens.operators.sketches import rolling_visitors
 from visitlens.operators.visits import visits_with_source
 from visitlens.plans import streams
 from visitlens.sinks.versioned import VersionedTable
@@ -138,3 +140,24 @@ def test_sessions_close_behind_the_watermark(spark, tmp_path):
 def test_second_call_resumes(spark, small_dir):
     first = spark_rows(streams.incremental_visits(spark, small_dir))
     assert same_bag(spark_rows(streams.incremental_visits(spark, small_dir)), first)
+
+
+def test_lesson_starts_and_rolling_visitors_survive_a_stop(spark, small_dir, landing, tmp_path):
+    log, _, parts = landing
+    lessons = lesson_catalog(read_table(spark, small_dir, "lesson_lines")).rows
+    # Lines arrive in the order in which they were received.
+    arrival = Window.orderBy("received_at", "log_file", "line_no")
+    ordered = log.withColumn("_part", F.ntile(len(parts)).over(arrival)).cache()
+    files = []
+    for p in range(1, len(parts) + 1):
+        files.append(str(tmp_path / f"arrived{p}"))
+        ordered.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(files[-1])
+    out, store = str(tmp_path / "starts"), VersionedTable(spark, str(tmp_path / "visitors"))
+
+    def run(stream):
+        jobs.stream_lesson_starts(stream, lessons, out, str(tmp_path / "starts_ck"))
+        jobs.stream_daily_visitors(stream, store, str(tmp_path / "visitors_ck"))
+
+    _run_in_two_goes(spark, files, tmp_path, run)
+    assert same_bag(spark_rows(jobs.read_lesson_starts(spark, out)), spark_rows(streams.streaming_lesson_starts(spark, small_dir)))
+    assert same_bag(spark_rows(rolling_visitors(store.read())), spark_rows(streams.rolling_visitors(spark, small_dir)))

@@ -43,23 +43,32 @@ def course_sets(visits: DataFrame, menu: DataFrame, site: Site = SITE) -> DataFr
     return per_visitor.groupBy("courses").agg(F.count(F.lit(1)).alias("visitors"))
 
 
-def related_courses(sets: DataFrame, n: int = 10) -> DataFrame:
-    """For each course the n others with the most similar visitors.
+def course_sizes(sets: DataFrame) -> DataFrame:
+    """Distinct visitors of each course."""
+    return sets.select(F.explode("courses").alias("course"), "visitors").groupBy("course").agg(F.sum("visitors").alias("size"))
+
 
-    `score` is the Jaccard of both sets of visitors. A gateway that visits
-    every course makes all pairs of them: its set is cut into chunks, dealt
-    over the cluster, each of which pairs its courses with all later ones.
+def shared_visitors(sets: DataFrame) -> DataFrame:
+    """For every two courses with common visitors, in both directions, how many they share.
+
+    A gateway that visits every course makes all pairs of them: its set is cut
+    into chunks, dealt over the cluster, each of which pairs its courses with
+    all later ones.
     """
-    sizes = sets.select(F.explode("courses").alias("course"), "visitors").groupBy("course").agg(F.sum("visitors").alias("size"))
     many = sets.where(F.size("courses") > 1)
     chunks = many.select("*", F.explode(F.sequence(F.lit(0), F.size("courses") - 1, F.lit(PAIR_CHUNK))).alias("start")).repartition(F.hash("courses", "start"))
     firsts = chunks.select("courses", "visitors", "start", F.posexplode(F.slice("courses", F.col("start") + 1, PAIR_CHUNK)).alias("i", "a"))
     later = F.slice("courses", F.col("start") + F.col("i") + 2, F.size("courses"))
     pairs = firsts.select("a", "visitors", F.explode(later).alias("b")).groupBy("a", "b").agg(F.sum("visitors").alias("shared"))
     both = F.explode(F.array(F.struct(F.col("a").alias("course_url"), F.col("b").alias("related_url")), F.struct(F.col("b").alias("course_url"), F.col("a").alias("related_url"))))
-    directed = pairs.select("shared", both.alias("p")).select("p.*", "shared")
+    return pairs.select("shared", both.alias("p")).select("p.*", "shared")
+
+
+def related_courses(sets: DataFrame, n: int = 10) -> DataFrame:
+    """For each course the n others with the most similar visitors, by the Jaccard of both sets."""
+    sizes = course_sizes(sets)
     size_of = lambda url, name: sizes.select(F.col("course").alias(url), F.col("size").alias(name))
-    scored = directed.join(size_of("course_url", "own"), "course_url").join(size_of("related_url", "other"), "related_url").withColumn(
+    scored = shared_visitors(sets).join(size_of("course_url", "own"), "course_url").join(size_of("related_url", "other"), "related_url").withColumn(
         "score", F.col("shared") / (F.col("own") + F.col("other") - F.col("shared"))
     )
     ranked = top_n_within(scored, "course_url", [F.col("score").desc(), F.col("related_url").asc()], n)
@@ -121,3 +130,43 @@ def course_completion(visits: DataFrame, courses: DataFrame, lessons: DataFrame,
     number = lambda name: F.coalesce(name, F.lit(0)).alias(name)
     share = F.col("seen") / F.col("learners") / F.col("lessons")
     return sizes.join(sums, "course_url", "left").select("course_url", "lessons", number("learners"), number("finished"), share.alias("avg_share"))
+
+
+def course_suggestions(visits: DataFrame, menu: DataFrame, site: Site = SITE, n: int = 10, neighbours: int = 50) -> DataFrame:
+    """For each visitor the n unvisited courses that visitors of the same courses chose most.
+
+    A course's rank adds up, over the visitor's own courses, the share of
+    their visitors who also took it, from each course's `neighbours` most
+    shared ones; courses that this doesn't reach follow by their visitors.
+    Suggestions depend on the set of visited courses alone, so they are made
+    once for each set that occurs.
+    """
+    seen = visits.where(F.col("source_type").isin(*site.lesson_types)).select("ip", "url").distinct()
+    side, _ = broadcast_if_small(menu.select("course_url", F.col("lesson_url").alias("url")).distinct())
+    visitors = checkpointed(seen.join(side, "url").groupBy("ip").agg(F.array_sort(F.collect_set("course_url")).alias("courses")), "visitor_courses")
+    sets = checkpointed(visitors.groupBy("courses").agg(F.count(F.lit(1)).alias("visitors")), "course_sets")
+    pairs = checkpointed(shared_visitors(sets), "shared_visitors")
+    sizes = checkpointed(course_sizes(sets), "course_sizes")
+    chosen = pairs.join(sizes.withColumnRenamed("course", "course_url"), "course_url").withColumn("chance", F.col("shared") / F.col("size"))
+    close = top_n_within(chosen, "course_url", [F.col("chance").desc(), F.col("related_url").asc()], neighbours)
+    close, _ = broadcast_if_small(checkpointed(close.select(F.col("course_url").alias("own"), F.col("related_url").alias("course_url"), "chance"), "close_courses"))
+    likely = (
+        sets.select("courses", F.explode("courses").alias("own"))
+        .join(close, "own")
+        .where(~F.array_contains("courses", F.col("course_url")))
+        .groupBy("courses", "course_url")
+        .agg(F.sum("chance").alias("chance"))
+    )
+    best = likely.groupBy("courses").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("chance")).alias("low"), "course_url"))), 1, n).alias("best"))
+    known = sets.select("courses").join(best, "courses", "left").select("courses", F.coalesce(F.col("best.course_url"), F.array().cast("array<string>")).alias("best"))
+    known = checkpointed(known, "likely_courses")
+    # One row per course of the catalog.
+    popular = sizes.select(F.col("course").alias("course_url"), F.row_number().over(Window.orderBy(F.col("size").desc(), "course")).alias("place"))
+    # So many of the most visited courses always hold n that are new to the visitor.
+    places = F.sequence(F.lit(1), F.size("courses") + F.size("best") + n)
+    others = known.where(F.size("best") < n).select("courses", "best", F.explode(places).alias("place")).join(popular, "place")
+    rest = others.where(~F.array_contains(F.concat("courses", "best"), F.col("course_url"))).groupBy("courses").agg(F.array_sort(F.collect_list(F.struct("place", "course_url"))).alias("rest"))
+    more = F.coalesce(F.col("rest.course_url"), F.array().cast("array<string>"))
+    full = known.join(rest, "courses", "left").select("courses", F.slice(F.concat("best", more), 1, n).alias("suggested"))
+    dealt = visitors.join(full, "courses").select("ip", F.posexplode("suggested").alias("place", "course_url"))
+    return dealt.select("ip", (F.col("place") + 1).cast("long").alias("rank"), "course_url")

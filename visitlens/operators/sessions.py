@@ -39,9 +39,9 @@ def _per_url_second(rows: DataFrame) -> DataFrame:
 def _per_second(per_url: DataFrame, gap: int) -> DataFrame:
     """One row per active (ip, second): its session's start and the URL moved from.
 
-    `starts` marks the first second of a session; `prev_last_url` is the
-    last URL of the previous active second of the address, whether in the
-    same minute or in the previous active minute.
+    `starts` marks the first second of a session; `prev_secs` and
+    `prev_last_url` are the previous active second of the address and its last
+    URL, whether in the same minute or in the previous active minute.
     """
     if gap < 60:
         raise ValueError("session gap must be at least one minute")
@@ -59,12 +59,13 @@ def _per_second(per_url: DataFrame, gap: int) -> DataFrame:
     running = by_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     minutes = (
         minutes.withColumn("opens", opens)
+        .withColumn("prev_minute_secs", prev_sec)
         .withColumn("prev_minute_url", F.lag("minute_last_url").over(by_minute))
         .withColumn("start_secs", F.max(F.when(F.col("opens"), F.col("first_sec"))).over(running))
-        .select("ip", "minute", "first_sec", "opens", "prev_minute_url", "start_secs")
+        .select("ip", "minute", "first_sec", "opens", "prev_minute_secs", "prev_minute_url", "start_secs")
     )
     in_minute = Window.partitionBy("ip", "minute").orderBy("secs")
-    seconds = seconds.withColumn("prev_second_url", F.lag("last_url").over(in_minute))
+    seconds = seconds.withColumn("prev_second_url", F.lag("last_url").over(in_minute)).withColumn("prev_second", F.lag("secs").over(in_minute))
     joined = seconds.join(minutes, ["ip", "minute"])
     first_of_minute = F.col("secs") == F.col("first_sec")
     return joined.select(
@@ -73,10 +74,17 @@ def _per_second(per_url: DataFrame, gap: int) -> DataFrame:
         "first_url",
         "start_secs",
         (first_of_minute & F.col("opens")).alias("starts"),
+        F.when(first_of_minute, F.col("prev_minute_secs")).otherwise(F.col("prev_second")).alias("prev_secs"),
         F.when(first_of_minute, F.col("prev_minute_url")).otherwise(F.col("prev_second_url")).alias("prev_last_url"),
     )
 
 
+def session_seconds(visits: DataFrame, site: Site = SITE, gap: int = SESSION_GAP_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """Visits per (ip, secs, url), and each active second with its session and the second before."""
+    per_url = checkpointed(_per_url_second(session_rows(visits, site)), "session_seconds")
+    return per_url, checkpointed(_per_second(per_url, gap).select("ip", "secs", "start_secs", "starts", "prev_secs"), "active_seconds")
+
+
 def visitor_sessions(visits: DataFrame, site: Site = SITE, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per session: first and last time, visits and distinct URLs."""
     per_url = checkpointed(_per_url_second(session_rows(visits, site)), "session_seconds")

@@ -61,3 +61,23 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.005) -> DataFrame
     ).persist()
     total = counted.agg(F.sum("times_estimate")).first()[0] or 0
     return counted.filter(F.col(column).isNotNull() & (F.col("times_estimate") >= F.lit(share * total)))
+
+
+# Sketches of 2^14 registers are off by less than 1% as a rule.
+VISITOR_SKETCH_BITS = 14
+
+
+def add_daily_visitors(stored: DataFrame | None, visits: DataFrame) -> DataFrame:
+    """Sketches of each day's visitors (day, sketch), with new visits (day, ip) added to the stored ones."""
+    new = visits.groupBy("day").agg(F.hll_sketch_agg("ip", VISITOR_SKETCH_BITS).alias("sketch"))
+    both = new if stored is None else stored.unionByName(new)
+    return both.groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def rolling_visitors(daily: DataFrame, periods: tuple[int, ...] = (7, 28)) -> DataFrame:
+    """For each stored day, about how many distinct visitors came in each period that ends with it."""
+    reach = F.sequence(F.lit(0), F.lit(max(periods) - 1))
+    spread = daily.select("sketch", F.explode(reach).alias("later"), "day").select("sketch", "later", F.date_add("day", F.col("later")).alias("day"))
+    ended = spread.join(daily.select("day"), "day")
+    count = lambda n: F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("later") < n, F.col("sketch")))).alias(f"visitors_{n}")
+    return ended.groupBy("day").agg(*(count(n) for n in periods))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from visitlens.functions.timefmt import day_text
 from visitlens.operators import audiences as ops
 from visitlens.operators import history
 from visitlens.operators.catalog import course_catalog
@@ -48,3 +50,15 @@ def label_visits_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Daily lesson visits under the label that each course had at the time."""
     run = Analysis.from_folder(spark, folder)
     return history.label_visits_as_of(run.visits(), run.lessons.rows, _course_history(run), run.site)
+
+
+def course_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten new courses for each visitor, learned from all days but the last.
+
+    The last day stays out, so that what visitors did on it can test the suggestions.
+    """
+    run = Analysis.from_folder(spark, folder)
+    timed = checkpointed(ops.readable_times(run.visits(), run.site).select("ip", "url", "source_type", "time"), "timed_visits")
+    lessons = timed.join(run.menu.select(F.col("lesson_url").alias("url")).distinct(), "url", "left_semi").where(F.col("source_type").isin(*run.site.lesson_types))
+    last = lessons.agg(F.max(day_text("time"))).first()[0]
+    return ops.course_suggestions(timed.where(day_text("time") < F.lit(last)), run.menu, run.site)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions.timefmt import day_text
-from visitlens.operators import audit, sessions, sketches
+from visitlens.operators import alarms, audit, session_use, sessions, sketches
 from visitlens.operators.pagerank import page_rank as rank_pages
 from visitlens.plans.context import Analysis
 from visitlens.session import checkpointed
@@ -26,6 +26,30 @@ def session_summary_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_summary_by_day(sessions.visitor_sessions(run.visits(), run.site))
 
 
+def concurrent_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors on the site in each minute, by their sessions."""
+    run = Analysis.from_folder(spark, folder)
+    return session_use.concurrent_visitors(sessions.visitor_sessions(run.visits(), run.site))
+
+
+def video_watch_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video, how long visitors stayed before their next page, and how many to its end."""
+    run = Analysis.from_folder(spark, folder)
+    return session_use.video_watch_time(run.visits(), run.lessons.rows, run.site)
+
+
+def frequent_course_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders in which visitors often move from course to course within a session."""
+    run = Analysis.from_folder(spark, folder)
+    return session_use.frequent_course_paths(session_use.course_sequences(run.visits(), run.lessons.rows, run.site))
+
+
+def visit_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each minute's visits against the same minute on earlier days, with alarms."""
+    run = Analysis.from_folder(spark, folder)
+    return alarms.visit_anomalies(run.visits(), run.site)
+
+
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
     run = Analysis.from_folder(spark, folder)
     return sessions.page_transitions(run.visits(), run.site)

@@ -541,3 +541,58 @@ SELECT s.course_url, s.lessons, count(l.ip)::BIGINT AS learners, count(CASE WHEN
        avg(l.seen / s.lessons) AS avg_share
 FROM sizes s LEFT JOIN learners l ON l.course_url = s.course_url GROUP BY 1, 2
 """
+
+CONCURRENT_VISITORS = _BASE + """
+SELECT strftime(m, '%Y-%m-%d %H:%M') AS minute, count(*)::BIGINT AS visitors
+FROM (SELECT unnest(generate_series(date_trunc('minute', session_start::TIMESTAMP), date_trunc('minute', session_end::TIMESTAMP), INTERVAL 1 MINUTE)) AS m FROM sessions)
+GROUP BY m
+"""
+
+VIDEO_WATCH_TIME = _BASE + """,
+lengths AS (
+  SELECT video_url AS url, max(regexp_extract(name, '\\(([0-9]{2}):([0-9]{2})\\)$', 1)::BIGINT * 60 + regexp_extract(name, '\\(([0-9]{2}):([0-9]{2})\\)$', 2)::BIGINT) AS length_seconds
+  FROM lessons WHERE regexp_matches(name, '\\([0-9]{2}:[0-9]{2}\\)$') GROUP BY 1
+),
+moments AS (SELECT DISTINCT ip, sid, secs FROM session_numbered),
+ends AS (SELECT ip, sid, secs, lead(secs) OVER (PARTITION BY ip, sid ORDER BY secs) - secs AS gap FROM moments),
+watched AS (SELECT DISTINCT ip, sid, secs, url FROM session_numbered WHERE url LIKE '/video/%')
+SELECT w.url, l.length_seconds, count(*)::BIGINT AS visits, count(gap)::BIGINT AS measured,
+       coalesce(sum(CASE WHEN gap IS NOT NULL THEN least(gap, length_seconds) END), 0)::BIGINT AS watched_seconds,
+       count(CASE WHEN gap >= length_seconds THEN 1 END)::BIGINT AS finished
+FROM watched w JOIN lengths l ON l.url = w.url JOIN ends e ON e.ip = w.ip AND e.sid = w.sid AND e.secs = w.secs
+GROUP BY 1, 2
+"""
+
+VISIT_ANOMALIES = _TIMED_VISITS + """,
+counts AS (SELECT substr(time, 1, 10)::DATE AS day, minute, count(*)::BIGINT AS visits FROM timed_visits GROUP BY 1, 2),
+days AS (SELECT day, max(minute) AS latest, row_number() OVER (ORDER BY day) AS n, count(*) OVER () AS days FROM counts GROUP BY day),
+grid AS (
+  SELECT d.day, d.n, m.minute, coalesce(c.visits, 0)::BIGINT AS visits
+  FROM days d JOIN (SELECT unnest(range(1440))::BIGINT AS minute) m ON d.n < d.days OR m.minute <= d.latest
+  LEFT JOIN counts c ON c.day = d.day AND c.minute = m.minute
+),
+past AS (
+  SELECT g.day, g.minute, g.visits, list(p.visits) AS past
+  FROM grid g JOIN grid p ON p.minute = g.minute AND p.n BETWEEN g.n - 7 AND g.n - 1
+  GROUP BY 1, 2, 3 HAVING count(*) >= 3
+),
+usual AS (SELECT *, list_median(past)::DOUBLE AS expected FROM past),
+spread AS (SELECT *, list_median(list_transform(past, lambda x: abs(x - expected)))::DOUBLE AS spread FROM usual)
+SELECT day, minute, visits, expected, spread,
+       CASE WHEN visits - expected > 4 * greatest(spread, sqrt(expected), 1) THEN 'peak'
+            WHEN expected - visits > 4 * greatest(spread, sqrt(expected), 1) THEN 'outage' END AS alarm
+FROM spread
+"""
+
+STREAMING_LESSON_STARTS = _BASE + """,
+seen AS (
+  SELECT DISTINCT ip, path AS url, source_type, local_time AS time, epoch_ms // 1000 AS secs FROM typed
+  WHERE ok AND traffic_value IS NOT NULL AND epoch_ms <> 0
+    AND epoch_us(received_at) BETWEEN epoch_ms * 1000 AND epoch_ms * 1000 + 86400000000
+)
+SELECT p.ip, p.url AS course_url, p.time AS opened_at, arg_min(s.url, (s.secs, s.url)) AS lesson_url, (min(s.secs) - p.secs)::BIGINT AS wait_seconds
+FROM seen p
+JOIN (SELECT DISTINCT url, video_url FROM lessons) l ON l.url = p.url
+JOIN seen s ON s.ip = p.ip AND s.url = l.video_url AND s.source_type IN ('video', 'code') AND s.secs BETWEEN p.secs AND p.secs + 1800
+GROUP BY p.ip, p.url, p.time, p.secs
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitlens.operators.sketches import rolling_visitors as visitors_of_periods
 from visitlens.plans.context import Analysis
 from visitlens.session import lasting_path
 from visitlens.sinks.versioned import VersionedTable
@@ -75,3 +76,19 @@ def streaming_sessions(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _paths(spark, "streaming_sessions", folder)
     jobs.stream_sessions(_stream(spark, folder), run.segments, out, ck, site=run.site)
     return spark.read.parquet(out)
+
+
+def rolling_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct visitors of the last 7 and 28 days, from stored sketches that only new log files change."""
+    out, ck = _paths(spark, "rolling_visitors", folder)
+    store = VersionedTable(spark, out)
+    jobs.stream_daily_visitors(_stream(spark, folder), store, ck)
+    return visitors_of_periods(store.read())
+
+
+def streaming_lesson_starts(spark: SparkSession, folder: str) -> DataFrame:
+    """The first lesson that each visitor starts within half an hour of opening a course page."""
+    run = Analysis.from_folder(spark, folder)
+    out, ck = _paths(spark, "streaming_lesson_starts", folder)
+    jobs.stream_lesson_starts(_stream(spark, folder), run.lessons.rows, out, ck, site=run.site)
+    return jobs.read_lesson_starts(spark, out, run.site)

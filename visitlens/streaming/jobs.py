@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions.text import is_long_text
-from visitlens.functions.timefmt import log_epoch_millis
+from visitlens.functions.timefmt import day_text, local_time_text, log_epoch_millis
 from visitlens.functions.urls import resource_parts, site_path
+from visitlens.operators.audiences import course_lessons
 from visitlens.operators.enrich import enriched_visits, lesson_visits
 from visitlens.operators.fields import clean_log, content_visits, tokenized
 from visitlens.operators.geo import attach_city
+from visitlens.operators.sketches import add_daily_visitors
 from visitlens.operators.visits import visits_with_source
 from visitlens.settings import SITE, Site
 from visitlens.sinks.files import read_tab_separated, tab_separated_lines
@@ -124,13 +126,18 @@ def stream_label_city(
     return _run(_report_writer(report, store, checkpoint))
 
 
-def _event_time(stream: DataFrame, segments: DataFrame, site: Site) -> DataFrame:
-    """Well-formed visits with a readable time, as `event_time`, and their city."""
+def _timed_visits(stream: DataFrame, site: Site) -> DataFrame:
+    """Well-formed visits with a readable time, as `event_time`."""
     fields = content_visits(tokenized(stream, site).filter(~F.col("short")), site)
     _, _, has_id = resource_parts(site_path("url", site.domain))
     valid = fields.filter(has_id & is_long_text("traffic"))
     timed = valid.withColumn("epoch_ms", log_epoch_millis("time")).filter(F.col("epoch_ms") != 0)
-    return attach_city(timed.withColumn("event_time", F.timestamp_millis("epoch_ms")), segments)
+    return timed.withColumn("event_time", F.timestamp_millis("epoch_ms"))
+
+
+def _event_time(stream: DataFrame, segments: DataFrame, site: Site) -> DataFrame:
+    """Timed visits with their city."""
+    return attach_city(_timed_visits(stream, site), segments)
 
 
 def stream_windowed_visits(
@@ -199,3 +206,59 @@ def stream_sessions(
         .outputMode("append")
     )
     return _run(writer)
+
+
+def stream_daily_visitors(stream: DataFrame, store: VersionedTable, checkpoint: str, site: Site = SITE):
+    """Adds the visitors of new log lines to the stored sketches of their days.
+
+    Adding a visitor twice changes nothing, so a batch that is run again after
+    a failure does no harm.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        local = _timed_visits(batch, site).select("ip", day_text(local_time_text("epoch_ms", site.zone)).cast("date").alias("day"))
+        store.commit({"data": add_daily_visitors(store.read(), local)})
+
+    return _run(stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
+
+
+def stream_lesson_starts(
+    stream: DataFrame, lessons: DataFrame, out: str, checkpoint: str, within: str = "30 minutes", lateness: str = "24 hours", site: Site = SITE
+):
+    """Matches each opened course page with the lessons that its visitor starts soon after.
+
+    Lines must arrive in order of `received_at`; those received before their
+    time or more than `lateness` after it are ignored, so the watermark never
+    drops a line that counts. Both sides keep one row per second in state.
+    Each batch appends its earliest lesson of every page visit;
+    `read_lesson_starts` takes the earliest of all.
+    """
+    use_rocksdb_state(stream.sparkSession)
+    timed = _timed_visits(stream, site).where(F.expr(f"received_at BETWEEN event_time AND event_time + INTERVAL {lateness}"))
+    kind, _, _ = resource_parts(site_path("url", site.domain))
+    seen = timed.select("ip", site_path("url", site.domain).alias("url"), kind.alias("kind"), "event_time")
+    pairs = course_lessons(lessons)
+    pages = seen.join(F.broadcast(pairs.select(F.col("course_url").alias("url")).distinct()), "url")
+    opened = pages.select("ip", F.col("url").alias("course_url"), F.col("event_time").alias("opened_at"))
+    taken = seen.where(F.col("kind").isin(*site.lesson_types)).join(F.broadcast(pairs), "url")
+    started = taken.select(F.col("ip").alias("l_ip"), F.col("course_url").alias("l_course"), F.col("url").alias("lesson_url"), F.col("event_time").alias("started_at"))
+    opened, started = (side.withWatermark(time, lateness).dropDuplicates() for side, time in ((opened, "opened_at"), (started, "started_at")))
+    soon = F.expr(f"ip = l_ip AND course_url = l_course AND started_at BETWEEN opened_at AND opened_at + INTERVAL {within}")
+    matched = opened.join(started, soon).select("ip", "course_url", "opened_at", "started_at", "lesson_url")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        _earliest(batch).write.mode("append").parquet(out)
+
+    return _run(matched.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))
+
+
+def _earliest(starts: DataFrame) -> DataFrame:
+    first = F.min(F.struct("started_at", "lesson_url")).alias("first")
+    return starts.groupBy("ip", "course_url", "opened_at").agg(first).select("ip", "course_url", "opened_at", "first.*")
+
+
+def read_lesson_starts(spark: SparkSession, out: str, site: Site = SITE) -> DataFrame:
+    """The first lesson of each page visit and the seconds until it, in local time."""
+    wait = F.unix_seconds("started_at") - F.unix_seconds("opened_at")
+    opened = local_time_text(F.unix_millis("opened_at"), site.zone)
+    return _earliest(spark.read.parquet(out)).select("ip", "course_url", opened.alias("opened_at"), "lesson_url", wait.alias("wait_seconds"))

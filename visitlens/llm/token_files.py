@@ -31,6 +31,8 @@ from visitlens.session import checkpointed, work_path
 MAGIC = b"TOKBITS1"
 HEAD, TAIL = struct.Struct("<8sII"), struct.Struct("<QQ")
 BLOCK = 1 << 16
+# White space to str.split, yet not to tokenizers: texts with these are encoded whole.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 # Words whose ids a task keeps at once.
 KEPT_WORDS = 500_000
 MARK_AFTER_MARK = re.compile(r"[,.](?:(?<=[^\w\s][,.])|(?<=_[,.]))")
@@ -158,13 +160,14 @@ class TextEncoder:
         self.plain = self.plain and self._whole("Word,") == self._whole("word") + self._whole(",")
 
     def __call__(self, text: str) -> np.ndarray:
+        if any(c in text for c in SEPARATORS):
+            return np.frombuffer(self._whole(text), "<u4")
         if self.plain and (text.isascii() or (unicodedata.is_normalized("NFC", text) and "\u03a3" not in text and "\u0130" not in text)):
             folded = text.lower()
             text = text if any(token in folded for token in self.added) else folded
             if not MARK_AFTER_MARK.search(text):
                 text = text.replace(",", " ,").replace(".", " .")
-        # Some characters are white space to str.split, yet not to tokenizers.
-        parts = re.split(r"[^\S\x1c-\x1f]+", text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+        parts = text.split()
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4")

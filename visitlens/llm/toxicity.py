@@ -6,7 +6,7 @@ toxic examples from clean ones. Its nearest examples by cosine vote, each with
 the weight of its cosine.
 
 The examples lie in an inverted index that Spark writes to the shared folder
-and every worker process reads from there. Examples with the same strongest
+and every task reads from there. Examples with the same strongest
 word lie side by side in blocks. The greatest weight that a word has in a
 block bounds what it can add there, so that rare words are looked up only in
 blocks that can still hold one of the nearest examples. The few most frequent
@@ -138,18 +138,6 @@ class Index:
                 yield min(max(float(score), 0.0), 1.0), [dict(zip(("example", "cosine", "toxic"), x)) for x in found]
 
 
-_loaded: dict[str, Index] = {}
-
-
-def _index(path: str) -> Index:
-    """The index that all tasks of a worker process share. An older one goes before it is read."""
-    if path not in _loaded:
-        _loaded.clear()
-        _loaded[path] = Index(path)
-        pa.default_memory_pool().release_unused()
-    return _loaded[path]
-
-
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct word hashes of each text and their counts, instead of the text."""
     for batch in batches:
@@ -185,9 +173,11 @@ def toxicity_scores(
     share = (labelled_as[1] + 0.5) / (sum(labelled_as) + 1)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("example", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
+        kind, index = pa.list_(pa.struct([("example", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())])), None
         for batch in batches:
-            found = [x for _, h, cuts in word_hashes(batch.column("text"), ALPHANUMERIC) for x in _index(path).scores([h[a:b] for a, b in zip(cuts, cuts[1:])], settings, share)]
+            # Read anew for each task, so that the worker's next job has its memory.
+            index = index or Index(path)
+            found = [x for _, h, cuts in word_hashes(batch.column("text"), ALPHANUMERIC) for x in index.scores([h[a:b] for a, b in zip(cuts, cuts[1:])], settings, share)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], kind)], [id_column, "score", "evidence"])
 
     return texts.mapInArrow(vote, f"{id_column} {key}, score double, evidence {EVIDENCE}")

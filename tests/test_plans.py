@@ -30,13 +30,13 @@ def test_catalog_reports_aggregate_before_the_join(spark, small_dir):
 def test_lookup_without_broadcast_gives_the_same_visits(spark, small_dir):
     run = Analysis.from_folder(spark, small_dir)
     broadcast = sorted(tuple(r) for r in run.visits().collect())
-    spark.conf.set("visitlens.broadcast.maxRows", "0")
+    spark.conf.set("visitlens.broadcast.maxBytes", "0")
     try:
         fallback_run = Analysis.from_folder(spark, small_dir)
         plan = _plan(reports.minute_city(fallback_run.visits()))
         shuffled = sorted(tuple(r) for r in fallback_run.visits().collect())
     finally:
-        spark.conf.unset("visitlens.broadcast.maxRows")
+        spark.conf.unset("visitlens.broadcast.maxBytes")
     assert "NestedLoopJoin" not in plan
     assert shuffled == broadcast
 

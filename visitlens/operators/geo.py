@@ -143,7 +143,7 @@ def attach_city(
     """Adds the city of each row's address; invalid or unplaced gives `unknown`.
 
     Segments are disjoint, so each row matches at most one. The segment table
-    is broadcast after a row-count check; a larger one falls back to a
+    is broadcast after a check of its size; a larger one falls back to a
     shuffle join on the bucket.
     """
     side, _ = broadcast_if_small(segments)

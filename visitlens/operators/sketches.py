@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.operators.reports import lesson_url_counts
-from visitlens.session import broadcast_if_small
+from visitlens.session import broadcast_if_small, checkpointed
 from visitlens.settings import SITE, Site
 
 # Relative standard deviation of the distinct-count sketch: 1%, i.e. about
 # 16 KiB of registers per group, keeping errors far inside 5%.
 DISTINCT_RSD = 0.01
+# Stored and merged sketches of 2^14 registers are off by less than 1% as a rule.
+VISITOR_SKETCH_BITS = 14
 # Quantile sketch accuracy: rank error at most 1/10000 of the rows.
 QUANTILE_ACCURACY = 10_000
 
@@ -28,11 +29,13 @@ def approx_visitors_per_day(dated_visits: DataFrame) -> DataFrame:
 
 
 def approx_visitors_per_label(visits: DataFrame, menu: DataFrame, site: Site = SITE) -> DataFrame:
-    """Distinct addresses per label, from per-(URL, address) counts joined to the menu."""
-    pairs = lesson_url_counts(visits, ["ip"], site).select("url", "ip")
+    """Distinct addresses per label: one sketch for each lesson URL, merged by the menu's labels."""
+    visitor = F.when(F.col("ip").isNotNull(), F.xxhash64("ip"))
+    lessons = visits.filter(F.col("source_type").isin(*site.lesson_types))
+    seen = lessons.groupBy("url").agg(F.hll_sketch_agg(visitor, VISITOR_SKETCH_BITS).alias("sketch"))
     side, _ = broadcast_if_small(menu)
-    joined = pairs.join(side.select(F.col("lesson_url").alias("url"), "label"), "url")
-    return approx_visitors(joined, "label")
+    joined = seen.join(side.select(F.col("lesson_url").alias("url"), "label"), "url")
+    return joined.groupBy("label").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors_estimate"))
 
 
 def traffic_quantiles(dated_visits: DataFrame) -> DataFrame:
@@ -56,17 +59,14 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.005) -> DataFrame
     """
     support = share * 0.8
     candidates = df.stat.freqItems([column], support).first()[0] or []
-    counted = df.groupBy(F.when(F.col(column).isin(*candidates), F.col(column)).alias(column)).agg(
+    counts = df.groupBy(F.when(F.col(column).isin(*candidates), F.col(column)).alias(column)).agg(
         F.count(F.lit(1)).alias("times_estimate")
-    ).persist()
+    )
+    counted = checkpointed(counts, "frequent_values")
     total = counted.agg(F.sum("times_estimate")).first()[0] or 0
     return counted.filter(F.col(column).isNotNull() & (F.col("times_estimate") >= F.lit(share * total)))
 
 
-# Sketches of 2^14 registers are off by less than 1% as a rule.
-VISITOR_SKETCH_BITS = 14
-
-
 def add_daily_visitors(stored: DataFrame | None, visits: DataFrame) -> DataFrame:
     """Sketches of each day's visitors (day, sketch), with new visits (day, ip) added to the stored ones."""
     new = visits.groupBy("day").agg(F.hll_sketch_agg("ip", VISITOR_SKETCH_BITS).alias("sketch"))

@@ -9,8 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count that a derived lookup table may have to be broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Most bytes that a derived lookup table may hold to be broadcast.
+BROADCAST_BYTES = 64 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -62,19 +62,25 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int | None = None) -> tuple[DataFrame, bool]:
-    """Broadcast a lookup side only after counting it.
+def table_bytes(df: DataFrame) -> int:
+    """About how many bytes the rows take in memory, from their number and the lengths of their texts and lists."""
+    long = [f.name for f in df.schema.fields if f.dataType.typeName() in ("string", "binary", "array", "map", "struct")]
+    texts = [F.coalesce(F.sum(F.octet_length(df[name].cast("string"))), F.lit(0)) for name in long]
+    rows, *lengths = df.agg(F.count(F.lit(1)), *texts).first()
+    return rows * (16 + 8 * len(df.columns)) + sum(lengths)
+
+
+def broadcast_if_small(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Broadcast a lookup side only after measuring it.
 
     Returns the side (hinted when it fits) and whether it was hinted; a
     larger side is left to a shuffle join, which adaptive execution can split
-    when keys are skewed. The limit is `row_limit`, else the session option
-    `visitlens.broadcast.maxRows`, else BROADCAST_ROW_LIMIT. Callers pass a
-    materialised side, so the count does not recompute its plan.
+    when keys are skewed. The limit is the session option
+    `visitlens.broadcast.maxBytes`, else BROADCAST_BYTES. Callers pass a
+    materialised side, so that measuring does not recompute its plan.
     """
-    if row_limit is None:
-        row_limit = int(df.sparkSession.conf.get("visitlens.broadcast.maxRows", None) or BROADCAST_ROW_LIMIT)
-    rows = df.count()
-    if rows <= row_limit:
+    limit = int(df.sparkSession.conf.get("visitlens.broadcast.maxBytes", None) or BROADCAST_BYTES)
+    if table_bytes(df) <= limit:
         return F.broadcast(df), True
     return df, False
 

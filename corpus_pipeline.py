@@ -4,6 +4,12 @@ STAGES lists its steps in order. Each takes (spark, docs, folder), where
 `folder` holds the tables that a step needs beside the documents, and works on
 all documents that the step before has kept. `run` writes each step's result
 as a table and hands that to the next step.
+
+Steps know documents by `doc_id`. Rows that repeat an id are kept or dropped
+together, and rows without an id are kept until the token files, which hold
+only documents with one. Texts that are null or empty are neither toxic nor
+copies nor leaked. Extra columns pass through, whatever their names, up to the
+token files. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ from pyspark.sql import functions as F
 from visitlens.llm.decontamination import benchmark_hits
 from visitlens.llm.jaccard import Likeness, duplicate_groups
 from visitlens.llm.mixing import mix_sources
-from visitlens.llm.queries import END_ID, text_kind
+from visitlens.llm.queries import END_ID, MIX_WEIGHTS, text_kind
 from visitlens.llm.token_files import read_token_files, token_folder, write_token_files
 from visitlens.llm.toxicity import toxicity_scores
 from visitlens.session import broadcast_if_small, checkpointed
@@ -56,9 +62,14 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Balances text kinds, languages and sources; small ones repeat, large ones shrink."""
+    """Brings text kinds and languages to their target weights; small ones repeat, large ones shrink.
+
+    A document that is taken in several epochs gets a row for each. Documents
+    without text count no tokens and follow their source's epochs; a source
+    that has only such documents goes.
+    """
     levels = {"kind": text_kind(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
-    return mix_sources(docs, levels, epoch_column="mix_epoch").select(*docs.columns)
+    return mix_sources(docs, levels, MIX_WEIGHTS, epoch_column="mix_epoch").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

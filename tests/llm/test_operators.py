@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import random
+import re
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_benchmark_text
 from visitlens.llm.decontamination import benchmark_hits
 from visitlens.llm.jaccard import Likeness, duplicate_groups
-from visitlens.llm.licenses import license_labels, rule_rows
+from visitlens.llm.licenses import detections, license_labels, rule_rows
 from visitlens.llm.masked_lm import pseudo_likelihood
 from visitlens.llm.mixing import mix_sources
 from visitlens.llm.sharding import assign_shards
@@ -64,8 +65,20 @@ def test_standard_notices_are_recognised_within_longer_texts(spark):
     assert [label for i, label in enumerate(NOTICES) if label not in labels[i]] == []
 
 
-def test_license_rules_are_well_formed():
-    assert all(row[4] in row[5] and row[5].count("@") == 1 for row in rule_rows())
+def wording(pattern: str) -> str:
+    """The wording that a rule's expression spells out, with optional parts and first choices."""
+    text = re.sub(r"\.\{1,\d+\}", "acme", re.sub(r"\.\{0,\d+\}", "", pattern.removesuffix("(?= )").replace("@", "")))
+    text = re.sub(r"\(\?:([^()|]*)[^()]*\)", r"\1", text)
+    return re.sub(r"\[(.)[^]]*\]", r"\1", text).replace("?", "").strip()
+
+
+def test_each_license_rule_finds_its_own_wording(spark):
+    rules = {row[0]: (row[3], wording(row[5])) for row in rule_rows()}
+    assert len(set(rules.values())) == len(rules) >= 200
+    found = {}
+    for r in detections(table(spark, [(i, f"some words. {text}; more") for i, (_, text) in rules.items()])).collect():
+        found.setdefault(r.doc_id, set()).add((r.label, r.first, r.last))
+    assert [rule for i, rule in rules.items() if (rule[0], 2, 2 + len(rule[1].split())) not in found[i]] == []
 
 
 def test_listed_urls_are_blocked_unless_a_rule_decides(spark):
@@ -77,6 +90,21 @@ def test_listed_urls_are_blocked_unless_a_rule_decides(spark):
     assert judge_urls(pages, listed.limit(0)).where("verdict = 'block'").count() == 0
 
 
+def test_the_longest_fitting_url_rule_decides(spark):
+    rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/")]
+    hosts = ["example.com", "WWW.Example.com", "a.www.example.com", "notexample.com", "m.example.com", "net", "a.net", "internet", "x.org", "com"]
+    urls = [f"https://{host}{path}" for host in hosts for path in ("", "/", "/en", "/en/a?b#c", "/EN/", "/es/", "/fr/x", "?/en/", "#/es/")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    listed = spark.createDataFrame([("http://x.org/fr/x",), ("http://a.net/en",)], "url string")
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, listed, rules).collect()}
+    for i, url in enumerate(urls):
+        host, path = re.fullmatch(r"https://([^/?#]*)([^?#]*).*", url).groups()
+        host = host.lower()
+        fits = [(len(h + p), h + p, v) for v, h, p in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        _, rule, verdict = max(fits, default=(0, None, "block" if host + path in ("x.org/fr/x", "a.net/en") else "allow"))
+        assert got[i] == (host, path, rule, verdict), url
+
+
 def test_shards_move_only_into_the_new_one(spark):
     placed = assign_shards(table(spark, [(i, f"t{i}") for i in range(2000)] + [(5, "t5")]), [1.0, 1.0, 2.0], [1.0, 1.0, 2.0, 1.0]).toPandas()
     assert (placed.grown_shard.eq(placed.shard) | placed.grown_shard.eq(3)).all()
@@ -160,6 +188,13 @@ def test_mixing_moves_shares_to_siblings_first(spark):
     assert mix_sources(docs.limit(0), {"source": F.col("source")}).count() == 0
 
 
+def test_target_weights_stand_beside_smoothed_shares(spark):
+    docs = table(spark, [(i, "a b c d") for i in range(1000)]).withColumn("source", F.element_at(F.array(*map(F.lit, "aaaaaabbbc")), (F.col("doc_id") % 10 + 1).cast("int")))
+    taken = mix_sources(docs, {"source": F.col("source")}, {("a",): 0.3, ("none",): 9.0}, epochs=4, smoothing=1.0).groupBy("source").count().collect()
+    # Without weights the sources hold 0.6, 0.3 and 0.1 of the tokens; 0.3 for the first leaves 3 : 3 : 1.
+    assert {r.source: round(r["count"] / 10) for r in taken} == {"a": 43, "b": 43, "c": 14}
+
+
 def test_equal_texts_have_equal_spots(spark):
     docs = spot_signatures(table(spark, [(1, "The cat sat on the mat"), (2, "the CAT sat on the mat!"), (3, None), (4, "| a | b")]), "text", "spots")
     spots = {r.doc_id: r.spots for r in docs.collect()}

@@ -112,6 +112,50 @@ openrail-m = @openrail m
 busl-1.1 = @business source licen[sc]e 1 1
 sspl-1.0 = @server side public licen[sc]e
 elastic-2.0 = @elastic licen[sc]e 2 0
+fsl-1.1 = @functional source licen[sc]e version 1 1
+redis-source-available = @redis source available licen[sc]e
+commons-clause = @commons clause licen[sc]e condition
+polyform-noncommercial = @polyform noncommercial licen[sc]e
+polyform-small-business = @polyform small business licen[sc]e
+parity-7.0 = @parity public licen[sc]e 7 0
+ncsa = @ncsa open source licen[sc]e
+x11 = the name of the x @consortium shall not be used in advertising
+hpnd = this software and its @documentation for any purpose and without fee
+json = the software shall be used for good not @evil
+beerware = you can buy me a @beer in return
+openssl = this product includes software developed by the @openssl project
+ssleay = this product includes @cryptographic software written by eric young
+ijg = based in part on the work of the independent @jpeg group
+php-3.0 = @php licen[sc]e version 3 0
+php-3.01 = @php licen[sc]e version 3 01
+zend-2.0 = @zend engine licen[sc]e version 2 0
+ipl-1.0 = @ibm public licen[sc]e version 1 0
+npl-1.1 = @netscape public licen[sc]e version 1 1
+apsl-2.0 = @apple public source licen[sc]e version 2 0
+rpl-1.5 = @reciprocal public licen[sc]e version 1 5
+cpal-1.0 = common public @attribution licen[sc]e version 1 0
+upl-1.0 = @universal permissive licen[sc]e version 1 0
+mulan-psl-2.0 = @mulan permissive software licen[sc]e version 2
+blueoak-1.0.0 = blue @oak model licen[sc]e 1 0 0
+ecl-2.0 = @educational community licen[sc]e version 2 0
+lppl-1.3c = @latex project public licen[sc]e version 1 3c
+openldap-2.8 = @openldap public licen[sc]e version 2 8
+nasa-1.3 = @nasa open source agreement version 1 3
+cal-1.0 = @cryptographic autonomy licen[sc]e version 1 0
+cern-ohl-p-2.0 = @cern ohl p 2 0
+cern-ohl-s-2.0 = @cern ohl s 2 0
+cern-ohl-w-2.0 = @cern ohl w 2 0
+unicode-dfs = @unicode data files and software
+cdla-permissive-1.0 = @cdla permissive 1 0
+cdla-permissive-2.0 = @cdla permissive 2 0
+cdla-sharing-1.0 = @cdla sharing 1 0
+ogl-uk-3.0 = open @government licen[sc]e v3 0
+etalab-2.0 = @etalab open licen[sc]e 2 0
+dl-de-by-2.0 = @datenlizenz deutschland namensnennung version 2 0
+dl-de-zero-2.0 = @datenlizenz deutschland zero version 2 0
+gemma = @gemma terms of use
+bigscience-rail = @bigscience rail licen[sc]e
+creativeml-openrail-m = @creativeml open rail m
 """
 
 # Names and short tags, without a version or a full sentence.
@@ -178,6 +222,30 @@ openrail = @openrail
 psf = @psf licen[sc]e
 zpl = @zope public licen[sc]e
 cecill = @cecill
+gpl-2.0-only = @gpl 2 0 only
+gpl-2.0-or-later = @gpl 2 0 or later
+gpl-3.0-only = @gpl 3 0 only
+gpl-3.0-or-later = @gpl 3 0 or later
+lgpl-2.1-or-later = @lgpl 2 1 or later
+lgpl-3.0-or-later = @lgpl 3 0 or later
+agpl-3.0-or-later = @agpl 3 0 or later
+classpath-exception = @classpath exception
+bsd-1-clause = @bsd 1 clause
+bsd-3-clause-clear = the clear @bsd licen[sc]e
+beerware = @beerware
+sleepycat = @sleepycat licen[sc]e
+vim = @vim licen[sc]e
+php = @php licen[sc]e
+curl = @curl licen[sc]e
+x11 = @x11 licen[sc]e
+w3c = @w3c software notice and licen[sc]e
+freetype = @freetype licen[sc]e
+libtiff = @libtiff licen[sc]e
+ntp = @ntp licen[sc]e
+tcl = @tcl tk licen[sc]e
+watcom = @watcom public licen[sc]e
+solderpad = @solderpad hardware licen[sc]e
+hippocratic = @hippocratic licen[sc]e
 """
 
 # Words that speak of a licence without saying which.

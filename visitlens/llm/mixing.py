@@ -30,9 +30,12 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tupl
     """Adds `budget`, in tokens, to a table of leaves (the levels and `tokens`).
 
     `weights` maps a path such as ("prose", "en") to its weight among its
-    siblings; nodes that it leaves out weigh their tokens to the power
-    `smoothing`, scaled to their siblings' tokens. The sum of the budgets is
-    `total` (default: all tokens) or what the leaves can supply, if less.
+    siblings. A node that it leaves out weighs as much as its share of its
+    family's tokens, each taken to the power `smoothing`: so weights that add
+    up to 1 are shares where a family is named whole, and comparable to the
+    others' where it is not. Paths without rows do nothing. The sum of the
+    budgets is `total` (default: all tokens) or what the leaves can supply, if
+    less.
     """
     nodes = leaves.withColumn("supply", F.col("tokens") * float(epochs))
     top = nodes.groupBy(F.lit(0).alias("root")).agg(F.sum("tokens").cast("double").alias("all"))
@@ -41,12 +44,13 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tupl
     for depth, level in enumerate(levels, 1):
         path = list(levels[:depth])
         sums = nodes.withColumn("root", F.lit(0)).groupBy("root", *path).agg(F.sum("supply").alias("supply"), F.sum("tokens").alias("tokens"))
-        weight = F.pow(F.greatest("tokens", F.lit(1)).cast("double"), F.lit(smoothing))
+        family = ["root", *path[:-1]]
+        flat = F.pow(F.greatest("tokens", F.lit(1)).cast("double"), F.lit(smoothing))
+        weight = flat / F.sum(flat).over(Window.partitionBy(*family))
         for names, value in weights.items():
             if len(names) == depth:
                 here = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.lit(n)) for c, n in zip(path, names)))
                 weight = F.when(here, F.lit(float(value))).otherwise(weight)
-        family = ["root", *path[:-1]]
         parents = budget.select(*(F.col(c).alias(f"p_{c}") for c in above), "budget")
         same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"p_{c}")) for c in above))
         shared = sums.withColumn("weight", weight).join(parents, same).drop(*(f"p_{c}" for c in above))

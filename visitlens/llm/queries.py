@@ -23,6 +23,17 @@ from visitlens.session import checkpointed
 from visitlens.sources.tables import read_table
 
 SHARDS = 24
+# The mix of a corpus to train on: tables get more room than they have by
+# themselves, English less, and the other languages equal parts. Languages and
+# sources that are not named here keep a smoothed share of their own.
+MIX_WEIGHTS = {
+    ("prose",): 0.94,
+    ("table",): 0.06,
+    ("prose", "en"): 0.55,
+    ("prose", "de"): 0.15,
+    ("prose", "es"): 0.15,
+    ("prose", "fr"): 0.15,
+}
 # The id that ends every document in the token files.
 END_ID = 2
 
@@ -38,10 +49,10 @@ def text_kind(text: Column) -> Column:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of a balanced mix over text kind, language and source."""
+    """The documents of a mix with target weights for text kinds and languages, balanced over sources."""
     docs = read_table(spark, folder, "documents")
     levels = {"kind": text_kind(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
-    return mix_sources(docs, levels).select("doc_id", "lang", "source", "epoch")
+    return mix_sources(docs, levels, MIX_WEIGHTS).select("doc_id", "lang", "source", "epoch")
 
 
 def shards(spark: SparkSession, folder: str) -> DataFrame:

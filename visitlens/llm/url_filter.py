@@ -2,8 +2,8 @@
 
 The list may hold billions of URLs, so pages meet it in two steps: a blocked
 Bloom filter, one small row per block, turns away nearly every page that is
-not listed; an exact hash join on the canonical URL then removes the false
-positives among the rest.
+not listed and decides it at once; only the rest meets the list itself, in an
+exact hash join on the canonical URL that removes the false positives.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitlens.session import checkpointed
+
 # Bits set per URL, all in one 64-bit word of its block.
 BITS_PER_URL = 6
 # URLs for each 64-bit word: about 1 % of unlisted pages pass.
@@ -91,19 +93,18 @@ def judge_urls(
     null or no URL. Repeated pages are each judged; nulls and repeats in the
     list do not count.
     """
-    names = listed.select(canonical_url(F.col(listed_column)).alias("listed")).where("listed IS NOT NULL").distinct()
+    names = checkpointed(listed.select(canonical_url(F.col(listed_column)).alias("listed")).where("listed IS NOT NULL").distinct(), "listed-urls")
     blocks = max(1, names.count() // (URLS_PER_WORD * WORDS_PER_BLOCK))
     seen = pages.select(
         F.col(id_column).alias("id"), url_host(F.col(url_column)).alias("host"), url_path(F.col(url_column)).alias("path"), canonical_url(F.col(url_column)).alias("name")
     ).select("*", _block(F.coalesce("name", F.col("id").cast("string")), F.lit(blocks)).alias("block"), _mask(F.col("name")).alias("mask"))
     possible = F.get("words", _word(F.col("name"))).bitwiseAND(F.col("mask")) == F.col("mask")
-    # Pages that the filter turns away get a key of their own: it matches
-    # nothing and spreads them over all tasks of the exact join.
-    spread = F.concat(F.lit("?"), F.xxhash64("id", "name").cast("string"))
-    probed = seen.join(bloom_blocks(names, blocks), "block", "left").select(
-        "id", "host", "path", F.when(possible, F.col("name")).otherwise(spread).alias("probe")
+    probed = checkpointed(
+        seen.join(bloom_blocks(names, blocks), "block", "left").select("id", "host", "path", F.when(possible, F.col("name")).alias("hit")), "probed-urls"
     )
-    judged = probed.join(names, F.col("probe") == F.col("listed"), "left")
+    hits = probed.where("hit IS NOT NULL").join(names, F.col("hit") == F.col("listed"), "left")
+    turned_away = probed.where("hit IS NULL").withColumn("listed", F.lit(None).cast("string"))
+    judged = hits.unionByName(turned_away)
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     found = F.when(F.col("listed").isNotNull(), "block").otherwise("allow")
     return judged.select(

@@ -5,6 +5,7 @@ All log lines here are made up.
 
 from __future__ import annotations
 
+import glob
 from datetime import datetime, timezone
 
 import pytest
@@ -145,3 +146,12 @@ def test_profiles_may_hold_a_key_twice(spark, tmp_path):
 def test_all_reports_count_cut_lines_as_rejects(spark, spaced):
     rows = {r.report: r.times for r in reports.all_reports(spark, spaced).collect()}
     assert rows == {"minute_city": 2, "label_city": 2, "label_minute": 2}
+
+
+def test_the_cleaned_log_and_its_rejects_come_from_one_pass(spark, spaced, tmp_path):
+    before = set(glob.glob(f"{shared_dir(spark)}/visitlens/clean_access_log/*"))
+    assert cleaning.clean_access_log(spark, spaced).count() == 2
+    (out,) = set(glob.glob(f"{shared_dir(spark)}/visitlens/clean_access_log/*")) - before
+    rejects = spark.read.text(f"{out}/rejected=true").select(F.split("value", "\t").alias("v")).collect()
+    assert sorted((r.v[1], r.v[3]) for r in rejects) == [(str(i), "short_line") for i in range(2, 7)]
+    assert cleaning.clean_access_log(spark, write(tmp_path, [SHORT])).count() == 0

@@ -20,6 +20,10 @@ from visitlens.settings import SITE, Site
 SHORT_LINE = "short_line"
 
 
+CLEANED_COLUMNS = ("time", "url", "traffic", "ip")
+REJECT_COLUMNS = ("log_file", "line_no", "line", "reason")
+
+
 def scan_lines(access_log: DataFrame) -> DataFrame:
     """Raw lines with where each came from, unchanged and unfiltered."""
     return access_log.select("log_file", "line_no", "line")
@@ -104,15 +108,32 @@ def with_cms(df: DataFrame, site: Site = SITE) -> DataFrame:
     return df.select("*", has_prefix.alias("has_prefix"), cms_type.alias("cms_type"), cms_id.alias("cms_id"))
 
 
-def clean_log(access_log: DataFrame, site: Site = SITE) -> Parsed:
-    """The cleaned log: `time, url, traffic, ip` of content visits.
+def clean_outcomes(access_log: DataFrame, site: Site = SITE) -> DataFrame:
+    """The lines that cleaning keeps or rejects, with the fields of both kinds.
 
-    `time` is the line's instant rendered at the site's zone. Short lines
-    come back as rejects.
+    Kept ones have `time`, the line's instant rendered at the site's zone,
+    `url`, `traffic` and `ip`, and a null `reason`. Rejected ones, the short
+    lines, have a reason. Full lines that are no content visits are left out.
     """
-    parsed = log_fields(access_log, site)
-    kept = content_visits(parsed.rows, site)
-    rows = kept.select(
-        local_time_text(log_epoch_millis("time"), site.zone).alias("time"), "url", "traffic", "ip"
+    visit = (F.col("traffic") != F.lit("0")) & is_content_url("url", site.content_markers)
+    return (
+        tokenized(access_log, site)
+        .filter(F.col("short") | visit)
+        .select(
+            "log_file",
+            "line_no",
+            "line",
+            F.when(F.col("short"), SHORT_LINE).alias("reason"),
+            local_time_text(log_epoch_millis("time"), site.zone).alias("time"),
+            "url",
+            "traffic",
+            "ip",
+        )
     )
-    return Parsed(rows, parsed.rejects)
+
+
+def clean_log(access_log: DataFrame, site: Site = SITE) -> Parsed:
+    """The cleaned log: `time, url, traffic, ip` of content visits; short lines are rejects."""
+    outcomes = clean_outcomes(access_log, site)
+    rows = outcomes.filter(F.col("reason").isNull()).select(*CLEANED_COLUMNS)
+    return Parsed(rows, outcomes.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS))

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitlens.operators import fields as ops
 from visitlens.operators.dedup import dedup_lines
-from visitlens.plans.context import Analysis
 from visitlens.session import work_path
-from visitlens.sinks.files import read_tab_separated, write_tab_separated, write_table
+from visitlens.sinks.files import read_tab_separated, write_table, write_with_rejects
 from visitlens.sources.tables import ACCESS_LOG, read_table
 
 
@@ -80,14 +79,13 @@ def url_cms(spark: SparkSession, folder: str) -> DataFrame:
 def clean_access_log(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the cleaned log as tab-separated text and returns its rows.
 
-    Short lines are written beside it as rejects with their reason.
+    Short lines are written beside it as rejects with their reason, in the
+    same pass over the log.
     """
-    run = Analysis.from_folder(spark, folder)
-    cleaned = run.cleaned()
+    outcomes = ops.clean_outcomes(_log(spark, folder))
     out = work_path(spark, "clean_access_log", fresh=True)
-    write_tab_separated(cleaned.rows, f"{out}/cleaned")
-    write_table(cleaned.rejects, f"{out}/rejects")
-    return read_tab_separated(spark, f"{out}/cleaned", "time string, url string, traffic string, ip string")
+    write_with_rejects(outcomes, out, ops.CLEANED_COLUMNS, ops.REJECT_COLUMNS)
+    return read_tab_separated(spark, out, "time string, url string, traffic string, ip string")
 
 
 def dedup_access_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_text
+from visitlens.llm.arrays import SLICE_BYTES, SPACED, word_hashes
 from visitlens.llm.decontamination import benchmark_hits
 from visitlens.llm.jaccard import Likeness, duplicate_groups
 from visitlens.llm.licenses import detections, license_labels, rule_rows
@@ -236,3 +238,12 @@ def test_words_seen_once_are_less_usual_than_repeated_ones(spark):
     repeated = [(100 + i, " ".join(f"v{(i * 200 + k) % 1500}" for k in random.Random(i).sample(range(200), 200))) for i in range(60)]
     scores = {r.doc_id: r.score for r in pseudo_likelihood(table(spark, once + repeated)).collect()}
     assert max(scores[i] for i, _ in once) < min(scores[i] for i, _ in repeated)
+
+
+def test_words_of_long_texts_hash_as_in_short_ones():
+    long = "b " * SLICE_BYTES + "a" * (SLICE_BYTES + 5) + " c"
+    (_, hashes, cuts), (_, short, _) = (next(word_hashes(pa.array([text]), SPACED)) for text in (long, "b c"))
+    assert cuts.tolist() == [0, SLICE_BYTES + 2]
+    assert set(hashes[:SLICE_BYTES].tolist()) == {short[0]} and hashes[-1] == short[1]
+    (_, twice, _), = word_hashes(pa.array([f"{'a' * (SLICE_BYTES + 5)} {'a' * (SLICE_BYTES + 4)}"]), SPACED)
+    assert twice[0] == hashes[-2] != twice[1]

@@ -8,7 +8,8 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text hashed at once; a longer text is taken alone.
+# Bytes of text hashed at once. A longer text comes alone, and is hashed in
+# parts of this size.
 SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -37,11 +38,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BASE and of its inverse modulo 2^64."""
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of BASE and of its inverse modulo 2^64, for each place of a part."""
     out = []
     for base in (BASE, pow(BASE, -1, 1 << 64)):
-        steps = np.full(size, base, dtype=np.uint64)
+        steps = np.full(SLICE_BYTES + 1, base, dtype=np.uint64)
         steps[0] = 1
         out.append(np.cumprod(steps, dtype=np.uint64))
     return out[0], out[1]
@@ -74,7 +75,19 @@ def _hash_slice(raw: np.ndarray, cuts: np.ndarray, inside_word: np.ndarray) -> t
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _powers(1 << max(20, len(raw).bit_length()))
-    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(FOLDED[raw] * up[: len(raw)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, cuts)
+    up, down = _powers()
+    # The sums before and after each word, and what moves it to place 0.
+    before, after, back = (np.empty(len(starts), dtype=np.uint64) for _ in range(3))
+    total = np.uint64(0)
+    for at in range(0, len(raw), SLICE_BYTES):
+        part = raw[at : at + SLICE_BYTES]
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(FOLDED[part] * up[: len(part)], out=sums[1:])
+        if at:
+            sums = sums * np.uint64(pow(BASE, at, 1 << 64)) + total
+        opened = slice(*np.searchsorted(starts, (at, at + len(part))))
+        closed = slice(*np.searchsorted(ends, (at, at + len(part)), "right"))
+        before[opened], after[closed] = sums[starts[opened] - at], sums[ends[closed] - at]
+        back[opened] = down[starts[opened] - at] * np.uint64(pow(BASE, -at, 1 << 64))
+        total = sums[-1]
+    return mixed((after - before) * back), np.searchsorted(starts, cuts)

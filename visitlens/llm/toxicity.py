@@ -72,6 +72,8 @@ class Index:
         self.words, self.strength = (_column(f"{path}/words", name) for name in ("word", "strength"))
         self.starts = np.concatenate([[0], np.cumsum(_column(f"{path}/words", "df"))]).astype(np.int64)
         self.places, self.weights = (_column(f"{path}/postings", name) for name in ("place", "weight"))
+        # What reading took, a third of the index's size, is not needed again.
+        pa.default_memory_pool().release_unused()
         # Where each word enters a block, and its greatest weight there.
         block = self.places // BLOCK
         opens = np.append(True, block[1:] != block[:-1])[: len(block)]

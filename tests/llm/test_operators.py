@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_text
+from visitlens.llm import jaccard
 from visitlens.llm.arrays import SLICE_BYTES, SPACED, word_hashes
+from visitlens.llm.components import components
 from visitlens.llm.decontamination import benchmark_hits
-from visitlens.llm.jaccard import Likeness, duplicate_groups
+from visitlens.llm.jaccard import Likeness, duplicate_groups, rare_meetings
 from visitlens.llm.licenses import detections, license_labels, rule_rows
 from visitlens.llm.masked_lm import pseudo_likelihood
 from visitlens.llm.mixing import mix_sources
@@ -162,6 +164,18 @@ def test_near_copies_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_copies_match_all_pairs_in_parted_clusters(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SETS", 2)  # parts all clusters of more sets
+    test_near_copies_match_all_pairs(spark)
+
+
+def test_quoted_passages_connect_no_near_copies(spark):
+    # Families of two sets; all sets share a dozen shingles.
+    rows = [(2 * f + k, [*range(12), *range(1000 * f + 100 + k, 1000 * f + 200 + k)]) for f in range(1, 40) for k in range(2)]
+    found = {(r.node, r.root) for r in components(rare_meetings(spark.createDataFrame(rows + rows[:9], "set_id long, shingles array<long>"), 80)).collect()}
+    assert found == {(i, i - i % 2) for i, _ in rows}
+
+
 def test_toxic_words_are_learnt(spark):
     # Made-up texts; "zork" stands for an insult.
     texts = [(i, " ".join(prose(i, 40) + ["zork"] * (i % 5 == 0))) for i in range(400)] + [(900, None), (901, "")]

@@ -14,8 +14,11 @@ all of its shingles, so a set with too many that no other set has can't have
 a partner. That also keeps passages which many documents quote from tying
 unrelated documents into one large cluster.
 
-Copies with equal sets act as one. A cluster of many near copies is cut into
-tiles of bounded size, and each pair of tiles is a task of its own.
+Copies with equal sets act as one. Quoted passages may still tie many small
+clusters into a large one, which grows faster than the corpus: such a cluster
+is parted again, by the rarest shingles of its sets. What stays large, a
+cluster of many near copies, is cut into tiles of bounded size, and each pair
+of tiles is a task of its own.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlens.llm.arrays import SPACED, mixed, word_hashes
@@ -305,6 +308,28 @@ def _verified(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _tiled(members: DataFrame) -> DataFrame:
+    """Adds to each set (set_id, n, root) the number of tiles of its cluster."""
+    tiles = F.ceil(F.greatest(F.sum("n") / TILE_SHINGLES, F.count("*") / TILE_SETS)).cast("int").alias("tiles")
+    return members.join(members.groupBy("root").agg(tiles), "root").select("set_id", "n", "root", "tiles")
+
+
+def rare_meetings(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect the sets (set_id, shingles) which share one of their rarest shingles.
+
+    With the shingles of all sets in one order, two similar sets lack so few
+    of each other's that they share one among the first of both. With the
+    rarest first, a passage that many texts quote connects none of them.
+    """
+    each = sets.select("set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    known = each.join(each.groupBy("shingle").agg(F.count("*").alias("uses")), "shingle")
+    # Equal ranks for the shingles of a set that comes twice.
+    place = F.dense_rank().over(Window.partitionBy("set_id").orderBy("uses", "shingle"))
+    first = known.withColumn("place", place).where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("uses") > 1))
+    first = checkpointed(first.select("shingle", "set_id"), "rare-shingles")
+    return first.join(first.groupBy("shingle").agg(F.min("set_id").alias("a")), "shingle").select("a", F.col("set_id").alias("b"))
+
+
 def _tasks(values: DataFrame, spark: SparkSession) -> int:
     """Tasks for as many values as the only row of `values` says."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), (values.first()[0] or 0) // VALUES_PER_TASK)
@@ -344,11 +369,14 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), id_column
         .groupBy("task")
         .applyInArrow(_joined, "a long, b long")
     )
-    members = candidates.select("set_id", F.size("shingles").alias("n")).join(components(met).withColumnRenamed("node", "set_id"), "set_id")
-    cluster_sizes = members.groupBy("root").agg(F.ceil(F.greatest(F.sum("n") / TILE_SHINGLES, F.count("*") / TILE_SETS)).cast("int").alias("tiles"))
-    wanted = checkpointed(
-        members.join(cluster_sizes, "root").select("set_id", "root", "n", "tiles", F.pmod(F.xxhash64("set_id"), "tiles").cast("int").alias("tile")).distinct(), "cluster-members"
-    )
+    sizes = candidates.select("set_id", F.size("shingles").alias("n")).distinct()
+    members = checkpointed(_tiled(sizes.join(components(met).withColumnRenamed("node", "set_id"), "set_id")), "clusters")
+    large = checkpointed(members.where("tiles > 1").select("set_id"), "large-clusters")
+    if not large.isEmpty():
+        side, _ = broadcast_if_small(large)
+        parts = components(rare_meetings(candidates.join(side, "set_id"), percent)).withColumnRenamed("node", "set_id")
+        members = members.where("tiles = 1").unionByName(_tiled(sizes.join(parts, "set_id")))
+    wanted = checkpointed(members.withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles").cast("int")), "cluster-members")
     packs = (wanted.agg(F.sum("n")).first()[0] or 0) // TILE_SHINGLES + 1
     side, _ = broadcast_if_small(wanted.drop("n"))
     found = candidates.join(side, "set_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -161,3 +163,19 @@ def test_lesson_starts_and_rolling_visitors_survive_a_stop(spark, small_dir, lan
     _run_in_two_goes(spark, files, tmp_path, run)
     assert same_bag(spark_rows(jobs.read_lesson_starts(spark, out)), spark_rows(streams.streaming_lesson_starts(spark, small_dir)))
     assert same_bag(spark_rows(rolling_visitors(store.read())), spark_rows(streams.rolling_visitors(spark, small_dir)))
+
+
+def test_busy_address_gets_one_lesson_for_each_page_visit(spark):
+    # Made-up seconds at which one address opens a course page and starts lessons.
+    rng = random.Random(3)
+    pages, lessons = set(rng.sample(range(20_000), 900)), {(rng.randrange(20_000), f"/video/{i % 3}") for i in range(40)} | {(1800, "/video/9")}
+    pages |= {0, 1800}
+    rows = [(t, None, t % 2 == 0) for t in pages] + [(t, url, t % 3 == 0) for t, url in lessons]
+    visits = spark.createDataFrame(rows, "t long, lesson_url string, fresh boolean").select(F.lit("a").alias("ip"), F.lit("/learn/1").alias("course_url"), F.timestamp_seconds("t").alias("event_time"), "lesson_url", "fresh")
+    found = jobs._first_lessons(visits, "30 minutes").select(F.unix_seconds("opened_at"), F.unix_seconds("started_at"), "lesson_url").collect()
+    first = {}
+    for opened, *lesson in found:
+        first[opened] = min(first.get(opened, lesson), lesson)
+    nearest = {t: min((x for x in lessons if t <= x[0] <= t + 1800), default=None) for t in pages}
+    fresh = {t: list(x) for t, x in nearest.items() if x and (t % 2 == 0 or x[0] % 3 == 0)}
+    assert {t: first[t] for t in fresh} == fresh and len(found) <= 2 * len(pages)

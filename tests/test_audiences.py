@@ -52,6 +52,21 @@ def test_funnel_needs_the_steps_in_order(spark):
     assert got == {("/learn/1", 4, 3, 2), ("/learn/2", 0, 0, 0)}
 
 
+def test_funnel_reads_each_visit_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = [visit(f"v{i}", url) for i in range(20) for url in ("/learn/1", "/video/1", "/code/1")]
+    visits = spark.createDataFrame(spark.createDataFrame(rows, VISITS).rdd.map(counted), VISITS)
+    courses = spark.createDataFrame([("/learn/1", "A", "x")], "url string, name string, label string")
+    lessons = spark.createDataFrame([("/learn/1", u, "n") for u in ("/video/1", "/code/1")], LESSONS)
+    assert [tuple(r) for r in audiences.course_funnel(visits, courses, lessons).collect()] == [("/learn/1", 20, 20, 20)]
+    assert reads.value == len(rows)
+
+
 def test_retention_counts_each_visitor_once_a_day(spark):
     days = {"a": [1, 1, 3], "b": [1, 2], "c": [2], "d": [3, 9]}
     rows = [visit(ip, "/video/1", f"2026-03-{d:02d} 00:00:0{i}") for ip, own in days.items() for i, d in enumerate(own)]

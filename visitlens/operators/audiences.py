@@ -83,17 +83,19 @@ def course_funnel(visits: DataFrame, courses: DataFrame, lessons: DataFrame, sit
     enough if any does. No visitor's visits are ever sorted.
     """
     urls = courses.select(F.col("url").alias("course_url")).distinct()
-    timed = readable_times(visits, site).select("ip", "url", "source_type", "time")
-    pages, _ = broadcast_if_small(urls)
-    opened = timed.join(pages.withColumnRenamed("course_url", "url"), "url").groupBy(F.col("url").alias("course_url"), "ip").agg(F.min("time").alias("opened_at"))
-    opened = checkpointed(opened, "opened_courses")
-    listed, _ = broadcast_if_small(course_lessons(lessons).join(urls, "course_url"))
-    taken = timed.where(F.col("source_type").isin("video", "code")).join(listed, "url")
+    pages = urls.select("course_url", F.col("course_url").alias("url"), F.lit("page").alias("role"))
+    taught = course_lessons(lessons).join(urls, "course_url").select("course_url", "url", F.lit("lesson").alias("role"))
+    listed, _ = broadcast_if_small(checkpointed(pages.union(taught), "course_pages"))
+    step = F.when(F.col("role") == "page", F.col("role")).otherwise(F.col("source_type")).alias("step")
+    taken = readable_times(visits, site).select("ip", "url", "source_type", "time").join(listed, "url")
+    # Repeats within a second, and of lessons of one course, collapse here. The
+    # log is read for this table alone.
+    taken = checkpointed(taken.select("course_url", "ip", step, "time").where(F.col("step").isin("page", "video", "code")).distinct(), "course_steps")
     keys = ["course_url", "ip"]
-    # Repeats within a second, and of lessons of one course, collapse here.
-    videos = taken.where("source_type = 'video'").select(*keys, "time").distinct()
+    opened = taken.where("step = 'page'").groupBy(*keys).agg(F.min("time").alias("opened_at"))
+    videos = taken.where("step = 'video'")
     watched = videos.join(opened, keys).where("time >= opened_at").groupBy(*keys).agg(F.min("time").alias("watched_at"))
-    coded = taken.where("source_type = 'code'").groupBy(*keys).agg(F.max("time").alias("coded_at"))
+    coded = taken.where("step = 'code'").groupBy(*keys).agg(F.max("time").alias("coded_at"))
     steps = watched.join(coded, keys, "left").groupBy("course_url").agg(
         F.count(F.lit(1)).alias("watched"), F.count(F.when(F.col("coded_at") >= F.col("watched_at"), 1)).alias("practised")
     )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import pytest
 
 from visitlens.llm import alignment
-from visitlens.llm.alignment import ByteLevel, Pieces, aligned_tokens
+from visitlens.llm.alignment import Aligner, ByteLevel, Pieces, aligned_tokens
 
 PARTS = ["the ", "running", "don't", " ", "  ", "\n", "über", "naïve", "東京", "😀", "<|endoftext|>", "<s>", "1234", ".,;", "\t", " ", "́", "xyzzy", "\x00"]
 
@@ -68,3 +69,15 @@ def test_tables_without_tokens(spark, files):
     docs = spark.createDataFrame([(1, None), (1, ""), (None, "")], "doc_id long, text string")
     assert [r.n_links for r in aligned_tokens(docs, *files).collect()] == [0, 0, 0]
     assert aligned_tokens(docs.limit(0), *files).count() == 0
+
+
+def test_aligning_takes_less_time_than_encoding(files):
+    aligner, spent = Aligner(*files), [0.0, 0.0]
+    for text in ["".join(texts(200))] * 20:
+        start = time.process_time()
+        a, b = aligner.encode(text)
+        encoded = time.process_time()
+        aligner.written(a, b, *aligner.align(a, b)[:2])
+        spent[0] += encoded - start
+        spent[1] += time.process_time() - encoded
+    assert spent[1] < spent[0] / 2

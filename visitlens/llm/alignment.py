@@ -73,36 +73,43 @@ class Aligner:
     def __init__(self, path_a: str, path_b: str):
         self.a, self.b = ByteLevel(path_a), Pieces(path_b)
         self.sizes_a, self.sizes_b = (np.array([len(x) for x in side.bytes]) for side in (self.a, self.b))
-        self.names_a, self.names_b = ([str(i) for i in range(len(side.bytes))] for side in (self.a, self.b))
+        self.spelling = [np.array(side.bytes, object) for side in (self.a, self.b)]
+        # Each id with the sign that follows it inside a group, then at its end.
+        ends = ((self.a, ","), (self.a, "|"), (self.b, ","), (self.b, ";"))
+        self.names = np.array([f"{i}{sign}" for side, sign in ends for i in range(len(side.bytes))], object)
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of both; none if the tokens of either don't spell the text."""
-        raw, ids = b" " + text.encode(), (self.a(text), self.b(text))
-        spelled = text and all(b"".join(map(side.bytes.__getitem__, x)) == raw for side, x in zip((self.a, self.b), ids))
-        return ids if spelled else ([], [])
+        raw, ids = b" " + text.encode(), tuple(np.array(side(text), np.int64) for side in (self.a, self.b))
+        spelled = text and all(b"".join(words[x].tolist()) == raw for words, x in zip(self.spelling, ids))
+        return ids if spelled else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
-    def align(self, ids_a: list[int], ids_b: list[int]) -> tuple[list[int], list[int], np.ndarray]:
+    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where groups end in A and in B, and all links as A's id * B's size + B's id."""
-        a, b = np.array(ids_a), np.array(ids_b)
         ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
-        at_a, at_b = (dict(zip(ends.tolist(), range(1, len(ends) + 1))) for ends in (ends_a, ends_b))
-        common = sorted(at_a.keys() & at_b.keys())
-        cuts_a, cuts_b = [at_a[end] for end in common], [at_b[end] for end in common]
+        # B's token at the last byte of each token of A.
+        met = np.searchsorted(ends_b, ends_a)
+        common = ends_b[met] == ends_a
+        cuts_a, cuts_b = np.flatnonzero(common) + 1, met[common] + 1
         # In a group, each end but the shared last one closes one overlap: of
         # its own token with the other side's token at that byte.
         inner = np.ones(len(b), bool)
-        inner[np.array(cuts_b) - 1] = False
-        of_a = a * len(self.sizes_b) + b[np.searchsorted(ends_b, ends_a)]
+        inner[cuts_b - 1] = False
+        of_a = a * len(self.sizes_b) + b[met]
         of_b = a[np.searchsorted(ends_a, ends_b[inner])] * len(self.sizes_b) + b[inner]
         return cuts_a, cuts_b, np.concatenate([of_a, of_b])
 
-    def written(self, ids_a: list[int], ids_b: list[int], cuts_a: list[int], cuts_b: list[int]) -> str:
+    def written(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> str:
         """The groups as text: `a1,a2|b1;a3|b2,b3`."""
-        a, b = [self.names_a[i] for i in ids_a], [self.names_b[i] for i in ids_b]
-        return ";".join(
-            f"{a[i] if j - i == 1 else ','.join(a[i:j])}|{b[k] if m - k == 1 else ','.join(b[k:m])}"
-            for i, j, k, m in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)
-        )
+        last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        last_a[cuts_a - 1] = last_b[cuts_b - 1] = 1
+        # A's tokens stand behind B's of all groups before, B's behind A's of their own group too.
+        place_a = np.arange(len(a)) + np.append(0, cuts_b)[np.cumsum(last_a) - last_a]
+        place_b = np.arange(len(b)) + cuts_a[np.cumsum(last_b) - last_b]
+        names = np.empty(len(a) + len(b), np.int64)
+        names[place_a] = a + last_a * len(self.sizes_a)
+        names[place_b] = 2 * len(self.sizes_a) + b + last_b * len(self.sizes_b)
+        return "".join(self.names[names].tolist())[:-1]
 
 
 @cache
@@ -166,7 +173,7 @@ def aligned_tokens(
                 text = text.as_py() or ""
                 a, b = aligner.encode(text)
                 row = dict(id=doc_id, n_a=len(a), n_b=len(b), n_groups=0, n_links=0, groups="", pairs=0)
-                if a:
+                if len(a):
                     cuts_a, cuts_b, links = aligner.align(a, b)
                     pairs, n = np.unique(links, return_counts=True)
                     row |= dict(n_groups=len(cuts_a), n_links=len(links), groups=noted(aligner.written(a, b, cuts_a, cuts_b)), pairs=len(pairs))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import io
+import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_text
 from visitlens.llm import jaccard
-from visitlens.llm.arrays import SLICE_BYTES, SPACED, word_hashes
+from visitlens.llm.arrays import SLICE_BYTES, SPACED, parts, releasing, word_hashes
 from visitlens.llm.components import components
 from visitlens.llm.decontamination import benchmark_hits
 from visitlens.llm.jaccard import Likeness, duplicate_groups, rare_meetings
@@ -254,6 +256,30 @@ def test_words_seen_once_are_less_usual_than_repeated_ones(spark):
     assert max(scores[i] for i, _ in once) < min(scores[i] for i, _ in repeated)
 
 
+def test_large_batches_are_cut_into_parts_without_losing_rows():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1_000)), pa.array(["x" * 1_000] * 1_000)], ["id", "text"])
+    cut = list(parts(iter([batch, batch.slice(0, 0)]), 100_000))
+    assert [i for part in cut for i in part.column("id").to_pylist()] == list(range(1_000))
+    assert max(part.nbytes for part in cut) <= 101_000
+
+
+def test_a_task_gives_its_memory_back():
+    def resident() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    kept = []
+
+    def task():
+        arrays = [np.ones(12_000) for _ in range(1_000)]
+        kept.append(np.ones(12_000))  # lies above them, so that they don't go by themselves
+        yield resident()
+
+    steps = releasing(task())
+    during = next(steps)
+    assert next(steps, None) is None
+    assert during - resident() > 60_000_000
+
+
 def test_words_of_long_texts_hash_as_in_short_ones():
     long = "b " * SLICE_BYTES + "a" * (SLICE_BYTES + 5) + " c"
     (_, hashes, cuts), (_, short, _) = (next(word_hashes(pa.array([text]), SPACED)) for text in (long, "b c"))

@@ -1,7 +1,9 @@
-"""Hashes of all words of a column of texts, computed on its Arrow buffer."""
+"""Hashes of all words of a column of texts, computed on its Arrow buffer, in bounded memory."""
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from functools import cache
 
@@ -11,6 +13,8 @@ import pyarrow as pa
 # Bytes of text hashed at once. A longer text comes alone, and is hashed in
 # parts of this size.
 SLICE_BYTES = 1 << 20
+# Bytes of texts or lists that a step works on at once, a single longer row aside.
+PART_BYTES = 12 << 20
 BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -37,6 +41,32 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def release_memory() -> None:
+    """Gives free memory back to the system.
+
+    Python workers wait for their next task beside the JVM. Without this they
+    keep most of what their largest arrays took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
+def releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passes on what a task yields and releases its memory after the last batch."""
+    yield from batches
+    release_memory()
+
+
+def parts(batches: Iterator[pa.RecordBatch], most: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts large batches into parts of equally many rows, of about `most` bytes each."""
+    for batch in batches:
+        rows = max(1, -(-batch.num_rows // max(1, -(-batch.nbytes // most))))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 @cache
 def _powers() -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse modulo 2^64, for each place of a part."""

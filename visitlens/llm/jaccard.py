@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitlens.llm.arrays import SPACED, mixed, word_hashes
+from visitlens.llm.arrays import SPACED, mixed, parts, release_memory, releasing, word_hashes
 from visitlens.llm.components import components
 from visitlens.session import broadcast_if_small, checkpointed
 
@@ -157,7 +157,7 @@ def _looked_up(batches: Iterator[pa.RecordBatch], likeness: Likeness, tasks: int
     Two sets for each shingle and batch are enough to show that it is shared.
     """
     share = min(1.0, LOOKED_UP * (100 - likeness.percent) / 100)
-    for batch in batches:
+    for batch in parts(batches):
         found: dict[int, np.ndarray] = {}
         for _, shingles in shingle_sets(batch.column(0), likeness.shingle):
             name = set_id(shingles)
@@ -223,7 +223,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], likeness: Likeness, tasks: int) -
     """The block values of each batch, dealt by value; sets that meet within the
     batch are joined at once, so that a value leaves it only once."""
     bands = likeness.bands()
-    for batch in batches:
+    for batch in parts(batches):
         flat, cuts = _lists(batch.column("shingles"))
         found = [block_values(flat[a:b], likeness, bands) for a, b in zip(cuts, cuts[1:])]
         if not found:
@@ -244,7 +244,7 @@ def _joined(table: pa.Table) -> pa.Table:
 
 def _texts_to_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """(set_id, shingles) of each text; leaves out those that aren't the set they stand for."""
-    for batch in batches:
+    for batch in parts(batches):
         names = batch.column("set_id").to_numpy()
         found = [(names[i], x) for i, x in shingle_sets(batch.column("text"), size) if set_id(x) == names[i]]
         cuts = np.cumsum([0, *(len(x) for _, x in found)])
@@ -330,6 +330,17 @@ def rare_meetings(sets: DataFrame, percent: int) -> DataFrame:
     return first.join(first.groupBy("shingle").agg(F.min("set_id").alias("a")), "shingle").select("a", F.col("set_id").alias("b"))
 
 
+def _released(step: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """The step on a group, which then releases the memory that it took."""
+
+    def run(table: pa.Table) -> pa.Table:
+        result = step(table)
+        release_memory()
+        return result
+
+    return run
+
+
 def _tasks(values: DataFrame, spark: SparkSession) -> int:
     """Tasks for as many values as the only row of `values` says."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), (values.first()[0] or 0) // VALUES_PER_TASK)
@@ -347,27 +358,27 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), id_column
     size, percent = likeness.shingle, likeness.percent
     key = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sets = checkpointed(texts.mapInArrow(lambda batches: _sets(batches, size), f"id {key}, n_shingles long, set_id long"), "shingle-sets")
+    sets = checkpointed(texts.mapInArrow(lambda batches: releasing(_sets(batches, size)), f"id {key}, n_shingles long, set_id long"), "shingle-sets")
     tasks = _tasks(sets.agg(F.sum("n_shingles")), spark)
     alone = (
         texts.select("text")
-        .mapInArrow(lambda batches: _looked_up(batches, likeness, tasks), "task int, values binary, sets binary")
+        .mapInArrow(lambda batches: releasing(_looked_up(batches, likeness, tasks)), "task int, values binary, sets binary")
         .groupBy("task")
-        .applyInArrow(lambda table: _alone(table, tasks), "task int, values binary, sets binary")
+        .applyInArrow(_released(lambda table: _alone(table, tasks)), "task int, values binary, sets binary")
         .groupBy("task")
-        .applyInArrow(_summed, "set_id long, alone long")
+        .applyInArrow(_released(_summed), "set_id long, alone long")
     )
     distinct = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
     sociable = distinct.join(alone, "set_id", "left").where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n"))
     side, _ = broadcast_if_small(checkpointed(sociable.select("id", "set_id"), "sets-with-shared-shingles"))
     candidates = checkpointed(
-        texts.join(side, "id").select("text", "set_id").mapInArrow(lambda batches: _texts_to_sets(batches, size), "set_id long, shingles array<long>"), "candidate-sets"
+        texts.join(side, "id").select("text", "set_id").mapInArrow(lambda batches: releasing(_texts_to_sets(batches, size)), "set_id long, shingles array<long>"), "candidate-sets"
     )
     block_tasks = _tasks(candidates.agg(F.sum(F.size("shingles"))), spark)
     met = (
-        candidates.mapInArrow(lambda batches: _blocks(batches, likeness, block_tasks), "task int, values binary, sets binary, pairs binary")
+        candidates.mapInArrow(lambda batches: releasing(_blocks(batches, likeness, block_tasks)), "task int, values binary, sets binary, pairs binary")
         .groupBy("task")
-        .applyInArrow(_joined, "a long, b long")
+        .applyInArrow(_released(_joined), "a long, b long")
     )
     sizes = candidates.select("set_id", F.size("shingles").alias("n")).distinct()
     members = checkpointed(_tiled(sizes.join(components(met).withColumnRenamed("node", "set_id"), "set_id")), "clusters")
@@ -386,7 +397,7 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), id_column
         found.withColumn("other", other)
         .select("set_id", "tile", "shingles", pair.alias("pair"), F.when(F.col("tiles") == 1, F.pmod("pair", F.lit(packs))).otherwise(F.col("pair")).alias("task"))
         .groupBy("task")
-        .applyInArrow(lambda table: _verified(table, percent), "a long, b long")
+        .applyInArrow(_released(lambda table: _verified(table, percent)), "a long, b long")
     )
     roots = components(links)
     placed = sets.join(roots, F.col("set_id") == F.col("node"), "left").select("id", "n_shingles", F.coalesce("root", "set_id").alias("root"))

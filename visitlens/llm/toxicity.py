@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.llm.arrays import ALPHANUMERIC, word_hashes
+from visitlens.llm.arrays import ALPHANUMERIC, releasing, word_hashes
 from visitlens.session import checkpointed, work_path
 
 EVIDENCE = "array<struct<example:long,cosine:double,toxic:int>>"
@@ -182,7 +182,7 @@ def toxicity_scores(
             found = [x for _, h, cuts in word_hashes(batch.column("text"), ALPHANUMERIC) for x in index.scores([h[a:b] for a, b in zip(cuts, cuts[1:])], settings, share)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], kind)], [id_column, "score", "evidence"])
 
-    return texts.mapInArrow(vote, f"{id_column} {key}, score double, evidence {EVIDENCE}")
+    return texts.mapInArrow(lambda batches: releasing(vote(batches)), f"{id_column} {key}, score double, evidence {EVIDENCE}")
 
 
 def write_index(examples: DataFrame, labels: tuple[int, int], key: str) -> str:
@@ -193,7 +193,7 @@ def write_index(examples: DataFrame, labels: tuple[int, int], key: str) -> str:
     """
     path = work_path(examples.sparkSession, "toxicity-index", fresh=True)
     path = path if "://" in path or path.startswith("file:") else f"file://{path}"
-    counted = checkpointed(examples.mapInArrow(_word_counts, f"id {key}, toxic int, words array<long>, counts array<int>"), "toxicity-examples")
+    counted = checkpointed(examples.mapInArrow(lambda batches: releasing(_word_counts(batches)), f"id {key}, toxic int, words array<long>, counts array<int>"), "toxicity-examples")
     used = {r["toxic"]: r["count"] for r in counted.groupBy("toxic").count().collect()}
     clean, toxic = used.get(0, 0), used.get(1, 0)
     n = clean + toxic

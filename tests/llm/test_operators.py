@@ -20,7 +20,7 @@ from visitlens.llm.components import components
 from visitlens.llm.decontamination import benchmark_hits
 from visitlens.llm.jaccard import Likeness, duplicate_groups, rare_meetings
 from visitlens.llm.licenses import detections, license_labels, rule_rows
-from visitlens.llm.masked_lm import pseudo_likelihood
+from visitlens.llm.masked_lm import OFFSETS, UPPER, Network, Settings, Vocabulary, pseudo_likelihood
 from visitlens.llm.mixing import mix_sources
 from visitlens.llm.sharding import assign_shards
 from visitlens.llm.spots import likeness, spot_signatures
@@ -256,6 +256,20 @@ def test_words_seen_once_are_less_usual_than_repeated_ones(spark):
     assert max(scores[i] for i, _ in once) < min(scores[i] for i, _ in repeated)
 
 
+def test_upper_and_lower_forks_share_out_all_probability():
+    random_numbers = np.random.default_rng(1)
+    settings = Settings()
+    vocabulary = Vocabulary(np.arange(1, 301, dtype=np.uint64), random_numbers.integers(5, 5_000, 300), (40, 60), settings)
+    network = Network(vocabulary, settings)
+    ids = random_numbers.choice(np.flatnonzero(vocabulary.totals), 2_000)
+    network.train(ids, np.stack([np.roll(ids, -k) for k in OFFSETS]), 0.1)
+    classes = np.flatnonzero(vocabulary.totals)
+    logs = network.log_probabilities(classes, np.repeat(ids[: len(OFFSETS), None], len(classes), axis=1))
+    assert abs(np.exp(logs).sum() - 1) < 1e-4
+    # Forks that most words pass are not followed one by one.
+    assert vocabulary.forks.max() < vocabulary.lower == len(vocabulary.odds) - UPPER
+
+
 def test_large_batches_are_cut_into_parts_without_losing_rows():
     batch = pa.RecordBatch.from_arrays([pa.array(range(1_000)), pa.array(["x" * 1_000] * 1_000)], ["id", "text"])
     cut = list(parts(iter([batch, batch.slice(0, 0)]), 100_000))

@@ -25,6 +25,11 @@ from visitlens.session import checkpointed
 OFFSETS = (-2, -1, 1, 2)
 # Weights that travel together when copies are averaged.
 PIECE = 1 << 15
+# Forks nearest the root, which most words pass: they are decided for all
+# words of a batch by one matrix product.
+UPPER = 16
+# Words scored at once, few enough for their numbers to stay in the cache.
+SCORED = 1_024
 
 
 @dataclass(frozen=True)
@@ -95,6 +100,12 @@ class Vocabulary:
             steps.append((leaf, parent[at] - size, way[at]))
             at = parent[at]
         leaves, forks, ways = (np.concatenate(x) for x in zip(*steps)) if steps else np.zeros((3, 0), np.int64)
+        # Forks grow towards the root, so the last ones are the upper ones.
+        self.lower = max(0, len(odds) - UPPER)
+        upper = forks >= self.lower
+        self.upper_ways = np.zeros((size, len(odds) - self.lower), np.int8)
+        self.upper_ways[leaves[upper].astype(np.int64), forks[upper].astype(np.int64) - self.lower] = ways[upper]
+        leaves, forks, ways = leaves[~upper], forks[~upper], ways[~upper]
         by_leaf = np.argsort(leaves, kind="stable")
         self.forks, self.ways = forks[by_leaf].astype(np.int64), ways[by_leaf].astype(np.float32)
         self.starts = np.searchsorted(leaves[by_leaf], np.arange(size + 1))
@@ -123,52 +134,72 @@ class Network:
             weights = np.zeros(size + forks * (width + 1), np.float32)
             weights[:size] = np.random.default_rng(0).normal(0, 0.3, size)
             weights[size + forks * width :] = vocabulary.odds
-        self.weights, self.vocabulary, self.width = weights, vocabulary, width
+        self.weights, self.vocabulary = weights, vocabulary
         self.context = weights[:size].reshape(len(OFFSETS), words, width)
         self.out = weights[size : size + forks * width].reshape(forks, width)
         self.bias = weights[size + forks * width :]
+        # Where each row of weights lies in its table, in pairs of numbers.
+        self.places = np.arange(max(words, forks) * (width // 2)).reshape(-1, width // 2)
         # Steps add up over a batch; these keep those of frequent words and forks from leaping.
         total = max(vocabulary.totals.sum(), 1)
         self.word_rate, self.fork_rate = ((1 / np.sqrt(np.maximum(1, settings.batch * n / total))).astype(np.float32) for n in (vocabulary.totals, vocabulary.fork_totals))
 
-    def _forward(self, ids: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Hidden layer; for each fork on the way to each word: the word's place, the fork, the way and its score."""
+    def _hidden(self, around: np.ndarray) -> np.ndarray:
         total = self.context[0].take(around[0], axis=0)
         for table, words in zip(self.context[1:], around[1:]):
             total += table.take(words, axis=0)
-        hidden = np.tanh(total)
-        starts = self.vocabulary.starts[ids]
-        steps = self.vocabulary.starts[ids + 1] - starts
-        place = np.repeat(np.arange(len(ids)), steps)
-        at = np.arange(len(place)) + np.repeat(starts - np.cumsum(steps) + steps, steps)
+        return np.tanh(total)
+
+    def _upper(self, ids: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ways and scores of each word at all upper forks; forks off its way have 0 for both."""
+        ways, lower = self.vocabulary.upper_ways.take(ids, axis=0).astype(np.float32), self.vocabulary.lower
+        return ways, ways * (hidden @ self.out[lower:].T + self.bias[lower:])
+
+    def _lower(self, ids: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The number of lower forks on the way to each word; for each of these:
+        the word's hidden layer, the fork, its weights, the way and its score."""
+        starts = self.vocabulary.starts.take(ids)
+        steps = self.vocabulary.starts.take(ids + 1) - starts
+        at = np.repeat(starts - np.cumsum(steps) + steps, steps)
+        at += np.arange(len(at))
         forks, ways = self.vocabulary.forks.take(at), self.vocabulary.ways.take(at)
-        scores = np.einsum("ij,ij->i", hidden.take(place, axis=0), self.out.take(forks, axis=0))
-        return hidden, place, forks, ways, ways * (scores + self.bias.take(forks))
+        inputs, out = np.repeat(hidden, steps, axis=0), self.out.take(forks, axis=0)
+        return steps, inputs, forks, out, ways, ways * (np.einsum("ij,ij->i", inputs, out) + self.bias.take(forks))
 
     def _add(self, table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
         # Two numbers at a time, as the parts of a complex one.
-        half = self.width // 2
-        np.add.at(table.reshape(-1).view(np.complex64), (rows[:, None] * half + np.arange(half)).ravel(), steps.view(np.complex64).ravel())
+        np.add.at(table.reshape(-1).view(np.complex64), self.places.take(rows, axis=0).ravel(), steps.view(np.complex64).ravel())
 
     def train(self, ids: np.ndarray, around: np.ndarray, rate: float) -> None:
         """One step of gradient ascent on a batch."""
-        hidden, place, forks, ways, scores = self._forward(ids, around)
-        if not len(place):
-            return
+        hidden, top, rate = self._hidden(around), slice(self.vocabulary.lower, None), np.float32(rate)
+        ways, scores = self._upper(ids, hidden)
         error = ways / (1 + np.exp(np.minimum(scores, 80)))
-        ends = np.flatnonzero(np.diff(place, prepend=-1))
-        below = np.add.reduceat((error[:, None] * self.out.take(forks, axis=0)).view(np.complex64), ends).view(np.float32)
-        below *= (1 - hidden * hidden) * np.float32(rate)
-        error *= self.fork_rate.take(forks) * np.float32(rate)
-        self._add(self.out, forks, error[:, None] * hidden.take(place, axis=0))
-        np.add.at(self.bias, forks, error)
+        below = error @ self.out[top]
+        error *= self.fork_rate[top] * rate
+        self.out[top] += error.T @ hidden
+        self.bias[top] += error.sum(axis=0)
+        steps, inputs, forks, out, ways, scores = self._lower(ids, hidden)
+        if len(forks):
+            error = ways / (1 + np.exp(np.minimum(scores, 80)))
+            deep = steps > 0
+            out *= error[:, None]
+            below[deep] += np.add.reduceat(out.view(np.complex64), (np.cumsum(steps) - steps)[deep]).view(np.float32)
+            error *= self.fork_rate.take(forks) * rate
+            inputs *= error[:, None]
+            self._add(self.out, forks, inputs)
+            np.add.at(self.bias, forks, error)
+        below *= (1 - hidden * hidden) * rate
         for table, words in zip(self.context, around):
-            self._add(table, words, below * self.word_rate[words][:, None])
+            self._add(table, words, below * self.word_rate.take(words)[:, None])
 
     def log_probabilities(self, ids: np.ndarray, around: np.ndarray) -> np.ndarray:
         """Of each word's class, given the words around it."""
-        _, place, _, _, scores = self._forward(ids, around)
-        return np.bincount(place, np.minimum(scores, 0) - np.log1p(np.exp(-np.abs(scores))), len(ids))
+        hidden = self._hidden(around)
+        ways, upper = self._upper(ids, hidden)
+        steps, *_, lower = self._lower(ids, hidden)
+        upper, lower = (np.minimum(x, 0) - np.log(1 + np.exp(-np.abs(x))) for x in (upper, lower))
+        return (ways * ways * upper).sum(axis=1) + np.bincount(np.repeat(np.arange(len(ids)), steps), lower, len(ids))
 
 
 def _contexts(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -224,7 +255,7 @@ def trained_weights(texts: DataFrame, vocabulary: Vocabulary, settings: Settings
                 for _, _, ids, _, around in _contexts(batch.column(0), start.value[0]):
                     for i in np.array_split(np.random.default_rng(len(ids)).permutation(len(ids)), len(ids) // settings.batch + 1):
                         if len(i):
-                            network.train(ids[i], around[:, i], rate)
+                            network.train(ids.take(i), around.take(i, axis=1), rate)
                     words += len(ids)
             if words:
                 pieces = [network.weights[i : i + PIECE].tobytes() for i in range(0, len(network.weights), PIECE)]
@@ -257,8 +288,8 @@ def pseudo_likelihood(docs: DataFrame, settings: Settings = Settings(), id_colum
         for batch in batches:
             sums, words = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
             for first, bounds, ids, shares, around in _contexts(batch.column(1), model.value[0]):
-                steps = range(0, len(ids), 8_192)
-                logs = np.concatenate([[0.0], *(network.log_probabilities(ids[i : i + 8_192], around[:, i : i + 8_192]) for i in steps)])
+                steps = range(0, len(ids), SCORED)
+                logs = np.concatenate([[0.0], *(network.log_probabilities(ids[i : i + SCORED], around[:, i : i + SCORED]) for i in steps)])
                 logs[1:] += shares
                 rows = slice(first, first + len(bounds) - 1)
                 sums[rows], words[rows] = np.diff(np.cumsum(logs)[bounds]), np.diff(bounds)
